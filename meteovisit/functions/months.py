@@ -49,7 +49,7 @@ def _valid_month(year: Column, month: Column, day: Column) -> Column:
     """``month`` when year-month-day is a real calendar date, else NULL."""
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
     return F.when(
-        month.between(1, 12) & day.between(1, 31) & F.try_to_date(iso, F.lit("yyyy-MM-dd")).isNotNull(),
+        month.between(1, 12) & day.between(1, 31) & F.try_to_date(iso, "yyyy-MM-dd").isNotNull(),
         month,
     )
 
@@ -94,6 +94,29 @@ def _month_from_date_text(s: Column) -> Column:
     )
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Without this, every use of ``value`` inside ``body`` would repeat its
+    whole expression tree, which slows planning and evaluation alike.
+    """
+    return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
+
+
+def _parse_trimmed(s: Column) -> Column:
+    low = F.lower(s)
+    digits = s.try_cast("int")
+    # -1 marks "one or two digits but not a month": the digit rule wins and gives NULL
+    by_digits = F.when(s.rlike(r"^[0-9]{1,2}$"), F.when(digits.between(1, 12), digits).otherwise(F.lit(-1)))
+    found = F.coalesce(
+        by_digits,
+        F.try_element_at(_ukrainian(), low),
+        _month_from_date_text(s),
+        F.try_element_at(_english_any(), low),
+    )
+    return F.when(found > 0, found)
+
+
 def parse_month(text: Column) -> Column:
     """Month number 1-12 of a month cell, or NULL.
 
@@ -103,12 +126,4 @@ def parse_month(text: Column) -> Column:
     accepted forms (day first); a bare English month name, full or three
     letters, in any case.
     """
-    s = utrim(text)
-    low = F.lower(s)
-    digits = s.try_cast("int")
-    return (
-        F.when(s.rlike(r"^[0-9]{1,2}$"), F.when(digits.between(1, 12), digits))
-        .when(F.try_element_at(_ukrainian(), low).isNotNull(), F.try_element_at(_ukrainian(), low))
-        .when(_month_from_date_text(s).isNotNull(), _month_from_date_text(s))
-        .otherwise(F.try_element_at(_english_any(), low))
-    )
+    return bind(utrim(text), _parse_trimmed)
