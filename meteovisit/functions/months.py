@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meteovisit.functions.calendar import ENGLISH_MONTH_NAMES
-from meteovisit.functions.text import utrim
+from meteovisit.functions.text import bind, utrim
 
 # Ukrainian month names in the nominative case, January to December.
 UKRAINIAN_MONTH_NAMES = [
@@ -94,15 +94,6 @@ def _month_from_date_text(s: Column) -> Column:
     )
 
 
-def bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Without this, every use of ``value`` inside ``body`` would repeat its
-    whole expression tree, which slows planning and evaluation alike.
-    """
-    return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
-
-
 def _parse_trimmed(s: Column) -> Column:
     low = F.lower(s)
     digits = s.try_cast("int")
