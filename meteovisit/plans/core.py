@@ -45,14 +45,14 @@ def clean_weather_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staging daily weather -> core.weather_daily_clean (replaced whole); returns the published rows."""
     wh = Warehouse(spark)
     p = wh.publish_table(weather_clean_frame(LandingTables(spark, source_dir)), "core", "weather_daily_clean")
-    return spark.read.parquet(p.location)
+    return p.read(spark)
 
 
 def clean_tourism_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staging visitor counts -> core.tourism_monthly_clean (replaced whole); returns the published rows."""
     wh = Warehouse(spark)
     p = wh.publish_table(tourism_clean_frame(LandingTables(spark, source_dir)), "core", "tourism_monthly_clean")
-    return spark.read.parquet(p.location)
+    return p.read(spark)
 
 
 def weather_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,35 +65,35 @@ def build_core_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     p = wh.publish_table(core_fact_frame(LandingTables(spark, source_dir)), "core", "fact_tourism_weather")
     print(f"core.fact_tourism_weather: {p.rows} rows written")
-    return spark.read.parquet(p.location)
+    return p.read(spark)
 
 
 def mart_fact_tourism_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship mart fact: visitors and weather per region and month (marts.fact_tourism_weather)."""
     wh = Warehouse(spark)
     p = wh.publish_table(mart_fact_frame(LandingTables(spark, source_dir)), "marts", "fact_tourism_weather")
-    return spark.read.parquet(p.location)
+    return p.read(spark)
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """marts.dim_date: every month of the mart fact's span with year, name, number and season."""
     wh = Warehouse(spark)
     p = wh.publish_table(dims.dim_date(mart_fact_frame(LandingTables(spark, source_dir))), "marts", "dim_date")
-    return spark.read.parquet(p.location)
+    return p.read(spark)
 
 
 def dim_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """marts.dim_region: the distinct regions of the mart fact."""
     wh = Warehouse(spark)
     p = wh.publish_table(dims.dim_region(mart_fact_frame(LandingTables(spark, source_dir))), "marts", "dim_region")
-    return spark.read.parquet(p.location)
+    return p.read(spark)
 
 
 def dim_weather_bins(spark: SparkSession, source_dir: str) -> DataFrame:
     """marts.dim_weather_bins: the hand-kept temperature bins, unchanged."""
     wh = Warehouse(spark)
     p = wh.publish_table(dims.dim_weather_bins(LandingTables(spark, source_dir).weather_bins), "marts", "dim_weather_bins")
-    return spark.read.parquet(p.location)
+    return p.read(spark)
 
 
 # ------------------------------------------------------------ quality jobs
@@ -125,7 +125,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, d_date, d_region, d_bins = _mart_frames(LandingTables(spark, source_dir))
     report = quality.quality_report(fact, d_date, d_region, d_bins)
     p = Warehouse(spark).publish_table(report, "audit", "quality_report")
-    return spark.read.parquet(p.location)
+    return p.read(spark)
 
 
 # ------------------------------------------------------------ publishing
@@ -150,8 +150,8 @@ def publish_core_tables(spark: SparkSession, t: LandingTables, wh: Warehouse):
         wh.publish_table(weather_clean_frame(t), "core", "weather_daily_clean"),
         wh.publish_table(tourism_clean_frame(t), "core", "tourism_monthly_clean"),
     ]
-    weather = spark.read.parquet(published[0].location)
-    tourism = spark.read.parquet(published[1].location)
+    weather = published[0].read(spark)
+    tourism = published[1].read(spark)
     fact = rollups.core_fact(tourism, rollups.weather_monthly(weather))
     published.append(wh.publish_table(fact, "core", "fact_tourism_weather"))
     return published
@@ -172,21 +172,21 @@ def publish_marts(spark: SparkSession, t: LandingTables, wh: Warehouse, fail_on_
         .select(*rollups.MART_FACT_COLUMNS)
     )
     p_fact = wh.publish_table(fact, "marts", "fact_tourism_weather")
-    fact = spark.read.parquet(p_fact.location)
+    fact = p_fact.read(spark)
     p_date = wh.publish_table(dims.dim_date(fact), "marts", "dim_date")
     p_region = wh.publish_table(dims.dim_region(fact), "marts", "dim_region")
     p_bins = wh.publish_table(dims.dim_weather_bins(t.weather_bins), "marts", "dim_weather_bins")
     published += [p_fact, p_date, p_region, p_bins]
     report = quality.quality_report(
         fact,
-        spark.read.parquet(p_date.location),
-        spark.read.parquet(p_region.location),
-        spark.read.parquet(p_bins.location),
+        p_date.read(spark),
+        p_region.read(spark),
+        p_bins.read(spark),
     )
     p_report = wh.publish_table(report, "audit", "quality_report")
     failures = [
         (r["check_name"], int(r["failures"]))
-        for r in spark.read.parquet(p_report.location).filter("failures != 0").collect()
+        for r in p_report.read(spark).filter("failures != 0").collect()
     ]
     if failures and fail_on_check:
         raise QualityCheckError(sorted(failures))
@@ -212,9 +212,9 @@ def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     t = LandingTables(spark, source_dir)
     wh = Warehouse(spark)
     published = publish_core_tables(spark, t, wh)
-    fact = rollups.mart_fact(spark.read.parquet(published[2].location))
+    fact = rollups.mart_fact(published[2].read(spark))
     p_fact = wh.publish_table(fact, "marts", "fact_tourism_weather")
-    fact = spark.read.parquet(p_fact.location)
+    fact = p_fact.read(spark)
     published += [
         p_fact,
         wh.publish_table(dims.dim_date(fact), "marts", "dim_date"),

@@ -117,7 +117,7 @@ def quarantine_report_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report rows that were not loaded, with the reason; written to audit.report_quarantine."""
     rows = rp.quarantine_report_rows(ReportFrames(spark, source_dir).valued())
     p = Warehouse(spark).publish_table(rows, "audit", "report_quarantine")
-    return spark.read.parquet(p.location)
+    return p.read(spark)
 
 
 def skipped_report_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,4 +157,4 @@ def ingest_tourism_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.publish_table(rp.quarantine_report_rows(f.valued(listed_only=True)), "audit", "report_quarantine")
     result = tourism_batch_upsert(spark, f, f.t.tourism_monthly)
     p = wh.publish_table(result, "staging", "tourism_monthly")
-    return spark.read.parquet(p.location)
+    return p.read(spark)

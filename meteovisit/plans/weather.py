@@ -19,7 +19,7 @@ def validate_weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame
     """Unusable responses with their reason; written to audit.payload_quarantine."""
     bad = pl.validate_weather_payloads(LandingTables(spark, source_dir).weather_payloads)
     p = Warehouse(spark).publish_table(bad, "audit", "payload_quarantine")
-    return spark.read.parquet(p.location)
+    return p.read(spark)
 
 
 def parse_hourly_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,4 +85,4 @@ def ingest_weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.publish_table(pl.validate_weather_payloads(t.weather_payloads), "audit", "payload_quarantine")
     result = upsert(t.weather_daily, weather_batch(t), ["region", "dt"])
     p = wh.publish_table(result, "staging", "weather_daily")
-    return spark.read.parquet(p.location)
+    return p.read(spark)

@@ -39,6 +39,12 @@ class Published:
     kind: str
     rows: int
     location: str | None = None
+    schema: object = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The published version itself (not whatever the catalog points at later)."""
+        reader = spark.read if self.schema is None else spark.read.schema(self.schema)
+        return reader.parquet(self.location)
 
 
 class Warehouse:
@@ -78,28 +84,22 @@ class Warehouse:
     def ensure_namespace(self, layer: str) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
 
-    def _point(self, layer: str, name: str, location: str) -> None:
+    def _point(self, layer: str, name: str, location: str, schema=None) -> None:
+        """Point the catalog table at ``location`` in one catalog operation when the schema is unchanged."""
         self.ensure_namespace(layer)
         ident = f"`{layer}`.`{name}`"
-        catalog = self.spark.catalog
-        if catalog.tableExists(f"{layer}.{name}"):
-            current = self.spark.table(ident)
-            fresh = self.spark.read.parquet(location)
-            if current.schema == fresh.schema and not self._is_view(layer, name):
-                self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
-                self.spark.sql(f"REFRESH TABLE {ident}")
-                return
+        if self.spark.catalog.tableExists(f"{layer}.{name}"):
             if self._is_view(layer, name):
                 self.spark.sql(f"DROP VIEW IF EXISTS {ident}")
+            elif schema is not None and self.spark.table(ident).schema == schema:
+                self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
+                return
             else:
                 self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
         self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{location}'")
 
     def _is_view(self, layer: str, name: str) -> bool:
-        for t in self.spark.catalog.listTables(layer):
-            if t.name == name:
-                return t.tableType == "VIEW"
-        return False
+        return self.spark.catalog.getTable(f"{layer}.{name}").tableType == "VIEW"
 
     # ------------------------------------------------------------ publish
     def publish_table(self, df: DataFrame, layer: str, name: str) -> Published:
@@ -109,8 +109,9 @@ class Warehouse:
         obs = Observation(f"rows_{layer}_{name}_{version}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
         rows = int(obs.get["rows"])
-        self._point(layer, name, location)
-        return Published(layer, name, "table", rows, location)
+        written = self.spark.read.parquet(location).schema
+        self._point(layer, name, location, written)
+        return Published(layer, name, "table", rows, location, written)
 
     def publish_view(self, sql: str, layer: str, name: str) -> Published:
         """Create or replace the view ``layer.name`` defined by ``sql`` over published tables."""
