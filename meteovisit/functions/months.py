@@ -41,68 +41,74 @@ def _english_any() -> Column:
     return _name_map(ENGLISH_MONTH_NAMES, abbreviate=True)
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
-def _valid_month(year: Column, month: Column, day: Column) -> Column:
-    """``month`` when year-month-day is a real calendar date, else NULL."""
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(
-        month.between(1, 12) & day.between(1, 31) & F.try_to_date(iso, "yyyy-MM-dd").isNotNull(),
-        month,
-    )
-
-
-# Date forms accepted in a month cell; day first wherever day and month could swap.
-_DMY = r"^([0-9]{1,2})([./-])([0-9]{1,2})\2([0-9]{4})$"          # d.M.yyyy, d/M/yyyy, d-M-yyyy
-_DMYY = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{2})$"               # d.M.yy
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"                 # yyyy-MM-dd
-_ISO_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) [0-9]{2}:[0-9]{2}:[0-9]{2}$"  # yyyy-MM-dd HH:mm:ss
-_ISO_MONTH = r"^([0-9]{4})-([0-9]{2})$"                           # yyyy-MM
-_MY = r"^([0-9]{1,2})[./]([0-9]{4})$"                             # M.yyyy, M/yyyy
-_D_NAME_Y = r"^([0-9]{1,2}) ([a-z]+) ([0-9]{4})$"                 # d MMMM yyyy
-_NAME_Y = r"^([a-z]+) ([0-9]{4})$"                                # MMMM yyyy, MMM yyyy
-
-
-def _int(text: Column, pattern: str, idx: int) -> Column:
-    return _group(text, pattern, idx).cast("int")
-
-
-def _month_from_date_text(s: Column) -> Column:
-    """Month of a date written in one of the accepted forms, else NULL."""
-    low = F.lower(s)
-    dmy = _valid_month(_int(s, _DMY, 4), _int(s, _DMY, 3), _int(s, _DMY, 1))
-    dmyy = _valid_month(_int(s, _DMYY, 3) + 2000, _int(s, _DMYY, 2), _int(s, _DMYY, 1))
-    iso = _valid_month(_int(s, _ISO_DATE, 1), _int(s, _ISO_DATE, 2), _int(s, _ISO_DATE, 3))
-    stamp_ok = F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-    stamp = F.when(stamp_ok, _int(s, _ISO_STAMP, 2))
-    iso_month = _int(s, _ISO_MONTH, 2)
-    my = _int(s, _MY, 1)
-    d_name_month = F.try_element_at(_english_full(), _group(low, _D_NAME_Y, 2))
-    d_name = _valid_month(_int(low, _D_NAME_Y, 3), d_name_month, _int(low, _D_NAME_Y, 1))
-    name_y = F.try_element_at(_english_any(), _group(low, _NAME_Y, 1))
+def _shapes(*patterns: str) -> list[str]:
+    """Expand ``D`` (one or two digits) in shape patterns: ``D.D.9999`` -> ``9.9.9999``, ``99.9.9999``..."""
+    out = []
+    for pattern in patterns:
+        variants = [""]
+        for ch in pattern:
+            variants = [v + x for v in variants for x in (("9", "99") if ch == "D" else (ch,))]
+        out += variants
+    return [v for v in out if v]
+
+
+# Accepted date forms by shape: digits become 9, a run of letters becomes a.
+# D stands for one or two digits.  Day first wherever day and month could swap.
+DAY_MONTH_YEAR = _shapes("D.D.9999", "D/D/9999", "D-D-9999")   # d.M.yyyy, d/M/yyyy, d-M-yyyy
+DAY_MONTH_YY = _shapes("D.D.99")                               # d.M.yy
+ISO_DATE = ["9999-99-99"]                                      # yyyy-MM-dd
+ISO_STAMP = ["9999-99-99 99:99:99"]                            # yyyy-MM-dd HH:mm:ss
+ISO_MONTH = ["9999-99"]                                        # yyyy-MM
+MONTH_YEAR = _shapes("D.9999", "D/9999")                       # M.yyyy, M/yyyy
+DAY_NAME_YEAR = _shapes("D a 9999")                            # d MMMM yyyy
+NAME_YEAR = ["a 9999"]                                         # MMMM yyyy, MMM yyyy
+
+
+def _valid_day(year: Column, month: Column, day: Column) -> Column:
+    """True when year-month-day is a real calendar date."""
+    first = F.make_date(year, month, F.lit(1))
+    in_range = year.between(1, 9999) & month.between(1, 12) & (day >= 1)
+    return F.when(in_range, day <= F.dayofmonth(F.last_day(first))).otherwise(F.lit(False))
+
+
+def _from_shape(r: Column) -> Column:
+    """Month of a date text, dispatched on its shape; NULL when no form fits or the date is not real."""
+    shape, n, word = r.getField("shape"), r.getField("nums"), r.getField("word")
+
+    def num(i):
+        return F.try_element_at(n, F.lit(i))
+
+    def checked(year, month, day):
+        return F.when(_valid_day(year, month, day), month)
+
+    full_name = F.try_element_at(_english_full(), word)
+    stamp_ok = (num(4) <= 23) & (num(5) <= 59) & (num(6) <= 59)
     return (
-        F.when(s.rlike(_DMY), dmy)
-        .when(s.rlike(_DMYY), dmyy)
-        .when(s.rlike(_ISO_DATE), iso)
-        .when(s.rlike(_ISO_STAMP), stamp)
-        .when(s.rlike(_ISO_MONTH), F.when(iso_month.between(1, 12), iso_month))
-        .when(s.rlike(_MY), F.when(my.between(1, 12), my))
-        .when(low.rlike(_D_NAME_Y), d_name)
-        .when(low.rlike(_NAME_Y), name_y)
+        F.when(shape.isin(*DAY_MONTH_YEAR), checked(num(3), num(2), num(1)))
+        .when(shape.isin(*DAY_MONTH_YY), checked(num(3) + 2000, num(2), num(1)))
+        .when(shape.isin(*ISO_DATE), checked(num(1), num(2), num(3)))
+        .when(shape.isin(*ISO_STAMP), F.when(stamp_ok, checked(num(1), num(2), num(3))))
+        .when(shape.isin(*ISO_MONTH), F.when(num(2).between(1, 12), num(2)))
+        .when(shape.isin(*MONTH_YEAR), F.when(num(1).between(1, 12), num(1)))
+        .when(shape.isin(*DAY_NAME_YEAR), checked(num(2), full_name, num(1)))
+        .when(shape.isin(*NAME_YEAR), F.try_element_at(_english_any(), word))
     )
 
 
 def _parse_trimmed(s: Column) -> Column:
     low = F.lower(s)
     digits = s.try_cast("int")
+    facts = F.struct(
+        F.regexp_replace(F.regexp_replace(low, "[0-9]", "9"), "[a-z]+", "a").alias("shape"),
+        F.transform(F.regexp_extract_all(low, F.lit("[0-9]+"), 0), lambda x: x.try_cast("int")).alias("nums"),
+        F.regexp_extract(low, "[a-z]+", 0).alias("word"),
+    )
     # -1 marks "one or two digits but not a month": the digit rule wins and gives NULL
     by_digits = F.when(s.rlike(r"^[0-9]{1,2}$"), F.when(digits.between(1, 12), digits).otherwise(F.lit(-1)))
     found = F.coalesce(
         by_digits,
         F.try_element_at(_ukrainian(), low),
-        _month_from_date_text(s),
+        bind(facts, _from_shape),
         F.try_element_at(_english_any(), low),
     )
     return F.when(found > 0, found)
