@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from meteovisit.operators import cleaning, dims, quality, rollups
 from meteovisit.sources.tables import LandingTables
 from meteovisit.sources.warehouse import Warehouse, rows_written_frame
 
+log = logging.getLogger(__name__)
+
 
 class QualityCheckError(RuntimeError):
     """Raised after publishing when a data check fails; carries the verdict rows."""
@@ -64,7 +68,7 @@ def build_core_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """core.fact_tourism_weather: clean visitor months with their monthly weather, gender counts and shares."""
     wh = Warehouse(spark)
     p = wh.publish_table(core_fact_frame(LandingTables(spark, source_dir)), "core", "fact_tourism_weather")
-    print(f"core.fact_tourism_weather: {p.rows} rows written")
+    log.info("core.fact_tourism_weather: %d rows written", p.rows)
     return p.read(spark)
 
 
