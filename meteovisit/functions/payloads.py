@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from meteovisit.functions.text import bind
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 # Hourly variables requested from the archive, in request order.
@@ -36,18 +37,23 @@ def failure_reason(http_status: Column, body: Column) -> Column:
 
     ``json_object_keys`` is NULL for anything that is not a JSON object
     (truncated text, arrays, scalars), so it doubles as the parse check.
+    The keys are computed once per row.
     """
-    keys = F.json_object_keys(body)
+
+    def classify(keys: Column) -> Column:
+        return F.when(keys.isNull(), "bad_json").when(F.array_contains(keys, "error"), "error_body")
+
     return (
         F.when(http_status != 200, "http_error")
         .when(body.isNull(), "no_body")
-        .when(keys.isNull(), "bad_json")
-        .when(F.array_contains(keys, "error"), "error_body")
+        .otherwise(bind(F.json_object_keys(body), classify))
     )
 
 
 def is_valid(http_status: Column, body: Column) -> Column:
-    return failure_reason(http_status, body).isNull()
+    """True for a 200 response whose body is a JSON object without an ``error`` member (one key scan)."""
+    has_error_or_unparsable = F.coalesce(F.array_contains(F.json_object_keys(body), "error"), F.lit(True))
+    return (http_status == 200) & body.isNotNull() & ~has_error_or_unparsable
 
 
 def parse_hourly(body: Column) -> Column:

@@ -65,7 +65,8 @@ def drop_empty_cells(cells: DataFrame) -> DataFrame:
     The used positions of a sheet are a partial aggregate (a set of column
     numbers), so even a very large sheet sends little over the network.
     """
-    rows = cells.dropDuplicates(ROW).filter(F.exists("cells", lambda x: x.isNotNull()))
+    # repeated rows are exact copies, so a plain distinct (a hash aggregate) removes them
+    rows = cells.select(*ROW, "cells").distinct().filter(F.exists("cells", lambda x: x.isNotNull()))
     used = (
         rows.select(*SHEET, F.posexplode("cells").alias("pos", "cell"))
         .filter(F.col("cell").isNotNull())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +16,18 @@ from meteovisit.sources.warehouse import Warehouse
 
 
 class ReportFrames:
-    """The report chain over one landing folder; every frame is lazy and shared by the jobs."""
+    """The report chain over one landing folder; every frame is lazy and shared by the jobs.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    With ``persist`` the valued report rows are kept (memory, then disk)
+    after their first use, so a job that derives records, rejects and
+    per-file counts from them parses the sheets once; call :meth:`release`
+    when done.  Lost blocks are recomputed from lineage.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, persist: bool = False):
         self.t = LandingTables(spark, source_dir)
+        self.persist = persist
+        self._valued: dict[bool, DataFrame] = {}
 
     def listed(self) -> DataFrame:
         return rp.list_report_files(self.t.report_files)
@@ -42,7 +51,18 @@ class ReportFrames:
         return rp.extract_rows_with_cells(self.compacted(listed_only), self.roles(listed_only))
 
     def valued(self, listed_only: bool = False) -> DataFrame:
-        return rp.with_row_values(self.extracted_with_cells(listed_only), rp.file_years(self.t.report_files))
+        if listed_only not in self._valued:
+            df = rp.with_row_values(self.extracted_with_cells(listed_only), rp.file_years(self.t.report_files))
+            if self.persist:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._valued[listed_only] = df
+        return self._valued[listed_only]
+
+    def release(self) -> None:
+        for df in self._valued.values():
+            if self.persist:
+                df.unpersist()
+        self._valued.clear()
 
     def records(self, listed_only: bool = False) -> DataFrame:
         return rp.build_monthly_records(self.valued(listed_only))
@@ -151,10 +171,13 @@ def ingest_tourism_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     staging table; a rerun on the same input gives the same rows except
     ``loaded_at``.
     """
-    f = ReportFrames(spark, source_dir)
+    f = ReportFrames(spark, source_dir, persist=True)
     wh = Warehouse(spark)
-    wh.publish_table(rp.rows_per_file(f.listed(), f.records(listed_only=True)), "audit", "report_rows_per_file")
-    wh.publish_table(rp.quarantine_report_rows(f.valued(listed_only=True)), "audit", "report_quarantine")
-    result = tourism_batch_upsert(spark, f, f.t.tourism_monthly)
-    p = wh.publish_table(result, "staging", "tourism_monthly")
+    try:
+        wh.publish_table(rp.rows_per_file(f.listed(), f.records(listed_only=True)), "audit", "report_rows_per_file")
+        wh.publish_table(rp.quarantine_report_rows(f.valued(listed_only=True)), "audit", "report_quarantine")
+        result = tourism_batch_upsert(spark, f, f.t.tourism_monthly)
+        p = wh.publish_table(result, "staging", "tourism_monthly")
+    finally:
+        f.release()
     return p.read(spark)

@@ -30,13 +30,14 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, fail_on_check: bool
     """
     t = LandingTables(spark, source_dir)
     wh = Warehouse(spark)
-    f = ReportFrames(spark, source_dir)
+    f = ReportFrames(spark, source_dir, persist=True)
 
     # 1. keyed loads into staging
     wh.publish_table(rp.rows_per_file(f.listed(), f.records(listed_only=True)), "audit", "report_rows_per_file")
     wh.publish_table(rp.quarantine_report_rows(f.valued(listed_only=True)), "audit", "report_quarantine")
     tourism = upsert(t.tourism_monthly, rp.batch_winners(f.batch()), ["region", "period_month"])
     p_tourism = wh.publish_table(tourism, "staging", "tourism_monthly")
+    f.release()
     wh.publish_table(validate_weather_payloads(t.weather_payloads), "audit", "payload_quarantine")
     weather = upsert(t.weather_daily, weather_batch(t), ["region", "dt"])
     p_weather = wh.publish_table(weather, "staging", "weather_daily")

@@ -68,9 +68,23 @@ def normalise(rows, digits: int = 9):
     return sorted(out, key=_sort_key)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
 def assert_same_rows(actual, expected, digits: int = 9):
-    a = normalise(actual, digits)
-    e = normalise(expected, digits)
+    """Same rows in any order; floats equal within 1e-9 (sorting uses rounded values)."""
+    key_digits = min(digits, 6)
+    a = sorted(((_sort_norm(r, key_digits), tuple(_norm(v, 17) for v in r)) for r in actual), key=lambda p: _sort_key(p[0]))
+    e = sorted(((_sort_norm(r, key_digits), tuple(_norm(v, 17) for v in r)) for r in expected), key=lambda p: _sort_key(p[0]))
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    for i, (x, y) in enumerate(zip(a, e)):
-        assert x == y, f"row {i}: {x} != {y}"
+    for i, ((_, x), (_, y)) in enumerate(zip(a, e)):
+        assert _close(x, y), f"row {i}: {x} != {y}"
+
+
+def _sort_norm(row, digits):
+    return tuple(_norm(v, digits) for v in row)
