@@ -101,6 +101,13 @@ class Warehouse:
     def _is_view(self, layer: str, name: str) -> bool:
         return self.spark.catalog.getTable(f"{layer}.{name}").tableType == "VIEW"
 
+    def ensure_table(self, layer: str, name: str, schema) -> None:
+        """Create the namespace and an empty typed table if absent; an existing table is left alone."""
+        if self.exists(layer, name):
+            return
+        empty = self.spark.createDataFrame([], schema)
+        self.publish_table(empty, layer, name)
+
     # ------------------------------------------------------------ publish
     def publish_table(self, df: DataFrame, layer: str, name: str) -> Published:
         """Replace ``layer.name`` whole with ``df``; returns the rows written."""

@@ -10,6 +10,7 @@ rows, which is what header detection needs.
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import re
 import zipfile
@@ -59,10 +60,51 @@ def _render_number(text: str) -> str:
     return text
 
 
+# Built-in number formats that show dates or times (ECMA-376 numFmtId 14-22 and 45-47).
+_BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
+_EXCEL_EPOCH = dt.date(1899, 12, 30)
+
+
+def _is_date_format(code: str) -> bool:
+    """A custom format shows a date when, outside quotes and brackets, it uses day, month or year codes."""
+    plain = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code.lower())
+    return bool(re.search(r"[dy]|m{3,}", plain)) or ("m" in plain and ("d" in plain or "y" in plain))
+
+
+def _date_styles(z: zipfile.ZipFile, names: set) -> set[int]:
+    """Indexes of cell styles (the ``s`` attribute) whose number format shows a date."""
+    if "xl/styles.xml" not in names:
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    custom = {int(n.get("numFmtId")): n.get("formatCode", "") for n in root.iter(f"{_MAIN_NS}numFmt")}
+    dated = set()
+    xfs = root.find(f"{_MAIN_NS}cellXfs")
+    for idx, xf in enumerate(xfs.findall(f"{_MAIN_NS}xf") if xfs is not None else []):
+        fmt = int(xf.get("numFmtId", "0"))
+        if fmt in _BUILTIN_DATE_FORMATS or (fmt in custom and _is_date_format(custom[fmt])):
+            dated.add(idx)
+    return dated
+
+
+def _render_date(serial_text: str) -> str:
+    """An Excel date serial (1900 system) as ``yyyy-MM-dd``, or ``yyyy-MM-dd HH:mm:ss`` with a time part."""
+    serial = float(serial_text)
+    day = _EXCEL_EPOCH + dt.timedelta(days=int(serial))
+    seconds = round((serial - int(serial)) * 86400)
+    if seconds:
+        return (dt.datetime.combine(day, dt.time()) + dt.timedelta(seconds=seconds)).strftime("%Y-%m-%d %H:%M:%S")
+    return day.isoformat()
+
+
 def xlsx_sheets(data: bytes):
-    """Yield ``(sheet_idx, row_idx, cells)`` for every row of every sheet of an OOXML workbook."""
+    """Yield ``(sheet_idx, row_idx, cells)`` for every row of every sheet of an OOXML workbook.
+
+    Numbers in date-formatted cells become ISO dates, so a month typed as a
+    date reads like one.
+    """
     z = zipfile.ZipFile(io.BytesIO(data))
     names = set(z.namelist())
+    dated = _date_styles(z, names)
     shared = []
     if "xl/sharedStrings.xml" in names:
         root = ET.fromstring(z.read("xl/sharedStrings.xml"))
@@ -94,6 +136,8 @@ def xlsx_sheets(data: bytes):
                     value = "TRUE" if v.text == "1" else "FALSE"
                 elif kind in ("str", "e"):
                     value = v.text
+                elif int(c.get("s", "0")) in dated:
+                    value = _render_date(v.text)
                 else:
                     value = _render_number(v.text)
                 values[col] = value

@@ -55,3 +55,16 @@ def test_publish_tables_reports_rows_written(spark, sf_small):
     }
     assert rows["core.fact_tourism_weather"] == rows["core.tourism_monthly_clean"] == rows["marts.fact_tourism_weather"]
     assert rows["core.fact_tourism_weather"] == spark.table("marts.fact_tourism_weather").count()
+
+
+def test_ensure_table_is_idempotent_and_keeps_rows(spark):
+    from meteovisit.schemas import TOURISM_MONTHLY
+    from meteovisit.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark)
+    wh.ensure_table("staging", "ensure_probe", TOURISM_MONTHLY)
+    assert wh.table("staging", "ensure_probe").count() == 0
+    rows = spark.createDataFrame([(None, "x", 1, None, None, None)], TOURISM_MONTHLY)
+    wh.publish_table(rows, "staging", "ensure_probe")
+    wh.ensure_table("staging", "ensure_probe", TOURISM_MONTHLY)
+    assert wh.table("staging", "ensure_probe").count() == 1

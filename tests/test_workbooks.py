@@ -62,3 +62,21 @@ def test_folder_decoding_uses_relative_paths_and_skips_other_files(spark, scratc
     assert got[("report_2022.csv", 0, 1)] == ["2022", "1", "5"]
     assert got[("zavilmi/visitors_2021.XLSX", 1, 1)] == [None, "TRUE", "x"]
     assert {k[0] for k in got} == {"report_2022.csv", "zavilmi/visitors_2021.XLSX"}
+
+
+def test_date_formatted_cells_read_as_iso_dates():
+    styles = ('<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+              '<numFmts count="1"><numFmt numFmtId="164" formatCode="dd.mm.yyyy"/></numFmts>'
+              '<cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="14"/></cellXfs></styleSheet>')
+    sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+             '<row r="1"><c r="A1" s="1"><v>44270</v></c><c r="B1" s="2"><v>44197</v></c><c r="C1" s="0"><v>44270</v></c></row>'
+             '</sheetData></worksheet>')
+    wb = ('<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+          'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
+          '<sheet name="A" sheetId="1" r:id="rId1"/></sheets></workbook>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", wb)
+        z.writestr("xl/styles.xml", styles)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    assert list(xlsx_sheets(buf.getvalue())) == [(0, 0, ["2021-03-15", "2021-01-01", "44270"])]
