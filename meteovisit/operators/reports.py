@@ -293,3 +293,30 @@ def conflicting_report_values(batch: DataFrame) -> DataFrame:
     return grouped.filter(F.col("__n_totals") >= 2).select(
         "region", "period_month", "n_records", "n_files", "min_total", "max_total", "kept_total"
     )
+
+
+def report_load_summary(listed: DataFrame, cells: DataFrame, roles: DataFrame, valued: DataFrame) -> DataFrame:
+    """Per listed file: sheets, sheets with a usable header, data rows, accepted records and rejects by reason.
+
+    Every count is a partial aggregate keyed by file, and each side of the
+    joins holds one row per file.
+    """
+    sheets = cells.select("file_path", "sheet_idx").distinct().groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("sheets")
+    )
+    usable = roles.groupBy("file_path").agg(F.count(F.lit(1)).alias("usable_sheets"))
+    reason = rejection_reason()
+    rows = valued.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("data_rows"),
+        F.count_if(reason.isNull()).alias("accepted"),
+        F.count_if(reason == "no_month").alias("no_month"),
+        F.count_if(reason == "no_year").alias("no_year"),
+        F.count_if(reason == "no_total").alias("no_total"),
+    )
+    counts = ["sheets", "usable_sheets", "data_rows", "accepted", "no_month", "no_year", "no_total"]
+    joined = listed.select("file_path", "load_order").join(sheets, "file_path", "left").join(
+        usable, "file_path", "left"
+    ).join(rows, "file_path", "left")
+    return joined.select(
+        "file_path", "load_order", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )

@@ -157,6 +157,12 @@ def unmatched_region_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.unmatched_region_tags(t.report_files, t.locations)
 
 
+def report_load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listed report file: sheets, usable sheets, data rows, accepted records and rejected rows by reason."""
+    f = ReportFrames(spark, source_dir)
+    return rp.report_load_summary(f.listed(), f.t.report_cells, f.roles(listed_only=True), f.valued(listed_only=True))
+
+
 def tourism_batch_upsert(spark: SparkSession, f: ReportFrames, target: DataFrame) -> DataFrame:
     """The staging visitor table after loading every listed report file into ``target``."""
     winners = rp.batch_winners(f.batch())

@@ -1,4 +1,4 @@
-"""The one-run refresh: its mart fact equals the reference over the staging tables it loaded."""
+"""The one-run refresh: its mart fact equals the reference SQL run over the staging tables it loaded."""
 
 import duckdb
 

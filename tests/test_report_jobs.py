@@ -120,3 +120,22 @@ def test_ingest_tourism_reports_upserts_and_is_idempotent(spark, src):
     assert_same_rows(first, expected)
     second = reports.ingest_tourism_reports(spark, src).drop("loaded_at").collect()
     assert_same_rows(second, expected)
+
+
+def test_report_load_summary(spark, src):
+    listed = B.listed_files(src)
+    files = {f[0] for f in listed}
+    comp = B.compacted(src, files)
+    rls = B.roles(B.headers(comp))
+    valued = B.valued(src, files)
+    sheets = {}
+    for r in B.load(src, "report_cells"):
+        sheets.setdefault(r["file_path"], set()).add(r["sheet_idx"])
+    expected = []
+    for f in listed:
+        path = f[0]
+        rows = [v for k, v in valued.items() if k[0] == path]
+        reasons = [B.reason(v) for v in rows]
+        expected.append((path, f[4], len(sheets.get(path, ())), sum(1 for k in rls if k[0] == path), len(rows),
+                         reasons.count(None), reasons.count("no_month"), reasons.count("no_year"), reasons.count("no_total")))
+    assert_same_rows(reports.report_load_summary(spark, src).collect(), expected)
