@@ -65,12 +65,25 @@ def parse_hourly(body: Column) -> Column:
     return F.struct(*fields)
 
 
-def day_positions(time: Column, day: Column) -> Column:
-    """1-based positions of ``time`` whose text starts with ``day`` (yyyy-MM-dd)."""
+def day_positions(time: Column, day: Column, span_days: int = 1) -> Column:
+    """1-based positions of ``time`` on the requested day (text starts with ``day``, yyyy-MM-dd).
+
+    With ``span_days`` > 1 the hours of the following days count too, which
+    reproduces a reduction over the whole two-day response.
+    """
     n = F.size(time)
+    if span_days == 1:
+        def keep(i):
+            return F.try_element_at(time, i).startswith(day)
+    else:
+        first = F.to_date(day)
+
+        def keep(i):
+            hour_day = F.try_to_date(F.substring(F.try_element_at(time, i), 1, 10), "yyyy-MM-dd")
+            return (hour_day >= first) & (hour_day < F.date_add(first, span_days))
     return F.when(
         n > 0,
-        F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.try_element_at(time, i).startswith(day)),
+        F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), keep),
     ).otherwise(F.array().cast("array<int>"))
 
 
@@ -109,14 +122,15 @@ DAILY_MEASURES = [
 ]
 
 
-def daily_summary_columns(hourly: Column, day: Column) -> list[Column]:
+def daily_summary_columns(hourly: Column, day: Column, span_days: int = 1) -> list[Column]:
     """The six daily measures of one response, reduced over the hours of ``day``.
 
     Wind keeps the archive's unit (km/h) under the historical column name
-    ``wind_speed_avg_ms``.
+    ``wind_speed_avg_ms``.  ``span_days`` widens the hours taken (see
+    :func:`day_positions`).
     """
     time = hourly.getField("time")
-    pos = day_positions(time, day)
+    pos = day_positions(time, day, span_days)
 
     def vals(name):
         return day_values(hourly.getField(name), time, pos)

@@ -59,17 +59,20 @@ def parse_hourly_payloads(payloads: DataFrame) -> DataFrame:
     return parsed.select(*PAYLOAD_HEAD, "h.time", *[f"h.{v}" for v in HOURLY_VARIABLES]).dropDuplicates(["payload_id"])
 
 
-def daily_candidates(payloads: DataFrame) -> DataFrame:
+def daily_candidates(payloads: DataFrame, span_days: int = 1) -> DataFrame:
     """Every valid response reduced to its day's six measures (no shuffle of bodies on a spread input)."""
     parsed = spread_scan(payloads).filter(is_valid(F.col("http_status"), F.col("body"))).select(
         *PAYLOAD_HEAD, parse_hourly(F.col("body")).alias("h")
     )
-    return parsed.select(*PAYLOAD_HEAD, *daily_summary_columns(F.col("h"), _day_text()))
+    return parsed.select(*PAYLOAD_HEAD, *daily_summary_columns(F.col("h"), _day_text(), span_days))
 
 
-def summarise_daily_weather(payloads: DataFrame) -> DataFrame:
-    """One row of daily measures per location-day, from its latest valid response."""
-    latest = latest_per_key(daily_candidates(payloads), DAY_KEY, latest_first())
+def summarise_daily_weather(payloads: DataFrame, span_days: int = 1) -> DataFrame:
+    """One row of daily measures per location-day, from its latest valid response.
+
+    ``span_days=2`` reduces the whole two-day response instead of the day.
+    """
+    latest = latest_per_key(daily_candidates(payloads, span_days), DAY_KEY, latest_first())
     return latest.select("location_id", F.col("start_date").alias("dt"), *DAILY_MEASURES)
 
 

@@ -88,3 +88,15 @@ def test_failure_reasons(spark):
     )
     got = [r[0] for r in df.select(failure_reason(F.col("s"), F.col("b"))).collect()]
     assert got == ["http_error", "no_body", "bad_json", "bad_json", "error_body", None]
+
+
+def test_two_day_span_reduces_the_whole_response(spark):
+    # made-up response holding one hour of the requested day and one of the next
+    body = json.dumps({"hourly": {"time": ["2024-01-01T00:00", "2024-01-02T00:00", "2024-01-03T00:00"],
+                                  "temperature_2m": [1.0, 3.0, 50.0], "precipitation": [1.0, 2.0, 4.0]}})
+    df = spark.createDataFrame([(body,)], "body string")
+    h = parse_hourly(F.col("body"))
+    one = df.select(*daily_summary_columns(h, F.lit("2024-01-01"))).first()
+    two = df.select(*daily_summary_columns(h, F.lit("2024-01-01"), span_days=2)).first()
+    assert (one["avg_temp_c"], one["precipitation_mm"]) == (1.0, 1.0)
+    assert (two["avg_temp_c"], two["precipitation_mm"]) == (2.0, 3.0)
