@@ -21,6 +21,18 @@ WEATHER_MEASURES = [
 ]
 
 
+def conform_types(df: DataFrame, schema) -> DataFrame:
+    """Cast every column named in ``schema`` to its declared type (dates through ``to_date``), in schema order."""
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        if field.dataType.typeName() == "date":
+            cols.append(F.to_date(c).alias(field.name))
+        else:
+            cols.append(c.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def clean_weather_daily(weather_daily: DataFrame, null_label: str = "20_plus") -> DataFrame:
     """One row per (region, dt), the latest load winning.
 

@@ -55,6 +55,14 @@ def list_report_files(report_files: DataFrame) -> DataFrame:
     return ranked.select("file_path", "extension", "size_bytes", "modified_at", "load_order")
 
 
+def union_reports(*frames: DataFrame) -> DataFrame:
+    """Cell tables from several decodes (formats, folders) as one, duplicates kept."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 # ------------------------------------------------------------- compaction
 def drop_empty_cells(cells: DataFrame) -> DataFrame:
     """Drop blank rows and blank column positions of each sheet.

@@ -32,6 +32,16 @@ MART_FACT_COLUMNS = [
 ]
 
 
+def stg_weather(weather_clean: DataFrame) -> DataFrame:
+    """The staging weather view: clean daily weather less ``year`` and ``month``."""
+    return weather_clean.drop("year", "month")
+
+
+def stg_tourism(tourism_clean: DataFrame) -> DataFrame:
+    """The staging visitor view: month, region, total, year and month number."""
+    return tourism_clean.select("month_start", "region", "tourists_total", "year", "month")
+
+
 def weather_monthly(weather_clean: DataFrame, keys: Sequence[str] = ("region",)) -> DataFrame:
     """One row per (keys, month_start) with at least one day.
 
