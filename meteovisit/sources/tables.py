@@ -43,7 +43,12 @@ def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     any large, many-file input - is returned unchanged, so no shuffle is
     added where the data is already spread.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (for example Spark Connect) keep the scan as it is
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

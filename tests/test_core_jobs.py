@@ -68,3 +68,42 @@ def test_ensure_table_is_idempotent_and_keeps_rows(spark):
     wh.publish_table(rows, "staging", "ensure_probe")
     wh.ensure_table("staging", "ensure_probe", TOURISM_MONTHLY)
     assert wh.table("staging", "ensure_probe").count() == 1
+
+
+def test_each_check_catches_its_planted_defect(spark):
+    import datetime as dt
+
+    from meteovisit.operators import quality
+
+    d = dt.date
+    # made-up marts with one defect planted per check
+    fact = spark.createDataFrame(
+        [(d(2021, 1, 1), "A", 1), (None, "A", 2), (d(2021, 2, 1), None, 3), (d(2021, 3, 1), "B", 4), (d(2021, 3, 1), "Z", 5)],
+        "month_start date, region string, tourists_total int",
+    )
+    dim_date = spark.createDataFrame(
+        [(d(2021, 1, 1),), (d(2021, 1, 1),), (d(2021, 2, 1),), (None,)], "month_start date"
+    )
+    dim_region = spark.createDataFrame([("A",), ("A",), ("B",), (None,)], "region string")
+    bins = spark.createDataFrame([("x", 0.0, 1.0), ("x", 0.0, 1.0), (None, 1.0, 2.0)], "bin_name string, t_min double, t_max double")
+    got = {r["check_name"]: (r["failures"], r["should_warn"], r["should_error"])
+           for r in quality.quality_report(fact, dim_date, dim_region, bins).collect()}
+    assert got == {
+        "not_null_dim_region_region": (1, True, True),
+        "not_null_dim_date_month_start": (1, True, True),
+        "not_null_dim_weather_bins_bin_name": (1, True, True),
+        "not_null_fact_tourism_weather_month_start": (1, True, True),
+        "not_null_fact_tourism_weather_region": (1, True, True),
+        "unique_dim_region_region": (1, True, True),
+        "unique_dim_date_month_start": (1, True, True),
+        "unique_dim_weather_bins_bin_name": (1, True, True),
+        "relationships_fact_month_start_dim_date": (2, True, True),
+        "relationships_fact_region_dim_region": (1, True, True),
+    }
+    orphans = sorted(map(tuple, quality.orphan_fact_rows(fact, dim_date, dim_region).collect()))
+    assert orphans == [("relationships_fact_month_start_dim_date", "2021-03-01")] * 2 + [("relationships_fact_region_dim_region", "Z")]
+    dupes = sorted(map(tuple, quality.duplicate_key_values(dim_region, dim_date, bins).collect()))
+    assert dupes == [("unique_dim_date_month_start", "2021-01-01", 2), ("unique_dim_region_region", "A", 2),
+                     ("unique_dim_weather_bins_bin_name", "x", 2)]
+    nulls = sorted((r["failed_column"], r["tourists_total"]) for r in quality.null_key_rows(fact).collect())
+    assert nulls == [("month_start", 2), ("region", 3)]
