@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meteovisit.functions.counts import parse_count
 from meteovisit.functions.months import parse_month
-from meteovisit.functions.text import contains_any, ulower_trim, utrim
+from meteovisit.functions.text import contains_any, ulower_trim
 from meteovisit.functions.years import base_name, resolve_year, year_from_filename
 from meteovisit.operators.ordering import global_row_number
 

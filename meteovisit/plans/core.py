@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meteovisit.operators import cleaning, dims, quality, rollups
 from meteovisit.sources.tables import LandingTables

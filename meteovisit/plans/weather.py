@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meteovisit.operators import payloads as pl
 from meteovisit.operators.upsert import upsert

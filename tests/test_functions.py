@@ -2,7 +2,6 @@
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from meteovisit.functions.calendar import month_name, season, temp_bucket
