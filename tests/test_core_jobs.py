@@ -107,3 +107,20 @@ def test_each_check_catches_its_planted_defect(spark):
                      ("unique_dim_weather_bins_bin_name", "x", 2)]
     nulls = sorted((r["failed_column"], r["tourists_total"]) for r in quality.null_key_rows(fact).collect())
     assert nulls == [("month_start", 2), ("region", 3)]
+
+
+def test_failed_publish_leaves_the_old_table(spark):
+    from pyspark.sql import functions as F
+
+    from meteovisit.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark)
+    good = spark.range(5).withColumn("v", F.col("id") * 2)
+    wh.publish_table(good, "staging", "failure_probe")
+    broken = spark.range(5).withColumn("v", F.when(F.col("id") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("id")))
+    with pytest.raises(Exception):
+        wh.publish_table(broken, "staging", "failure_probe")
+    assert sorted(r["v"] for r in wh.table("staging", "failure_probe").collect()) == [0, 2, 4, 6, 8]
+    # publishing the same rows again gives the same table
+    wh.publish_table(good, "staging", "failure_probe")
+    assert sorted(r["v"] for r in wh.table("staging", "failure_probe").collect()) == [0, 2, 4, 6, 8]
