@@ -6,31 +6,43 @@ report counts failures per check in one Spark job.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NOT_NULL_CHECKS = [
-    ("not_null_dim_region_region", "dim_region", "region"),
-    ("not_null_dim_date_month_start", "dim_date", "month_start"),
-    ("not_null_dim_weather_bins_bin_name", "dim_weather_bins", "bin_name"),
-    ("not_null_fact_tourism_weather_month_start", "fact", "month_start"),
-    ("not_null_fact_tourism_weather_region", "fact", "region"),
+@dataclass(frozen=True)
+class Check:
+    """One data check: ``not_null`` or ``unique`` on ``table.column``, or ``relationship`` from
+    ``table.column`` to ``parent.field``."""
+
+    name: str
+    kind: str
+    table: str
+    column: str
+    parent: str | None = None
+    field: str | None = None
+
+
+# The ten checks run on every build of the marts.
+DEFAULT_CHECKS = [
+    Check("not_null_dim_region_region", "not_null", "dim_region", "region"),
+    Check("not_null_dim_date_month_start", "not_null", "dim_date", "month_start"),
+    Check("not_null_dim_weather_bins_bin_name", "not_null", "dim_weather_bins", "bin_name"),
+    Check("not_null_fact_tourism_weather_month_start", "not_null", "fact", "month_start"),
+    Check("not_null_fact_tourism_weather_region", "not_null", "fact", "region"),
+    Check("unique_dim_region_region", "unique", "dim_region", "region"),
+    Check("unique_dim_date_month_start", "unique", "dim_date", "month_start"),
+    Check("unique_dim_weather_bins_bin_name", "unique", "dim_weather_bins", "bin_name"),
+    Check("relationships_fact_month_start_dim_date", "relationship", "fact", "month_start", "dim_date", "month_start"),
+    Check("relationships_fact_region_dim_region", "relationship", "fact", "region", "dim_region", "region"),
 ]
 
-UNIQUE_CHECKS = [
-    ("unique_dim_region_region", "dim_region", "region"),
-    ("unique_dim_date_month_start", "dim_date", "month_start"),
-    ("unique_dim_weather_bins_bin_name", "dim_weather_bins", "bin_name"),
-]
-
-RELATIONSHIP_CHECKS = [
-    ("relationships_fact_month_start_dim_date", "month_start", "dim_date", "month_start"),
-    ("relationships_fact_region_dim_region", "region", "dim_region", "region"),
-]
+NOT_NULL_CHECKS = [(c.name, c.table, c.column) for c in DEFAULT_CHECKS if c.kind == "not_null"]
+UNIQUE_CHECKS = [(c.name, c.table, c.column) for c in DEFAULT_CHECKS if c.kind == "unique"]
+RELATIONSHIP_CHECKS = [(c.name, c.column, c.parent, c.field) for c in DEFAULT_CHECKS if c.kind == "relationship"]
 
-CHECK_ORDER = [c[0] for c in NOT_NULL_CHECKS] + [c[0] for c in UNIQUE_CHECKS] + [c[0] for c in RELATIONSHIP_CHECKS]
 
 
 def _as_text(col: Column) -> Column:
@@ -93,26 +105,32 @@ def orphan_fact_rows(fact: DataFrame, dim_date: DataFrame, dim_region: DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def quality_report(fact: DataFrame, dim_date: DataFrame, dim_region: DataFrame, dim_weather_bins: DataFrame) -> DataFrame:
-    """The ten checks with ``failures``, ``should_warn`` and ``should_error`` (both ``failures != 0``).
+def run_checks(tables: dict[str, DataFrame], checks=DEFAULT_CHECKS) -> DataFrame:
+    """``check_name, failures, should_warn, should_error`` for each check over the named tables.
 
     Not-null counts of one table share a single scan; unique checks count
-    distinct repeated values, not rows; relationship checks count orphan rows.
+    distinct repeated values, not rows; relationship checks count orphan
+    rows.  All counts are unioned into one small result (one Spark job).
     """
-    tables = {"fact": fact, "dim_date": dim_date, "dim_region": dim_region, "dim_weather_bins": dim_weather_bins}
     parts = []
     by_table: dict[str, list] = {}
-    for name, t, c in NOT_NULL_CHECKS:
-        by_table.setdefault(t, []).append((name, c))
-    for t, checks in by_table.items():
-        counts = tables[t].agg(*[F.count_if(F.col(c).isNull()).alias(name) for name, c in checks])
-        stack = ", ".join(f"'{name}', `{name}`" for name, _ in checks)
-        parts.append(counts.selectExpr(f"stack({len(checks)}, {stack}) as (check_name, failures)"))
-    for name, t, c in UNIQUE_CHECKS:
-        parts.append(check_unique(tables[t], c).agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures"))
-    for name, col, parent, field in RELATIONSHIP_CHECKS:
-        orphans = check_relationship(fact, col, tables[parent], field)
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures"))
+    for c in checks:
+        if c.kind == "not_null":
+            by_table.setdefault(c.table, []).append(c)
+        elif c.kind == "unique":
+            parts.append(
+                check_unique(tables[c.table], c.column).agg(F.count(F.lit(1)).alias("failures"))
+                .select(F.lit(c.name).alias("check_name"), "failures")
+            )
+        elif c.kind == "relationship":
+            orphans = check_relationship(tables[c.table], c.column, tables[c.parent], c.field)
+            parts.append(orphans.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(c.name).alias("check_name"), "failures"))
+        else:
+            raise ValueError(f"unknown check kind {c.kind!r}")
+    for table, group in by_table.items():
+        counts = tables[table].agg(*[F.count_if(F.col(c.column).isNull()).alias(c.name) for c in group])
+        stack = ", ".join(f"'{c.name}', `{c.name}`" for c in group)
+        parts.append(counts.selectExpr(f"stack({len(group)}, {stack}) as (check_name, failures)"))
     report = reduce(DataFrame.unionByName, parts)
     return report.select(
         "check_name",
@@ -120,3 +138,10 @@ def quality_report(fact: DataFrame, dim_date: DataFrame, dim_region: DataFrame,
         (F.col("failures") != 0).alias("should_warn"),
         (F.col("failures") != 0).alias("should_error"),
     )
+
+
+def quality_report(fact: DataFrame, dim_date: DataFrame, dim_region: DataFrame, dim_weather_bins: DataFrame,
+                   checks=DEFAULT_CHECKS) -> DataFrame:
+    """The checks (by default the ten mart checks) over the mart fact and its three dimensions."""
+    tables = {"fact": fact, "dim_date": dim_date, "dim_region": dim_region, "dim_weather_bins": dim_weather_bins}
+    return run_checks(tables, checks)

@@ -124,3 +124,12 @@ def test_failed_publish_leaves_the_old_table(spark):
     # publishing the same rows again gives the same table
     wh.publish_table(good, "staging", "failure_probe")
     assert sorted(r["v"] for r in wh.table("staging", "failure_probe").collect()) == [0, 2, 4, 6, 8]
+
+
+def test_custom_check_suite(spark):
+    from meteovisit.operators.quality import Check, run_checks
+
+    df = spark.createDataFrame([(1, "a"), (1, None), (2, "b")], "id int, tag string")
+    got = {r["check_name"]: r["failures"] for r in run_checks(
+        {"t": df}, [Check("tag_present", "not_null", "t", "tag"), Check("id_unique", "unique", "t", "id")]).collect()}
+    assert got == {"tag_present": 1, "id_unique": 1}
