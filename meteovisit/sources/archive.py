@@ -10,6 +10,7 @@ stored before anything reads them.
 
 from __future__ import annotations
 
+import sys
 import datetime as dt
 import ssl
 import time
@@ -19,6 +20,7 @@ import urllib.request
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,3 +107,8 @@ def fetch_and_store(spark: SparkSession, requests: DataFrame, folder: str, fetch
     run_dir = f"{folder.rstrip('/')}/fetch_run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     fetch_weather_payloads(requests, fetch, requests_per_second, tasks).write.parquet(run_dir)
     return spark.read.schema(WEATHER_PAYLOADS).parquet(run_dir)
+
+
+# Tasks run this module's functions in Python workers; shipping them by value
+# means a worker does not need the package on its own import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

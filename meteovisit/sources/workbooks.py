@@ -9,6 +9,7 @@ rows, which is what header detection needs.
 
 from __future__ import annotations
 
+import sys
 import csv
 import datetime as dt
 import io
@@ -17,6 +18,7 @@ import zipfile
 import xml.etree.ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,3 +241,8 @@ def _folder_uri(spark: SparkSession, folder: str) -> str:
     p = jvm.org.apache.hadoop.fs.Path(folder)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return str(fs.makeQualified(p).toString()).rstrip("/") + "/"
+
+
+# Tasks run this module's functions in Python workers; shipping them by value
+# means a worker does not need the package on its own import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
