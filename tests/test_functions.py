@@ -99,3 +99,27 @@ def test_two_day_span_reduces_the_whole_response(spark):
     two = df.select(*daily_summary_columns(h, F.lit("2024-01-01"), span_days=2)).first()
     assert (one["avg_temp_c"], one["precipitation_mm"]) == (1.0, 1.0)
     assert (two["avg_temp_c"], two["precipitation_mm"]) == (2.0, 3.0)
+
+
+def test_conform_types_and_staging_frames(spark):
+    import datetime as dt
+
+    from meteovisit.operators.cleaning import clean_tourism_monthly, clean_weather_daily, conform_types
+    from meteovisit.operators.reports import union_reports
+    from meteovisit.operators.rollups import stg_tourism, stg_weather
+    from meteovisit.schemas import TOURISM_MONTHLY, WEATHER_DAILY
+
+    raw = spark.createDataFrame([("2021-03-01", "A", "12", "5", None, "2021-04-01 10:00:00")],
+                                "period_month string, region string, tourists_total string, female_count string, "
+                                "male_count string, loaded_at string")
+    typed = conform_types(raw, TOURISM_MONTHLY)
+    assert typed.schema == spark.createDataFrame([], TOURISM_MONTHLY).schema
+    row = typed.first()
+    assert (row["period_month"], row["tourists_total"], row["female_count"]) == (dt.date(2021, 3, 1), 12, 5)
+    assert stg_tourism(clean_tourism_monthly(typed)).columns == ["month_start", "region", "tourists_total", "year", "month"]
+    weather = spark.createDataFrame([], WEATHER_DAILY)
+    assert stg_weather(clean_weather_daily(weather)).columns == [
+        "region", "dt", "avg_temp_c", "min_temp_c", "max_temp_c", "humidity_avg", "wind_speed_avg_ms",
+        "precipitation_mm", "month_start", "temp_bucket"]
+    a = spark.createDataFrame([("f.csv", 0, 0, ["x"])], "file_path string, sheet_idx int, row_idx long, cells array<string>")
+    assert union_reports(a, a).count() == 2
