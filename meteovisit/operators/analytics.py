@@ -220,3 +220,20 @@ def region_month_panel(tourism: DataFrame, monthly: DataFrame) -> DataFrame:
         F.coalesce(F.col("has_visitors"), F.lit(False)).alias("has_visitors"),
         F.coalesce(F.col("has_weather"), F.lit(False)).alias("has_weather"),
     )
+
+
+def visitor_share_by_region(tourism: DataFrame) -> DataFrame:
+    """Each region's visitors per year and its share of all regions' visitors that year.
+
+    Both sums are partial aggregates; the per-year totals hold one row per
+    year, so the join never gathers a region's rows in one place.
+    """
+    by_region = tourism.groupBy("year", "region").agg(F.sum("tourists_total").cast("bigint").alias("visitors"))
+    by_year = tourism.groupBy("year").agg(F.sum("tourists_total").cast("bigint").alias("year_visitors"))
+    return by_region.join(by_year, "year").select(
+        "year",
+        "region",
+        "visitors",
+        "year_visitors",
+        F.when(F.col("year_visitors") != 0, F.col("visitors") / F.col("year_visitors")).alias("share"),
+    )

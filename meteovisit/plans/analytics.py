@@ -48,6 +48,11 @@ def top_regions_by_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.top_regions_by_visitors(tourism_clean_frame(_t(spark, source_dir)))
 
 
+def visitor_share_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each region's share of the year's visitors across all regions."""
+    return an.visitor_share_by_region(tourism_clean_frame(_t(spark, source_dir)))
+
+
 def gender_share_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Female share of visitors per region and year."""
     return an.gender_share_trends(tourism_clean_frame(_t(spark, source_dir)))

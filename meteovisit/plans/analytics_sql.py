@@ -170,3 +170,12 @@ FROM j
 JOIN k a ON a.region = j.region AND a.dt = j.da
 JOIN k b ON b.region = j.region AND b.dt = j.db
 """
+
+VISITOR_SHARE_BY_REGION_SQL = f"""
+WITH t AS ({CLEAN_TOURISM_MONTHLY_SQL}),
+     r AS (SELECT year, region, CAST(sum(tourists_total) AS BIGINT) AS visitors FROM t GROUP BY year, region),
+     y AS (SELECT year, CAST(sum(tourists_total) AS BIGINT) AS year_visitors FROM t GROUP BY year)
+SELECT r.year, r.region, r.visitors, y.year_visitors,
+       CASE WHEN y.year_visitors <> 0 THEN r.visitors / y.year_visitors END AS share
+FROM r JOIN y USING (year)
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("visitor_coverage_gaps", analytics.visitor_coverage_gaps, analytics_sql.VISITOR_COVERAGE_GAPS_SQL),
     ("region_month_panel", analytics.region_month_panel, analytics_sql.REGION_MONTH_PANEL_SQL),
     ("interpolate_missing_days", analytics.interpolate_missing_days, analytics_sql.INTERPOLATE_MISSING_DAYS_SQL),
+    ("visitor_share_by_region", analytics.visitor_share_by_region, analytics_sql.VISITOR_SHARE_BY_REGION_SQL),
 ]
 
 
