@@ -73,3 +73,19 @@ def test_parsers_agree_with_the_plain_rules_on_random_text(spark):
     for r in got:
         assert r["c"] == B.parse_count(r["t"]), r["t"]
         assert r["m"] == B.parse_month(r["t"]), r["t"]
+
+
+def test_global_row_number_matches_a_sort(spark):
+    from meteovisit.operators.ordering import global_row_number
+
+    rng = random.Random(5)
+    keys = [f"path/{rng.randint(0, 5000):05d}/{i}" for i in range(4000)]
+    rng.shuffle(keys)
+    df = spark.createDataFrame([(k,) for k in keys], "p string").repartition(7)
+    got = {r["p"]: r["n"] for r in global_row_number(df, [F.col("p").asc()], "n").collect()}
+    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
+    # with repeated keys the numbers still run 1..n without gaps, ordered by key
+    dup = spark.createDataFrame([(k[:8],) for k in keys], "p string").repartition(5)
+    rows = sorted((r["n"], r["p"]) for r in global_row_number(dup, [F.col("p").asc()], "n").collect())
+    assert [n for n, _ in rows] == list(range(1, len(keys) + 1))
+    assert [p for _, p in rows] == sorted(k[:8] for k in keys)
