@@ -85,14 +85,19 @@ def hourly_weather_series(payloads: DataFrame) -> DataFrame:
     parsed = spread_scan(payloads).filter(is_valid(F.col("http_status"), F.col("body"))).select(
         *PAYLOAD_HEAD, parse_hourly(F.col("body")).alias("h")
     )
-    hours = parsed.select(*PAYLOAD_HEAD, hour_records(F.col("h"), _day_text()).alias("hours"))
+    # hour texts become timestamps before the shuffle that picks the latest response
+    hours = parsed.select(
+        *PAYLOAD_HEAD,
+        F.transform(
+            hour_records(F.col("h"), _day_text()),
+            lambda r: F.struct(
+                hour_timestamp(r.getField("time")).alias("obs_time"), *[r.getField(v).alias(v) for v in HOURLY_VARIABLES]
+            ),
+        ).alias("hours"),
+    )
     latest = latest_per_key(hours, DAY_KEY, latest_first())
     exploded = latest.select("location_id", F.explode("hours").alias("r"))
-    return exploded.select(
-        "location_id",
-        hour_timestamp(F.col("r.time")).alias("obs_time"),
-        *[F.col(f"r.{v}").alias(v) for v in HOURLY_VARIABLES],
-    )
+    return exploded.select("location_id", "r.obs_time", *[F.col(f"r.{v}").alias(v) for v in HOURLY_VARIABLES])
 
 
 def refetch_corrections(payloads: DataFrame) -> DataFrame:
