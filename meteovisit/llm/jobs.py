@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteovisit.llm import line_runs, mixing, quality, secrets, sharding
+from meteovisit.llm import bpe, credentials, language, line_runs, mixing, quality, sharding, simhash, vector_search
 from meteovisit.sources.tables import table_path
 
 
@@ -15,7 +15,7 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def find_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets of every document, with live-looking opaque strings told from copied examples."""
-    return secrets.secret_spans(read_documents(spark, source_dir))
+    return credentials.secret_spans(read_documents(spark, source_dir))
 
 
 def judge_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,3 +43,33 @@ def remove_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without passages of 50 words or more that an earlier document holds."""
     return line_runs.remove_repeated_runs(read_documents(spark, source_dir)).select(
         "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines", "text")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, by a model of the three quarters of labelled documents not held out."""
+    documents = read_documents(spark, source_dir)
+    model = language.learn(documents.where(~_held_out()), F.col("lang"))
+    return language.identify_languages(documents, model).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text decoded from them."""
+    return bpe.encode_documents(read_documents(spark, source_dir)).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate component of every document: fingerprints of four-word shingles within four bits."""
+    return simhash.near_duplicates(read_documents(spark, source_dir), shingle=4, distance=4)
+
+
+def search_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = spark.read.parquet(table_path(source_dir, "embeddings"))
+    return vector_search.best_matches(vectors, F.col("vec_id") % 50 == 0, k=5)

@@ -3,7 +3,7 @@
 import hashlib
 import re
 
-from meteovisit.llm import secrets
+from meteovisit.llm import credentials
 from tests.llm.rows import ODD_TEXTS, PROSE, documents
 
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -28,7 +28,7 @@ def test_certain_kinds_match_a_plain_scan(spark):
         'é😀 API_KEY = "' + "0123456789abcdef" * 3 + '" AKIA' + "Q7" * 8 + " AKIAshort",
         "Token = 'a.b-c/d+e_f=' " * 400,
     ]
-    rows = secrets.secret_spans(documents(spark, texts)).collect()
+    rows = credentials.secret_spans(documents(spark, texts)).collect()
     assert len(rows) == len(texts)
     for row in rows:
         found = scan(texts[row.doc_id])
@@ -40,7 +40,7 @@ def test_certain_kinds_match_a_plain_scan(spark):
 def test_opaque_strings_count_only_when_one_owner_has_them(spark):
     live, example = "Zk3vQ9xT1bN7mR5wY2pL8sD4", "Ab1Cd2Ef3Gh4Ij5Kl6Mn7Op8"
     texts = [f"{p} key {live if i == 0 else example} end" for i, p in enumerate(PROSE)]
-    rows = {r.doc_id: r for r in secrets.secret_spans(documents(spark, texts, sources=["a", "b", None, "c"])).collect()}
+    rows = {r.doc_id: r for r in credentials.secret_spans(documents(spark, texts, sources=["a", "b", None, "c"])).collect()}
     start = texts[0].index(live)
     assert rows[0].spans == f"opaque:{start}:{start + 24}" and (rows[0].n_live, rows[0].n_example) == (1, 0)
     assert all(rows[i].spans == "" and rows[i].n_example == 1 for i in (1, 2, 3))
@@ -48,6 +48,6 @@ def test_opaque_strings_count_only_when_one_owner_has_them(spark):
 
 def test_repeated_rows_and_empty_tables(spark):
     same = documents(spark, ["token=abcdefgh99"] * 3, ids=[5, 5, None])
-    rows = secrets.secret_spans(same).collect()
+    rows = credentials.secret_spans(same).collect()
     assert [r.spans for r in rows] == ["assign:0:16"] * 3
-    assert secrets.secret_spans(same.limit(0)).count() == 0
+    assert credentials.secret_spans(same.limit(0)).count() == 0
