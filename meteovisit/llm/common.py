@@ -35,6 +35,11 @@ def row_key() -> list[Column]:
     return [F.xxhash64("doc_id").alias("id_key"), F.xxhash64(text_or_empty()).alias("text_key")]
 
 
+def with_row_key(documents: DataFrame) -> DataFrame:
+    """The key of every row beside the row itself, kept in ``document`` so that no names clash."""
+    return documents.select(*row_key(), F.struct("*").alias("document"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share: ``spark.checkpoint.dir``, else one inside the warehouse."""
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")

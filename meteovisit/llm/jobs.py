@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteovisit.llm import bpe, credentials, language, line_runs, mixing, quality, sharding, simhash, vector_search
+from meteovisit.llm import bpe, credentials, language, line_runs, mixing, personal_data, quality, sharding, simhash, vector_search
 from meteovisit.sources.tables import table_path
 
 
@@ -66,10 +66,28 @@ def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate component of every document: fingerprints of four-word shingles within four bits."""
-    return simhash.near_duplicates(read_documents(spark, source_dir), shingle=4, distance=4)
+    return simhash.near_duplicates(read_documents(spark, source_dir), shingle=4, distance=4).select(
+        "doc_id", "fingerprint", "component_id")
 
 
 def search_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = spark.read.parquet(table_path(source_dir, "embeddings"))
     return vector_search.best_matches(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: spans of fixed patterns and those that a learned model adds."""
+    documents = read_documents(spark, source_dir)
+    spans = personal_data.personal_spans(documents, personal_data.learn(documents))
+    order = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listing(found: Column) -> Column:
+        ranked = F.array_sort(F.transform(found, lambda s: F.struct(F.array_position(order, s["kind"]), s["start"], s["end"], s["kind"])))
+        return F.array_join(F.transform(ranked, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return spans.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listing(F.col("certain")), 256).alias("base_sha256"),
+                        listing(F.concat("certain", "added")).alias("spans"), F.size("added").cast("long").alias("n_added"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteovisit.llm.common import GAP_CHARACTERS, count_words, row_key, stored, text_or_empty
+from meteovisit.llm.common import GAP_CHARACTERS, count_words, row_key, stored, text_or_empty, with_row_key
 
 DOCUMENT = ["id_key", "text_key"]
 # Splits before every line that holds a word, so blank lines stay with the line above them.
@@ -110,8 +110,9 @@ def repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFrame:
 def remove_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFrame:
     """Documents without the lines that copy an earlier run of ``least_words`` words or more.
 
-    Columns stay as they are, apart from ``text``; ``n_lines`` counts lines
-    with a word and ``removed_lines`` lists the removed ones from 0.  The
+    Other columns stay as they are; ``n_lines`` counts lines with a word and
+    ``removed_lines`` lists the removed ones from 0 (both replace columns of
+    these names).  The
     earliest document is the one with the smallest ``doc_id``, null last.
     Lines count as equal without the white space around them.  A null or
     empty text has no lines and stays.  Rows equal in id and text are one
@@ -122,16 +123,16 @@ def remove_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFra
         .select(*DOCUMENT, F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("line")).distinct()
         .groupBy(*DOCUMENT).agg(F.array_sort(F.collect_list("line")).alias("removed_lines"))
     )
-    own = [c for c in documents.columns if c not in (*DOCUMENT, "removed_lines", "n_lines", "pieces")]
+    own = [c for c in documents.columns if c not in ("n_lines", "removed_lines")]
     pieces = F.col("pieces")
     kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), "removed_lines")
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(
+    text = F.when(F.col("removed_lines").isNull(), F.col("document.text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(pieces, i)), "\n"))
     has_word = lambda piece: F.length(F.btrim(piece, F.lit(GAP_CHARACTERS))) > 0
     return (
-        documents.select(*own, *row_key()).join(removed, DOCUMENT, "left")
-        .withColumn("pieces", F.split(text_or_empty(), LINE_START))
-        .select(*[text.alias("text") if c == "text" else c for c in own],
+        with_row_key(documents).join(removed, DOCUMENT, "left")
+        .withColumn("pieces", F.split(text_or_empty("document.text"), LINE_START))
+        .select(*[text.alias("text") if c == "text" else F.col("document")[c].alias(c) for c in own],
                 F.size(F.filter(pieces, has_word)).cast("long").alias("n_lines"),
                 F.coalesce("removed_lines", F.expr("cast(array() as array<int>)")).alias("removed_lines"))
     )

@@ -55,7 +55,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed
     uniform = (F.xxhash64(*row_key(), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
     # The stratum stands for the source in keys, as it is never null.
     sized = stored(
-        documents.select("doc_id", "source", count_words(F.col("text")).alias("size"), uniform.alias("random"))
+        documents.select("doc_id", *row_key(), "source", count_words(F.col("text")).alias("size"), uniform.alias("random"))
         .withColumn("stratum", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
         .withColumn("bucket", F.floor(F.col("random") * RANK_BUCKETS).cast("int")))
     buckets = sized.groupBy("stratum", "source", "bucket").agg(F.sum("size").alias("bucket_size"))
@@ -77,5 +77,6 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed
         .withColumn("pareto", F.when(F.col("chance") > 0, odds(F.col("random")) / odds(F.col("chance"))))
         .withColumn("extra", F.when(F.col("pareto").isNotNull() & (chosen < F.col("chance") * F.col("source_size")), 1).otherwise(0))
         .withColumn("copies", (F.col("certain") + F.col("extra")).cast("int"))
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
+                "id_key", "text_key")
     )

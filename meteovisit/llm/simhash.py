@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteovisit.llm.common import stored, text_or_empty
+from meteovisit.llm.common import row_key, stored, text_or_empty
 
 BITS = 64
 SEED = 42
@@ -50,12 +50,12 @@ def fingerprint(text: str, shingle: int = 4) -> int:
 
 
 def fingerprint_documents(documents: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``print``, the fingerprint as a signed number, for every row."""
+    """``doc_id``, the row's key and ``print``, its fingerprint as a signed number, for every row."""
     def compute(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
             yield pd.Series(np.array([fingerprint(text, shingle) for text in part], np.uint64).view(np.int64))
 
-    return documents.select("doc_id", F.pandas_udf(compute, "long")(text_or_empty()).alias("print"))
+    return documents.select("doc_id", *row_key(), F.pandas_udf(compute, "long")(text_or_empty()).alias("print"))
 
 
 def bit_statistics(prints: DataFrame) -> tuple[int, np.ndarray]:
@@ -225,11 +225,11 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every row.
+    """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every row, with its key.
 
     Documents are linked if their fingerprints differ in ``distance`` bits or
     fewer; a component is what links connect, named by its smallest
-    ``doc_id`` (null only if all its ids are).  Null texts and texts without
+    ``doc_id`` (null only if all its ids are; ``root`` is never null).  Null texts and texts without
     words have fingerprint zero and are linked like any other.  Equal
     fingerprints meet as one, so copies cost no comparisons.
     """
@@ -238,9 +238,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     roots = connect(near_links(groups.select("print"), distance))
     rooted = groups.join(roots, groups["print"] == roots["node"], "left").select("print", "first_id", F.coalesce("root", "print").alias("root"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(names, "root").select("print", "component_id")
+    named = rooted.join(names, "root").select("print", "component_id", "root")
     return found.join(named, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "root", "id_key", "text_key")
 
 
 # Workers get this module's functions with the job and need not find the package themselves.
