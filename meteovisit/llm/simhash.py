@@ -30,6 +30,7 @@ WORD = regex.compile(rb"[^\x20\x09-\x0D]+")
 SHINGLES_AT_ONCE = 1 << 16
 MOST_IN_BLOCK = 20_000
 COMPARE_AT_ONCE = 1 << 22
+KEY_COST = 1000  # comparisons that take as long as shuffling one key
 
 
 def fingerprint(text: str, shingle: int = 4) -> int:
@@ -78,8 +79,9 @@ def plan_parts(n: int, together: np.ndarray, distance: int) -> list[tuple[list[i
     """Parts of the bits with the distance allowed in each, as ``(bits, share)``.
 
     The shares of m parts add up to ``distance - m + 1``, a part left out
-    counting as -1.  The work of a part is its keys per fingerprint plus the
-    fingerprints expected under one key, from how evenly its bits are set.
+    counting as -1.  The work of a part is its keys per fingerprint, each with
+    its shuffle and the fingerprints expected under it, from how evenly the
+    part's bits are set.
     """
     set_share = np.diag(together) / max(n, 1)
     spread = np.sqrt(np.maximum(set_share * (1 - set_share), 1e-9))
@@ -101,7 +103,7 @@ def plan_parts(n: int, together: np.ndarray, distance: int) -> list[tuple[list[i
                 return 0.0
             keys = comb(len(part), share)
             under_key = n * float(np.prod(same[part])) * 2.0**share
-            return keys * (4 + under_key)
+            return keys * (KEY_COST + under_key)
 
         # least[s]: cheapest shares, each plus one, of the parts so far that add up to s
         least = {0: (0.0, [])}
