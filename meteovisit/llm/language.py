@@ -115,7 +115,8 @@ def identify_languages(documents: DataFrame, model: dict, ambiguous_below: float
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([identify(text, shared.value) for text in texts], columns=["lang_pred", "score"])
 
-    found = documents.withColumn("lang_pred", predict(F.col("text")))
+    # Else a filter on the result would be moved below it and predict once more.
+    found = documents.withColumn("lang_pred", predict.asNondeterministic()(F.col("text")))
     return found.withColumns({
         "score": F.col("lang_pred.score"),
         "ambiguous": F.col("lang_pred.score") < ambiguous_below,
