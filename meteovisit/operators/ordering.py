@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from os.path import commonprefix
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ID_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
+DISTINGUISHING_CHARACTERS = 16
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
-    """Add a 1-based position in ``order`` across the whole DataFrame.
+def global_row_number(df: DataFrame, column: str, name: str = "row_number") -> DataFrame:
+    """Add a 1-based position by the text in ``column`` across the whole DataFrame.
 
-    A window without ``partitionBy`` would move every row into a single
-    task.  Instead the rows are range-partitioned by a distributed sort;
-    each partition numbers its own rows and a tiny table of per-partition
-    counts (one row per partition) supplies the offsets.
+    Rows are numbered inside groups that share the first characters, and each
+    group starts where the groups before it end.  Both follow from the texts
+    alone, so it does not matter how often, or over which partitions, Spark
+    computes them.  Characters that all texts share, such as a root folder,
+    don't count towards the group.  Rows with equal texts are numbered in any order.
     """
-    ordered = df.orderBy(*order).withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__mid", F.monotonically_increasing_id()
-    )
-    local = ordered.withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), _ID_BITS))
-    counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("__pid", "__offset")
-    return (
-        local.join(F.broadcast(offsets), "__pid")
-        .withColumn(name, F.col("__offset") + F.col("__local") + 1)
-        .drop("__pid", "__mid", "__local", "__offset")
-    )
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    length = len(commonprefix([low or "", high or ""])) + DISTINGUISHING_CHARACTERS
+    grouped = df.withColumn("__group", F.coalesce(F.substring(column, 1, length), F.lit("")))
+    by_group = Window.orderBy("__group")
+    offsets = grouped.groupBy("__group").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__group", (F.sum("__n").over(by_group) - F.col("__n")).alias("__offset"))
+    within = F.row_number().over(Window.partitionBy("__group").orderBy(column))
+    return grouped.join(offsets, "__group").withColumn(name, F.col("__offset") + within).drop("__group", "__offset")

@@ -51,7 +51,7 @@ def list_report_files(report_files: DataFrame) -> DataFrame:
     listed = report_files.withColumn("extension", file_extension(F.col("file_path"))).filter(
         F.col("extension").isin(*REPORT_EXTENSIONS)
     )
-    ranked = global_row_number(listed, [F.col("file_path").asc()], "load_order")
+    ranked = global_row_number(listed, "file_path", "load_order")
     return ranked.select("file_path", "extension", "size_bytes", "modified_at", "load_order")
 
 

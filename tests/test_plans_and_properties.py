@@ -82,10 +82,26 @@ def test_global_row_number_matches_a_sort(spark):
     keys = [f"path/{rng.randint(0, 5000):05d}/{i}" for i in range(4000)]
     rng.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "p string").repartition(7)
-    got = {r["p"]: r["n"] for r in global_row_number(df, [F.col("p").asc()], "n").collect()}
+    got = {r["p"]: r["n"] for r in global_row_number(df, "p", "n").collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
     # with repeated keys the numbers still run 1..n without gaps, ordered by key
     dup = spark.createDataFrame([(k[:8],) for k in keys], "p string").repartition(5)
-    rows = sorted((r["n"], r["p"]) for r in global_row_number(dup, [F.col("p").asc()], "n").collect())
+    rows = sorted((r["n"], r["p"]) for r in global_row_number(dup, "p", "n").collect())
     assert [n for n, _ in rows] == list(range(1, len(keys) + 1))
     assert [p for _, p in rows] == sorted(k[:8] for k in keys)
+
+
+def test_global_row_number_keeps_every_row_of_a_large_wide_listing(spark):
+    from meteovisit.operators.ordering import global_row_number
+
+    n = 400_000
+    wide = spark.range(n).select(
+        F.concat(F.lit("landing/visitors/"), F.sha1(F.col("id").cast("string")), F.lit(".csv")).alias("file_path"),
+        F.col("id").alias("size_bytes"), F.current_timestamp().alias("modified_at"), F.lit("csv").alias("extension"))
+    shuffle = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        got = global_row_number(wide, "file_path", "n").agg(F.count_distinct("n"), F.min("n"), F.max("n"), F.count("n")).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+    assert tuple(got) == (n, 1, n, n)
