@@ -15,6 +15,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+from collections import Counter
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -120,11 +121,13 @@ def xlsx_sheets(data: bytes):
     for sheet_idx, sheet in enumerate(workbook.iter(f"{_MAIN_NS}sheet")):
         part = rels.get(sheet.get(f"{_REL_NS}id"), f"xl/worksheets/sheet{sheet_idx + 1}.xml")
         root = ET.fromstring(z.read(part))
+        row_number = 0
         for row in root.iter(f"{_MAIN_NS}row"):
+            row_number = int(row.get("r", row_number + 1))  # the reference is optional
             values = {}
             for c in row.iter(f"{_MAIN_NS}c"):
                 m = _CELL_REF.match(c.get("r", ""))
-                col = _column_index(m.group(1)) if m else len(values)
+                col = _column_index(m.group(1)) if m else max(values, default=-1) + 1
                 kind = c.get("t", "n")
                 v = c.find(f"{_MAIN_NS}v")
                 if kind == "inlineStr":
@@ -147,7 +150,7 @@ def xlsx_sheets(data: bytes):
                 continue
             width = max(values) + 1
             cells = [values.get(i) for i in range(width)]
-            yield sheet_idx, int(row.get("r", "0")) - 1, cells
+            yield sheet_idx, row_number - 1, cells
 
 
 def xls_sheets(data: bytes):
@@ -189,16 +192,16 @@ def csv_sheet(data: bytes):
         yield 0, row_idx, cells
 
 
-def _guess_delimiter(text: str, candidates: str = ",;\t", sample_lines: int = 20) -> str:
-    """The candidate that splits the first non-empty lines into the most fields (comma on ties)."""
-    lines = [ln for ln in text.splitlines() if ln.strip()][:sample_lines]
-    best, best_fields = candidates[0], 1
-    for d in candidates:
-        counts = sorted(len(r) for r in csv.reader(lines, delimiter=d))
-        fields = counts[len(counts) // 2] if counts else 1
-        if fields > best_fields:
-            best, best_fields = d, fields
-    return best
+def _guess_delimiter(text: str, candidates: str = ",;\t") -> str:
+    """The candidate that makes the largest table: equally many fields in as many lines as possible.
+
+    All lines count, so notes above a table don't decide; comma wins ties.
+    """
+    def table_size(delimiter: str) -> int:
+        widths = Counter(len(row) for row in csv.reader(io.StringIO(text), delimiter=delimiter))
+        return max(((width - 1) * rows for width, rows in widths.items()), default=0)
+
+    return max(candidates, key=table_size)
 
 
 def decode_file(path: str, data: bytes):
@@ -214,19 +217,31 @@ def decode_workbooks(files: DataFrame, strip_prefix: str | None = None) -> DataF
     """Decode ``binaryFile`` rows (``path``, ``content``) into the cell table.
 
     ``file_path`` is the file's path with ``strip_prefix`` removed, so it
-    matches the file listing the reports were catalogued under.
+    matches the file listing the reports were catalogued under.  Files that
+    can't be decoded give no rows; :func:`undecodable_files` lists them.
     """
+    return _decode(files, strip_prefix).where("reason IS NULL").drop("reason")
+
+
+def undecodable_files(files: DataFrame, strip_prefix: str | None = None) -> DataFrame:
+    """``file_path`` and ``reason`` of the files that :func:`decode_workbooks` leaves out."""
+    return _decode(files, strip_prefix).where("reason IS NOT NULL").select("file_path", "reason")
+
+
+def _decode(files: DataFrame, strip_prefix: str | None) -> DataFrame:
 
     def decode(batches):
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 name = path[len(strip_prefix):] if strip_prefix and path.startswith(strip_prefix) else path
-                for sheet_idx, row_idx, cells in decode_file(path, bytes(content)):
-                    out.append((name, sheet_idx, row_idx, cells))
-            yield pd.DataFrame(out, columns=["file_path", "sheet_idx", "row_idx", "cells"])
+                try:
+                    out += [(name, *row, None) for row in decode_file(path, bytes(content))]
+                except Exception as error:  # whatever a damaged upload does to a parser, the other files go on
+                    out.append((name, -1, -1, [], f"{type(error).__name__}: {error}"))
+            yield pd.DataFrame(out, columns=["file_path", "sheet_idx", "row_idx", "cells", "reason"])
 
-    return files.select("path", "content").mapInPandas(decode, CELL_TABLE_SCHEMA)
+    return files.select("path", "content").mapInPandas(decode, f"{CELL_TABLE_SCHEMA}, reason string")
 
 
 def decode_report_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:

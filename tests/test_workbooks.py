@@ -4,7 +4,7 @@ import io
 import os
 import zipfile
 
-from meteovisit.sources.workbooks import csv_sheet, decode_report_folder, xlsx_sheets
+from meteovisit.sources.workbooks import csv_sheet, decode_report_folder, decode_workbooks, undecodable_files, xlsx_sheets
 
 _WB = ('<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
        'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
@@ -80,3 +80,17 @@ def test_date_formatted_cells_read_as_iso_dates():
         z.writestr("xl/styles.xml", styles)
         z.writestr("xl/worksheets/sheet1.xml", sheet)
     assert list(xlsx_sheets(buf.getvalue())) == [(0, 0, ["2021-03-15", "2021-01-01", "44270"])]
+
+
+def test_notes_above_a_table_do_not_choose_its_delimiter():
+    # made-up report: more lines of notes with commas than the table has rows
+    text = "\n".join(["Counted by hand, checked twice, see notes"[: 20 + i % 20] for i in range(21)] + ["year;month;total;female;male"] + [f"2021;{m};{m * 100};1;2" for m in range(1, 13)])
+    assert [cells for _, _, cells in csv_sheet(text.encode())][-1] == ["2021", "12", "1200", "1", "2"]
+
+
+def test_one_damaged_file_stops_nothing(spark):
+    files = spark.createDataFrame(
+        [("a.csv", bytearray(b"year,month\n2021,3")), ("b.xlsx", bytearray(b"PK\x03\x04 upload broke off"))], "path string, content binary")
+    assert [r.cells for r in decode_workbooks(files).orderBy("row_idx").collect()] == [["year", "month"], ["2021", "3"]]
+    (bad,) = undecodable_files(files).collect()
+    assert bad.file_path == "b.xlsx" and "BadZipFile" in bad.reason
