@@ -32,12 +32,21 @@ HOURLY_SCHEMA = StructType(
 FAILURE_REASONS = ["http_error", "no_body", "bad_json", "error_body"]
 
 
+def object_keys(body: Column) -> Column:
+    """The keys of a body that is one JSON object and nothing else, or NULL.
+
+    ``json_object_keys`` reads the first object and ignores what follows, so
+    the body is also parsed as the value of a larger object, where text
+    after it, a second object or single quotes are errors.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return F.when(whole.isNotNull(), F.json_object_keys(body))
+
+
 def failure_reason(http_status: Column, body: Column) -> Column:
     """First reason a response is unusable, or NULL when it is valid.
 
-    ``json_object_keys`` is NULL for anything that is not a JSON object
-    (truncated text, arrays, scalars), so it doubles as the parse check.
-    The keys are computed once per row.
+    The keys of the body are computed once per row; see :func:`object_keys`.
     """
 
     def classify(keys: Column) -> Column:
@@ -46,13 +55,13 @@ def failure_reason(http_status: Column, body: Column) -> Column:
     return (
         F.when(http_status != 200, "http_error")
         .when(body.isNull(), "no_body")
-        .otherwise(bind(F.json_object_keys(body), classify))
+        .otherwise(bind(object_keys(body), classify))
     )
 
 
 def is_valid(http_status: Column, body: Column) -> Column:
     """True for a 200 response whose body is a JSON object without an ``error`` member (one key scan)."""
-    has_error_or_unparsable = F.coalesce(F.array_contains(F.json_object_keys(body), "error"), F.lit(True))
+    has_error_or_unparsable = F.coalesce(F.array_contains(object_keys(body), "error"), F.lit(True))
     return (http_status == 200) & body.isNotNull() & ~has_error_or_unparsable
 
 

@@ -134,3 +134,17 @@ def test_ingest_weather_payloads_upserts(spark, src):
                              r["humidity_avg"], r["wind_speed_avg_ms"], r["precipitation_mm"]))
     got = weather.ingest_weather_payloads(spark, src).drop("loaded_at").collect()
     assert_same_rows(got, expected)
+
+
+def test_a_valid_body_is_one_json_object_and_nothing_else(spark):
+    from pyspark.sql import functions as F
+
+    from meteovisit.functions.payloads import failure_reason, is_valid
+
+    # made-up bodies
+    bodies = {'{"hourly":{}} x': "bad_json", '{"a":1}{"b":2}': "bad_json", "{'a':1}": "bad_json", '{"a":1},{"b":2}': "bad_json",
+              "[1]": "bad_json", '{"a":': "bad_json", '{"error":true}': "error_body", '{"hourly":{}}': None, ' {"a":1} ': None}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(
+        "body", failure_reason(F.lit(200), F.col("body")).alias("reason"), is_valid(F.lit(200), F.col("body")).alias("valid")).collect()
+    assert {r.body: r.reason for r in rows} == bodies
+    assert all(r.valid == (r.reason is None) for r in rows)
