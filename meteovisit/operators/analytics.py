@@ -237,3 +237,34 @@ def visitor_share_by_region(tourism: DataFrame) -> DataFrame:
         "year_visitors",
         F.when(F.col("year_visitors") != 0, F.col("visitors") / F.col("year_visitors")).alias("share"),
     )
+
+
+def season_adjusted_weather_effect(fact: DataFrame) -> DataFrame:
+    """How unusually warm or wet months change visitor numbers, per season.
+
+    Every month is compared with the mean of its region and calendar month
+    over all years, visitors as a share of that mean, so that neither a
+    region's size nor its season counts as an effect of weather.  One pass
+    sums what a least-squares fit through the origin needs.  Coefficients are
+    NULL when temperature and rainfall can't be told apart.
+    """
+    usual = Window.partitionBy("region", F.month("month_start"))
+    mean = F.avg("tourists_total").over(usual)
+    moves = (
+        fact.where("avg_temp_c IS NOT NULL")
+        .withColumns({"rows": F.count(F.lit(1)).over(usual), "usual": mean,
+                      "t": F.col("avg_temp_c") - F.avg("avg_temp_c").over(usual),
+                      "p": F.col("precipitation_mm_sum") - F.avg("precipitation_mm_sum").over(usual)})
+        .where("rows >= 2 AND usual > 0")
+        .select(season(F.month("month_start")).alias("season"), "t", "p", (F.col("tourists_total") / F.col("usual") - 1).alias("v"))
+    )
+    pairs = {a + b: F.sum(F.col(a) * F.col(b)) for a, b in ("tt", "pp", "tp", "tv", "pv", "vv")}
+    sums = moves.groupBy("season").agg(F.count(F.lit(1)).alias("n"), *[c.alias(name) for name, c in pairs.items()])
+    fitted = (F.col("vv") > 0) & (F.expr("tt * pp - tp * tp") > F.expr("1e-12D * tt * pp"))
+    return (
+        sums.where("n >= 12")
+        .withColumn("visitors_per_degree", F.when(fitted, F.expr("try_divide(pp * tv - tp * pv, tt * pp - tp * tp)")))
+        .withColumn("visitors_per_mm", F.when(fitted, F.expr("try_divide(tt * pv - tp * tv, tt * pp - tp * tp)")))
+        .select("season", "n", "visitors_per_degree", "visitors_per_mm",
+                F.expr("(visitors_per_degree * tv + visitors_per_mm * pv) / nullif(vv, 0)").alias("r2"))
+    )

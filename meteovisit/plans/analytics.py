@@ -9,7 +9,7 @@ from meteovisit.operators import coverage as cv
 from meteovisit.operators import models as md
 from meteovisit.operators import payloads as pl
 from meteovisit.operators import sketches as sk
-from meteovisit.plans.core import core_fact_frame, tourism_clean_frame, weather_clean_frame, weather_monthly_frame
+from meteovisit.plans.core import core_fact_frame, mart_fact_tourism_weather, tourism_clean_frame, weather_clean_frame, weather_monthly_frame
 from meteovisit.sources.tables import LandingTables
 
 
@@ -132,3 +132,8 @@ def approx_distinct_days_per_location(spark: SparkSession, source_dir: str) -> D
 def heavy_hitter_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Locations receiving an outsized share (at least 5%) of all weather responses."""
     return sk.heavy_hitter_locations(_t(spark, source_dir).weather_payloads)
+
+
+def season_adjusted_weather_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a warmer or wetter month than usual does to visitor numbers, per season."""
+    return an.season_adjusted_weather_effect(mart_fact_tourism_weather(spark, source_dir))

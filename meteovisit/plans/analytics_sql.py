@@ -4,6 +4,7 @@ Built on the core reference SQL, over views named after the landing tables.
 """
 
 from meteovisit.plans.core_sql import (
+    MART_FACT_TOURISM_WEATHER_SQL,
     BUILD_CORE_FACT_SQL,
     CLEAN_TOURISM_MONTHLY_SQL,
     CLEAN_WEATHER_DAILY_SQL,
@@ -179,3 +180,25 @@ SELECT r.year, r.region, r.visitors, y.year_visitors,
        CASE WHEN y.year_visitors <> 0 THEN r.visitors / y.year_visitors END AS share
 FROM r JOIN y USING (year)
 """
+
+SEASON_ADJUSTED_WEATHER_EFFECT_SQL = f"""
+WITH fact AS ({MART_FACT_TOURISM_WEATHER_SQL}),
+known AS (SELECT *, month(month_start) AS m FROM fact WHERE avg_temp_c IS NOT NULL),
+usual AS (
+  SELECT region, m, avg(tourists_total) AS visitors, avg(avg_temp_c) AS temp, avg(precipitation_mm_sum) AS rain
+  FROM known GROUP BY region, m HAVING count(*) >= 2 AND avg(tourists_total) > 0
+),
+moves AS (
+  SELECT CASE WHEN m IN (12, 1, 2) THEN 'winter' WHEN m < 6 THEN 'spring' WHEN m < 9 THEN 'summer' ELSE 'autumn' END AS season,
+         tourists_total / visitors - 1 AS v, avg_temp_c - temp AS t, precipitation_mm_sum - rain AS p
+  FROM known JOIN usual USING (region, m)
+),
+fit AS (
+  SELECT season, count(*) AS n, sum(v * v) AS vv, sum(t * v) AS tv, sum(p * v) AS pv,
+         (sum(p * p) * sum(t * v) - sum(t * p) * sum(p * v)) / (sum(t * t) * sum(p * p) - sum(t * p) ^ 2) AS per_degree,
+         (sum(t * t) * sum(p * v) - sum(t * p) * sum(t * v)) / (sum(t * t) * sum(p * p) - sum(t * p) ^ 2) AS per_mm
+  FROM moves GROUP BY season HAVING count(*) >= 12
+)
+SELECT season, n, per_degree AS visitors_per_degree, per_mm AS visitors_per_mm, (per_degree * tv + per_mm * pv) / vv AS r2
+FROM fit
+"""

@@ -6,6 +6,7 @@ from meteovisit.plans import analytics, analytics_sql
 from tests.support import assert_same_rows, duck_rows
 
 CASES = [
+    ("season_adjusted_weather_effect", analytics.season_adjusted_weather_effect, analytics_sql.SEASON_ADJUSTED_WEATHER_EFFECT_SQL),
     ("visitors_by_season", analytics.visitors_by_season, analytics_sql.VISITORS_BY_SEASON_SQL),
     ("visitors_by_temp_bucket", analytics.visitors_by_temp_bucket, analytics_sql.VISITORS_BY_TEMP_BUCKET_SQL),
     ("visitor_yoy_growth", analytics.visitor_yoy_growth, analytics_sql.VISITOR_YOY_GROWTH_SQL),
