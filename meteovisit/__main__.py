@@ -34,6 +34,8 @@ def main(argv=None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a further argument of the job, e.g. start=2015-01-01 (repeatable)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -47,7 +49,7 @@ def main(argv=None) -> int:
     from meteovisit.session import build_session
 
     spark = build_session(args.master, app_name=f"meteovisit-{args.job}")
-    result = available[args.job](spark, args.source_dir)
+    result = available[args.job](spark, args.source_dir, **dict(pair.split("=", 1) for pair in args.set))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
         print(f"{args.job}: written to {args.out}")

@@ -26,7 +26,6 @@ from meteovisit.functions.payloads import (
     parse_hourly,
 )
 from meteovisit.operators.dedup import latest_per_key
-from meteovisit.sources.tables import spread_scan
 
 DAY_KEY = ["location_id", "start_date"]
 
@@ -53,15 +52,15 @@ def validate_weather_payloads(payloads: DataFrame) -> DataFrame:
 
 def parse_hourly_payloads(payloads: DataFrame) -> DataFrame:
     """Each valid response (one row per payload_id) with its five typed hourly arrays."""
-    parsed = spread_scan(payloads).filter(is_valid(F.col("http_status"), F.col("body"))).select(
+    parsed = payloads.filter(is_valid(F.col("http_status"), F.col("body"))).select(
         *PAYLOAD_HEAD, parse_hourly(F.col("body")).alias("h")
     )
     return parsed.select(*PAYLOAD_HEAD, "h.time", *[f"h.{v}" for v in HOURLY_VARIABLES]).dropDuplicates(["payload_id"])
 
 
 def daily_candidates(payloads: DataFrame, span_days: int = 1) -> DataFrame:
-    """Every valid response reduced to its day's six measures (no shuffle of bodies on a spread input)."""
-    parsed = spread_scan(payloads).filter(is_valid(F.col("http_status"), F.col("body"))).select(
+    """Every valid response reduced to its day's six measures (bodies are never shuffled)."""
+    parsed = payloads.filter(is_valid(F.col("http_status"), F.col("body"))).select(
         *PAYLOAD_HEAD, parse_hourly(F.col("body")).alias("h")
     )
     return parsed.select(*PAYLOAD_HEAD, *daily_summary_columns(F.col("h"), _day_text(), span_days))
@@ -82,7 +81,7 @@ def hourly_weather_series(payloads: DataFrame) -> DataFrame:
     Only the hours of the requested day are kept before the shuffle that
     picks the latest response.
     """
-    parsed = spread_scan(payloads).filter(is_valid(F.col("http_status"), F.col("body"))).select(
+    parsed = payloads.filter(is_valid(F.col("http_status"), F.col("body"))).select(
         *PAYLOAD_HEAD, parse_hourly(F.col("body")).alias("h")
     )
     # hour texts become timestamps before the shuffle that picks the latest response

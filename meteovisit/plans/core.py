@@ -196,16 +196,17 @@ def publish_marts(spark: SparkSession, t: LandingTables, wh: Warehouse, fail_on_
     return published, p_report.location
 
 
-def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_marts(spark: SparkSession, source_dir: str, strict: bool = True) -> DataFrame:
     """Publish the core tables, four views and four mart tables, then run the ten checks.
 
-    Returns ``relation, kind, row_count``; ends in :class:`QualityCheckError`
-    after publishing when a check fails.
+    Returns ``relation, kind, row_count``.  Verdicts are stored either way;
+    with ``strict`` a failed check ends the job in :class:`QualityCheckError`
+    after publishing.
     """
     t = LandingTables(spark, source_dir)
     wh = Warehouse(spark)
     publish_core_tables(spark, t, wh)
-    published, _ = publish_marts(spark, t, wh, fail_on_check=True)
+    published, _ = publish_marts(spark, t, wh, fail_on_check=strict)
     rows = [(p.name, p.kind, int(p.rows)) for p in published]
     return spark.createDataFrame(rows, "relation string, kind string, row_count bigint")
 

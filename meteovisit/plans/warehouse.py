@@ -11,7 +11,7 @@ from meteovisit.operators.payloads import validate_weather_payloads
 from meteovisit.operators.upsert import upsert
 from meteovisit.plans.core import publish_marts
 from meteovisit.plans.reports import ReportFrames
-from meteovisit.plans.weather import weather_batch
+from meteovisit.plans.weather import publish_weather_batch
 from meteovisit.sources.tables import LandingTables
 from meteovisit.sources.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, fail_on_check: bool
     p_tourism = wh.publish_table(tourism, "staging", "tourism_monthly")
     f.release()
     wh.publish_table(validate_weather_payloads(t.weather_payloads), "audit", "payload_quarantine")
-    weather = upsert(t.weather_daily, weather_batch(t), ["region", "dt"])
+    weather = upsert(t.weather_daily, publish_weather_batch(t, wh), ["region", "dt"])
     p_weather = wh.publish_table(weather, "staging", "weather_daily")
 
     # 2. core layer over the staging tables as the loads left them

@@ -9,10 +9,6 @@ from meteovisit.operators.upsert import upsert
 from meteovisit.sources.tables import LandingTables
 from meteovisit.sources.warehouse import Warehouse
 
-# The span the landing tables cover; the default window for request planning.
-DEFAULT_START = "2015-01-01"
-DEFAULT_END = "2024-12-31"
-
 
 def validate_weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unusable responses with their reason; written to audit.payload_quarantine."""
@@ -51,16 +47,12 @@ def payload_fetch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return pl.payload_fetch_audit(LandingTables(spark, source_dir).weather_payloads)
 
 
-def plan_weather_requests(
-    spark: SparkSession, source_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
-) -> DataFrame:
+def plan_weather_requests(spark: SparkSession, source_dir: str, start: str, end: str) -> DataFrame:
     """Archive requests covering each location's wanted range within [start, end]."""
     return pl.plan_weather_requests(LandingTables(spark, source_dir).locations, start, end)
 
 
-def plan_missing_weather_requests(
-    spark: SparkSession, source_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
-) -> DataFrame:
+def plan_missing_weather_requests(spark: SparkSession, source_dir: str, start: str, end: str) -> DataFrame:
     """Planned requests still lacking a valid stored response: what a resumed backfill must fetch."""
     t = LandingTables(spark, source_dir)
     return pl.plan_missing_weather_requests(pl.plan_weather_requests(t.locations, start, end), t.weather_payloads)
@@ -73,6 +65,11 @@ def weather_batch(t: LandingTables) -> DataFrame:
     return daily.join(regions, "location_id").select("region", "dt", *pl.DAILY_MEASURES)
 
 
+def publish_weather_batch(t: LandingTables, wh: Warehouse) -> DataFrame:
+    """The batch stored once: an upsert reads it twice, and the response bodies should be read once."""
+    return wh.publish_table(weather_batch(t), "staging", "weather_batch").read(t.spark)
+
+
 def ingest_weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turn raw responses into daily rows and upsert them into staging.weather_daily on (region, dt).
 
@@ -82,6 +79,6 @@ def ingest_weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     t = LandingTables(spark, source_dir)
     wh = Warehouse(spark)
     wh.publish_table(pl.validate_weather_payloads(t.weather_payloads), "audit", "payload_quarantine")
-    result = upsert(t.weather_daily, weather_batch(t), ["region", "dt"])
+    result = upsert(t.weather_daily, publish_weather_batch(t, wh), ["region", "dt"])
     p = wh.publish_table(result, "staging", "weather_daily")
     return p.read(spark)

@@ -31,24 +31,3 @@ class LandingTables:
         if name in RAW_TABLES:
             return read_table(self.spark, self.source_dir, name)
         raise AttributeError(name)
-
-
-def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A few large unsplittable files (one Parquet row group each) arrive as
-    one or two tasks, which leaves CPU-heavy work such as JSON parsing on
-    one core.  Such a scan is dealt round-robin over ``min_partitions``
-    (default: the session's parallelism).  A scan with enough partitions -
-    any large, many-file input - is returned unchanged, so no shuffle is
-    added where the data is already spread.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (for example Spark Connect) keep the scan as it is
-        return df
-    if current >= target:
-        return df
-    return df.repartition(target)

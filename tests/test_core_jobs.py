@@ -31,6 +31,15 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same_rows(job(spark, odd_dir).collect(), duck_rows(odd_dir, sql))
 
 
+def test_build_marts_reports_every_relation(spark, sf_small):
+    got = {r["relation"].split(".")[-1]: (r["kind"], r["row_count"]) for r in core.build_marts(spark, sf_small, strict=False).collect()}
+    assert {name for name, (kind, _) in got.items() if kind == "view"} == {"stg_weather", "stg_tourism", "int_tourism", "int_weather_monthly"}
+    expected = {"fact_tourism_weather": core.mart_fact_tourism_weather, "dim_date": core.dim_date, "dim_region": core.dim_region,
+                "dim_weather_bins": core.dim_weather_bins, "stg_weather": core.clean_weather_daily,
+                "stg_tourism": core.clean_tourism_monthly, "int_tourism": core.clean_tourism_monthly, "int_weather_monthly": core.weather_monthly}
+    assert {name: rows for name, (_, rows) in got.items()} == {name: job(spark, sf_small).count() for name, job in expected.items()}
+
+
 def test_build_marts_fails_on_repeated_bin_after_publishing(spark, sf_small):
     with pytest.raises(core.QualityCheckError) as err:
         core.build_marts(spark, sf_small)
