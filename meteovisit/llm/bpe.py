@@ -28,7 +28,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 NO_PAIR = 1 << 40
 FAN = 32
 LONGEST_REMEMBERED = 64
-MOST_REMEMBERED = 150_000
+MOST_REMEMBERED = 300_000
 ROWS_PER_FRAME = 256
 
 
