@@ -183,11 +183,17 @@ def fit(texts: list[str], steps: int = 120, rate: float = 0.7, decay: float = 0.
 
 
 def learn(documents: DataFrame) -> np.ndarray:
-    """Fit the random field to windows of at most ``TRAINING_DOCUMENTS`` documents, chosen by a hash of their text."""
+    """Fit the random field to windows of ``TRAINING_DOCUMENTS`` distinct texts, those with the lowest hashes.
+
+    Only hashes are sorted; the texts are then filtered where they lie.
+    """
+    texts = documents.select(text_or_empty().alias("text")).where(F.col("text").rlike("[0-9@]"))
+    place = F.xxhash64("text")
+    lowest = texts.select(place.alias("place")).distinct().orderBy("place").limit(TRAINING_DOCUMENTS)
+    last = lowest.agg(F.max("place")).first()[0]
     chosen = (
-        documents.select(text_or_empty().alias("text")).where(F.col("text").rlike("[0-9@]"))
-        .orderBy(F.xxhash64("text"), "text").limit(TRAINING_DOCUMENTS).mapInPandas(_training_windows, "text string")
-        .distinct().orderBy(F.xxhash64("text"), "text").limit(TRAINING_WINDOWS))
+        texts.where(place <= F.lit(last).cast("long")).mapInPandas(_training_windows, "text string")
+        .distinct().orderBy(place, "text").limit(TRAINING_WINDOWS))
     return fit([row.text for row in chosen.collect()])
 
 
