@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +35,14 @@ def conform_types(df: DataFrame, schema) -> DataFrame:
     return df.select(*cols)
 
 
-def clean_weather_daily(weather_daily: DataFrame, null_label: str = "20_plus") -> DataFrame:
-    """One row per (region, dt), the latest load winning.
+def clean_weather_daily(weather_daily: DataFrame, null_label: str = "20_plus", also_by: Sequence[str] = ()) -> DataFrame:
+    """One row per (region, dt), and per value of the ``also_by`` columns, the latest load winning.
 
     NULL precipitation becomes 0.0; other NULLs stay.  Adds ``month_start``,
     ``year``, ``month`` and ``temp_bucket`` (NULL temperatures fall into
     ``null_label``).  ``loaded_at`` is dropped.
     """
-    latest = latest_per_key(weather_daily, ["region", "dt"], [F.col("loaded_at").desc()])
+    latest = latest_per_key(weather_daily, ["region", "dt", *also_by], [F.col("loaded_at").desc()])
     return latest.select(
         "region",
         "dt",
@@ -54,6 +56,7 @@ def clean_weather_daily(weather_daily: DataFrame, null_label: str = "20_plus") -
         F.year("dt").alias("year"),
         F.month("dt").alias("month"),
         temp_bucket(F.col("avg_temp_c"), null_label).alias("temp_bucket"),
+        *also_by,
     )
 
 
@@ -62,8 +65,10 @@ def share(part: str, total: str):
     return F.when((F.col(total) > 0) & F.col(part).isNotNull(), F.col(part) / F.col(total))
 
 
-def clean_tourism_monthly(tourism_monthly: DataFrame, default_region: str = DEFAULT_REGION) -> DataFrame:
-    """One row per (region, period_month) after NULL regions become ``default_region``.
+def clean_tourism_monthly(
+    tourism_monthly: DataFrame, default_region: str = DEFAULT_REGION, also_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per (region, period_month, ``also_by`` columns) after NULL regions become ``default_region``.
 
     The latest load wins.  Adds ``month_start`` (the period month itself),
     ``year``, ``month`` and the female and male shares of the total.
@@ -74,7 +79,7 @@ def clean_tourism_monthly(tourism_monthly: DataFrame, default_region: str = DEFA
     # rows tied on loaded_at are copies; the extra terms only make the pick deterministic
     latest = latest_per_key(
         filled,
-        ["region", "period_month"],
+        ["region", "period_month", *also_by],
         [
             F.col("loaded_at").desc(),
             F.col("__had_region").desc(),
@@ -94,4 +99,5 @@ def clean_tourism_monthly(tourism_monthly: DataFrame, default_region: str = DEFA
         F.month("period_month").alias("month"),
         share("female_count", "tourists_total").alias("female_share"),
         share("male_count", "tourists_total").alias("male_share"),
+        *also_by,
     )

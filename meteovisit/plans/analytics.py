@@ -8,9 +8,13 @@ from meteovisit.operators import analytics as an
 from meteovisit.operators import coverage as cv
 from meteovisit.operators import models as md
 from meteovisit.operators import payloads as pl
+from meteovisit.operators import rollups
 from meteovisit.operators import sketches as sk
+from meteovisit.operators.neighbours import fact_with_nearest_weather as nearest_weather
+from meteovisit.operators.snapshots import fact_year_end_snapshots as year_end_snapshots
 from meteovisit.plans.core import core_fact_frame, mart_fact_tourism_weather, tourism_clean_frame, weather_clean_frame, weather_monthly_frame
 from meteovisit.sources.tables import LandingTables
+from meteovisit.sources.warehouse import Warehouse
 
 
 def _t(spark: SparkSession, source_dir: str) -> LandingTables:
@@ -112,10 +116,41 @@ def visitor_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return md.visitor_forecast(tourism_clean_frame(t), weather_monthly_frame(t))
 
 
+def visitor_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors of the visitor forecast per region, on the last twelve months held out."""
+    t = _t(spark, source_dir)
+    return md.visitor_forecast_accuracy(tourism_clean_frame(t), weather_monthly_frame(t))
+
+
+def fact_with_nearest_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart fact, with missing weather taken from the nearest location that has some."""
+    t = _t(spark, source_dir)
+    wh = Warehouse(spark)
+    weather = wh.publish_table(weather_monthly_frame(t), "core", "weather_monthly").read(spark)
+    fact = wh.publish_table(rollups.mart_fact(rollups.core_fact(tourism_clean_frame(t), weather)), "marts", "fact_tourism_weather").read(spark)
+    return nearest_weather(fact, weather, t.locations)
+
+
+def fact_year_end_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart fact as it stood at the end of each year, before later corrections."""
+    t = _t(spark, source_dir)
+    return year_end_snapshots(t.tourism_monthly, t.weather_daily)
+
+
+def _clusters(t: LandingTables) -> DataFrame:
+    profiles = Warehouse(t.spark).publish_table(md.climate_profiles(weather_clean_frame(t)), "core", "climate_profiles")
+    return md.climate_clusters(profiles.read(t.spark), t.locations)
+
+
 def climate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Locations grouped by similar monthly climate profiles."""
+    return _clusters(_t(spark, source_dir))
+
+
+def climate_cluster_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mean temperature and precipitation of each climate group in every calendar month."""
     t = _t(spark, source_dir)
-    return md.climate_clusters(weather_clean_frame(t), t.locations)
+    return md.climate_cluster_profiles(_clusters(t), weather_monthly_frame(t))
 
 
 # --------------------------------------------------------------- archive

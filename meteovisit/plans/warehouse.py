@@ -6,11 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteovisit.operators import cleaning, reports as rp, rollups
+from meteovisit.operators import cleaning, rollups
 from meteovisit.operators.payloads import validate_weather_payloads
 from meteovisit.operators.upsert import upsert
 from meteovisit.plans.core import publish_marts
-from meteovisit.plans.reports import ReportFrames
+from meteovisit.plans.reports import load_reports
 from meteovisit.plans.weather import publish_weather_batch
 from meteovisit.sources.tables import LandingTables
 from meteovisit.sources.warehouse import Warehouse
@@ -30,14 +30,9 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, fail_on_check: bool
     """
     t = LandingTables(spark, source_dir)
     wh = Warehouse(spark)
-    f = ReportFrames(spark, source_dir, persist=True)
 
     # 1. keyed loads into staging
-    wh.publish_table(rp.rows_per_file(f.listed(), f.records(listed_only=True)), "audit", "report_rows_per_file")
-    wh.publish_table(rp.quarantine_report_rows(f.valued(listed_only=True)), "audit", "report_quarantine")
-    tourism = upsert(t.tourism_monthly, rp.batch_winners(f.batch()), ["region", "period_month"])
-    p_tourism = wh.publish_table(tourism, "staging", "tourism_monthly")
-    f.release()
+    p_tourism = load_reports(t, t.tourism_monthly, wh)
     wh.publish_table(validate_weather_payloads(t.weather_payloads), "audit", "payload_quarantine")
     weather = upsert(t.weather_daily, publish_weather_batch(t, wh), ["region", "dt"])
     p_weather = wh.publish_table(weather, "staging", "weather_daily")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DateType,
     DoubleType,
     IntegerType,
@@ -38,6 +39,13 @@ REPORT_FILES = _schema(
     ("modified_at", TimestampType()),
 )
 
+REPORT_UPLOADS = _schema(
+    ("file_path", StringType()),
+    ("region_tag", StringType()),
+    ("modified_at", TimestampType()),
+    ("content", BinaryType()),
+)
+
 REPORT_CELLS = _schema(
     ("file_path", StringType()),
     ("sheet_idx", IntegerType()),
@@ -88,6 +96,7 @@ RAW_TABLES = {
     "locations": LOCATIONS,
     "report_files": REPORT_FILES,
     "report_cells": REPORT_CELLS,
+    "report_uploads": REPORT_UPLOADS,
     "weather_payloads": WEATHER_PAYLOADS,
     "weather_daily": WEATHER_DAILY,
     "tourism_monthly": TOURISM_MONTHLY,

@@ -141,6 +141,10 @@ class Warehouse:
         self._point(layer, name, location)
         return self.spark.table(f"`{layer}`.`{name}`")
 
+    def published(self, layer: str, name: str) -> DataFrame:
+        """The latest version's own files, which a later publish of the same table leaves as they are."""
+        return self.spark.read.parquet(self._latest_version(layer, name))
+
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{layer}.{name}") or self._latest_version(layer, name) is not None
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteovisit.operators.reports import REPORT_EXTENSIONS, file_extension
+from meteovisit.sources import legacy_xls
 
 CELL_TABLE_SCHEMA = "file_path string, sheet_idx int, row_idx long, cells array<string>"
 
@@ -154,28 +155,16 @@ def xlsx_sheets(data: bytes):
 
 
 def xls_sheets(data: bytes):
-    """Legacy binary workbooks, through the optional ``xlrd`` package."""
-    try:
-        import xlrd
-    except ImportError as err:
-        raise ImportError("decoding legacy .xls reports needs the optional xlrd package") from err
-    book = xlrd.open_workbook(file_contents=data)
-    for sheet_idx in range(book.nsheets):
-        sheet = book.sheet_by_index(sheet_idx)
-        for r in range(sheet.nrows):
-            cells = []
-            for c in range(sheet.ncols):
-                cell = sheet.cell(r, c)
-                if cell.ctype in (xlrd.XL_CELL_EMPTY, xlrd.XL_CELL_BLANK):
-                    cells.append(None)
-                elif cell.ctype == xlrd.XL_CELL_NUMBER:
-                    cells.append(_render_number(repr(cell.value)))
-                else:
-                    cells.append(str(cell.value))
-            while cells and cells[-1] is None:
-                cells.pop()
-            if cells:
-                yield sheet_idx, r, cells
+    """Rows of every sheet of a legacy binary workbook, rendered as those of :func:`xlsx_sheets`."""
+    def render(value):
+        if not isinstance(value, tuple):
+            return value
+        number, shown_as = value
+        dated = _is_date_format(shown_as) if isinstance(shown_as, str) else shown_as in _BUILTIN_DATE_FORMATS
+        return _render_date(number) if dated else _render_number(repr(number))
+
+    for sheet_idx, row_idx, values in legacy_xls.read_rows(data):
+        yield sheet_idx, row_idx, [render(values.get(i)) for i in range(max(values) + 1)]
 
 
 def csv_sheet(data: bytes):
@@ -220,16 +209,16 @@ def decode_workbooks(files: DataFrame, strip_prefix: str | None = None) -> DataF
     matches the file listing the reports were catalogued under.  Files that
     can't be decoded give no rows; :func:`undecodable_files` lists them.
     """
-    return _decode(files, strip_prefix).where("reason IS NULL").drop("reason")
+    return decode_with_reasons(files, strip_prefix).where("reason IS NULL").drop("reason")
 
 
 def undecodable_files(files: DataFrame, strip_prefix: str | None = None) -> DataFrame:
     """``file_path`` and ``reason`` of the files that :func:`decode_workbooks` leaves out."""
-    return _decode(files, strip_prefix).where("reason IS NOT NULL").select("file_path", "reason")
-
+    return decode_with_reasons(files, strip_prefix).where("reason IS NOT NULL").select("file_path", "reason")
 
-def _decode(files: DataFrame, strip_prefix: str | None) -> DataFrame:
 
+def decode_with_reasons(files: DataFrame, strip_prefix: str | None = None) -> DataFrame:
+    """The cell table with ``reason``: NULL, or why a file, then a single row without cells, can't be decoded."""
     def decode(batches):
         for pdf in batches:
             out = []

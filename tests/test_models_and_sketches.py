@@ -157,5 +157,5 @@ def test_climate_clusters_separate_distinct_climates(spark):
                 rows.append((region, dt.date(2020, m, d), temp + m * 0.1, rain, m))
     weather = spark.createDataFrame(rows, "region string, dt date, avg_temp_c double, precipitation_mm double, month int")
     locations = spark.createDataFrame([(i, r) for i, r in enumerate(["warm1", "warm2", "cold1", "cold2"])], "location_id long, region string")
-    got = {r["region"]: r["cluster"] for r in models.climate_clusters(weather, locations, k=2).collect()}
+    got = {r["region"]: r["cluster"] for r in models.climate_clusters(models.climate_profiles(weather), locations, k=2).collect()}
     assert got["warm1"] == got["warm2"] and got["cold1"] == got["cold2"] and got["warm1"] != got["cold1"]
