@@ -25,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds; documents left without a word go."""
     cut = line_runs.remove_repeated_runs(docs, least_words=50)
-    whole = F.size("removed_lines") == 0
+    whole = F.col("removed_words") == 0
     return cut.where(whole | (F.size("removed_lines") < F.col("n_lines"))).withColumn(
         "n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 

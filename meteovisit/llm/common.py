@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 GAP = r"[\x20\x09-\x0D]+"
 GAP_CHARACTERS = " \t\n\x0b\x0c\r"
+LONGEST_TOTAL_LOG2 = 24
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -30,6 +31,18 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def running_total(numbers: Column) -> Column:
+    """Inclusive running totals of an array, by doubling the distance added in each step."""
+    def add(step: int):
+        # a step as long as the array adds nothing, so short arrays pass through
+        return lambda n: F.when(F.size(n) <= step, n).otherwise(
+            F.transform(n, lambda x, i: x + F.coalesce(F.get(n, i - step), F.lit(0))))
+
+    for power in range(LONGEST_TOTAL_LOG2):
+        numbers = bind(numbers, add(1 << power))
+    return numbers
+
+
 def row_key() -> list[Column]:
     """A 128-bit key of a document row, never null; rows equal in id and text share it."""
     return [F.xxhash64("doc_id").alias("id_key"), F.xxhash64(text_or_empty()).alias("text_key")]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteovisit.llm.common import bind, stored, text_or_empty
+from meteovisit.llm.common import bind, running_total, stored, text_or_empty
 
 ASSIGNMENT = (
     r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -25,19 +25,6 @@ CERTAIN_KINDS = (
 # Long strings that mix upper case, lower case and digits: secrets only if one owner alone has them.
 OPAQUE = "[A-Za-z0-9+/_-]{24,}"
 KINDS = [kind for kind, *_ in CERTAIN_KINDS] + ["opaque"]
-MOST_MATCHES_LOG2 = 24
-
-
-def _running_total(numbers: Column) -> Column:
-    """Inclusive running totals of an array, by doubling the distance added in each step."""
-    def add(step: int):
-        # a step as long as the array adds nothing, so short arrays pass through
-        return lambda n: F.when(F.size(n) <= step, n).otherwise(
-            F.transform(n, lambda x, i: x + F.coalesce(F.get(n, i - step), F.lit(0))))
-
-    for power in range(MOST_MATCHES_LOG2):
-        numbers = bind(numbers, add(1 << power))
-    return numbers
 
 
 def find_spans(text: Column, pattern: str, group: int, least: int, kind: str) -> Column:
@@ -53,7 +40,7 @@ def find_spans(text: Column, pattern: str, group: int, least: int, kind: str) ->
         secrets = F.regexp_extract_all(text, regex, F.lit(group)) if group else found
         both = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, hit: gap + F.length(hit))
         return bind(
-            _running_total(both),
+            running_total(both),
             lambda ends: F.zip_with(
                 F.zip_with(ends, found, lambda end, hit: F.struct(
                     (end - F.length(hit)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),

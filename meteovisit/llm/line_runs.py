@@ -1,138 +1,140 @@
-"""Removing passages that repeat across documents: every run of lines stays where it first occurs.
-
-Documents are sequences of line ids.  Distributed prefix doubling ranks the
-suffixes that start at each line by their first 1, 2, 4 ... lines.  Suffixes
-that share a prefix lie together in that order; such an interval is a
-repeated run, its first member in corpus order is the original and the
-others are copies.  A run of any length is named by the ranks of the two
-blocks, each a power of two long, that cover it from both ends.
+"""Removing passages that repeat across documents: every passage stays where it first occurs.
+
+A passage of ``least_words`` words or more is a chain of windows with exactly
+that many words, so it is found by the hashes of its windows, wherever in a
+line it begins or ends.  Hashing every window of a corpus would take far more
+room than its text.  So a first pass compares only anchors, half as long as
+a window and set by the words themselves: equal windows hold equal anchors.
+Windows are hashed only around anchors that occur twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteovisit.llm.common import GAP_CHARACTERS, count_words, row_key, stored, text_or_empty, with_row_key
+from meteovisit.llm.common import GAP_CHARACTERS, bind, count_words, row_key, running_total, split_words, stored, text_or_empty, with_row_key
 
 DOCUMENT = ["id_key", "text_key"]
 # Splits before every line that holds a word, so blank lines stay with the line above them.
 LINE_START = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
-BUCKET_BITS = 12
+# Splits after every word, so white space stays with the word behind it.
+WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+# One word in so many ends an anchor.
+ANCHOR_SPACING = 8
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """One row per line with a word: document keys, ``at``, ``line`` (a hash) and ``words``."""
-    line = F.btrim(F.col("raw"), F.lit(GAP_CHARACTERS))
-    return (
-        documents.select("doc_id", *row_key(), F.posexplode(F.split(text_or_empty(), LINE_START)).alias("at", "raw"))
-        .select("doc_id", *DOCUMENT, "at", F.xxhash64(line).alias("line"), count_words(F.col("raw")).alias("words"))
-        .where("words > 0")
-    )
-
+def _word_hashes(text: Column) -> Column:
+    return F.transform(split_words(text), lambda word: F.xxhash64(word))
 
-def _first_ranks(lines: DataFrame) -> DataFrame:
-    """Ranks of the lines that occur twice or more: how many repeated lines sort before them."""
-    repeated = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where("n > 1").withColumn(
-        "bucket", F.shiftright("line", 64 - BUCKET_BITS))
-    by_bucket = Window.orderBy("bucket")
-    starts = repeated.groupBy("bucket").agg(F.sum("n").alias("rows")).select(
-        "bucket", (F.sum("rows").over(by_bucket) - F.col("rows")).alias("start"))
-    before = F.sum("n").over(Window.partitionBy("bucket").orderBy("line")) - F.col("n")
-    return repeated.join(starts, "bucket").select("line", (F.col("start") + before).alias("rank_0"))
 
+def _anchor_ends(words: Column, length: int) -> Column:
+    """Positions that end an anchor of ``length`` words: chosen words, and all positions too far behind one.
 
-def rank_suffixes(lines: DataFrame, doublings: int) -> DataFrame:
-    """Add ``rank_0`` to ``rank_<doublings>``: the order of suffixes by their first ``2 ** k`` lines.
-
-    A rank counts the suffixes before its group, so a group is refined in
-    place.  It is null where the block is unique or passes the document's
-    end.  Groups are counted before they are ranked: a line that a third of
-    all documents hold is a few rows per task, not one large window.
-    """
-    # Repeated rows of one document would stand in each other's way below, so each line counts once.
-    ranked = stored(lines.join(_first_ranks(lines), "line").drop("line").distinct())
-    in_document = Window.partitionBy(*DOCUMENT).orderBy("at")
-    for k in range(doublings):
-        old, new, step = f"rank_{k}", f"rank_{k + 1}", 1 << k
-        paired = ranked.withColumn("next", F.when(
-            F.lead("at", step).over(in_document) == F.col("at") + step, F.lead(old, step).over(in_document)))
-        pairs = paired.where(F.col(old).isNotNull() & F.col("next").isNotNull()).groupBy(old, "next").agg(
-            F.count(F.lit(1)).alias("n")).where("n > 1")
-        before = F.sum("n").over(Window.partitionBy(old).orderBy("next")) - F.col("n")
-        pairs = pairs.select(old, "next", (F.col(old) + before).alias(new))
-        ranked = stored(paired.join(pairs, [old, "next"], "left").drop("next"))
-    return ranked
-
-
-def repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFrame:
-    """Later copies of repeated runs: document keys, first line ``start`` and number of lines ``length``.
-
-    Every run of ``least_words`` or more is covered by the shortest windows
-    with that many words that begin or end at one of its lines; a window
-    never needs more lines than words.
+    Whether a position counts follows from the ``length`` words up to it
+    alone, and any ``2 * length - 1`` words in a row hold a whole anchor.
     """
-    levels = least_words.bit_length()
-    lines = stored(_lines(documents))
-    ranked = rank_suffixes(lines, levels - 1)
-    in_document = Window.partitionBy(*DOCUMENT).orderBy("at")
-    until = F.sum("words").over(in_document)
-    blocks = (
-        ranked.withColumns({"until": until, "since": until - F.col("words"), **{
-            # the block that ends at this line, if its lines follow each other
-            f"end_{k}": F.when(F.lag("at", (1 << k) - 1).over(in_document) == F.col("at") - ((1 << k) - 1),
-                               F.lag(f"rank_{k}", (1 << k) - 1).over(in_document)) for k in range(levels)}})
-        .withColumn("starts", F.array(*[f"rank_{k}" for k in range(levels)]))
-        .withColumn("ends", F.array(*[f"end_{k}" for k in range(levels)]))
-        .select("doc_id", *DOCUMENT, "at", "words", "since", "until", "starts", "ends")
-    )
-    edge = F.struct("at", "starts", "ends")
-    ahead = Window.partitionBy(*DOCUMENT).orderBy("since").rangeBetween(0, least_words - 1)
-    behind = Window.partitionBy(*DOCUMENT).orderBy("until").rangeBetween(1 - least_words, 0)
-    shortest = blocks.select(
-        "doc_id", *DOCUMENT,
-        F.struct(edge.alias("first"), F.last(edge).over(ahead).alias("last"), F.sum("words").over(ahead).alias("words")).alias("from_here"),
-        F.struct(F.first(edge).over(behind).alias("first"), edge.alias("last"), F.sum("words").over(behind).alias("words")).alias("to_here"))
-    both = shortest.select("doc_id", *DOCUMENT, F.explode(F.array("from_here", "to_here")).alias("w")).where(F.col("w.words") >= least_words)
-    length = F.col("w.last.at") - F.col("w.first.at") + 1
-    level = F.floor(F.log2(length.cast("double"))).cast("int")
-    windows = both.select(
-        "doc_id", *DOCUMENT, F.col("w.first.at").alias("start"), length.alias("length"),
-        F.get("w.first.starts", level).alias("head"), F.get("w.last.ends", level).alias("tail"),
-    ).where("head is not null and tail is not null").distinct()
-    windows = stored(windows)
-    name = ["length", "head", "tail"]
+    chosen = F.filter(F.transform(words, lambda word, i: F.when(F.pmod(word, F.lit(ANCHOR_SPACING)) == 0, i)), lambda i: i.isNotNull())
+
+    def with_gaps(edges: Column) -> Column:
+        def up_to_next(edge: Column, i: Column) -> Column:
+            following = F.get(edges, i + 1)
+            gap = F.when(following > edge + length, F.sequence(edge + length, following - 1))
+            own = F.when(edge >= length - 1, F.array(edge))
+            none = F.expr("cast(array() as array<int>)")
+            return F.concat(F.coalesce(own, none), F.coalesce(gap, none))
+
+        return F.flatten(F.transform(F.slice(edges, 1, F.size(edges) - 1), up_to_next))
+
+    return bind(F.concat(F.array(F.lit(-1)), chosen, F.array(F.size(words))), with_gaps)
+
+
+def _repeated_anchors(documents: DataFrame, least_words: int) -> DataFrame:
+    """Documents' keys with ``ends``, the sorted last positions of all anchors that occur twice or more."""
+    length = (least_words + 1) // 2
+    anchors = stored(
+        documents.select(*row_key(), _word_hashes(text_or_empty()).alias("words")).where(F.size("words") >= least_words)
+        .select(*DOCUMENT, F.explode(bind(F.col("words"), lambda words: F.transform(
+            _anchor_ends(words, length),
+            lambda end: F.struct(end.alias("end"), F.xxhash64(F.slice(words, end - length + 2, length)).alias("anchor"))))).alias("a"))
+        .select(*DOCUMENT, "a.*"))
+    repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    return anchors.join(repeated, "anchor", "left_semi").groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("end")).alias("ends"))
+
+
+def repeated_windows(documents: DataFrame, least_words: int = 50) -> DataFrame:
+    """Later copies of windows of ``least_words`` words: document keys and the position ``start`` of the first word."""
+    length = (least_words + 1) // 2
+
+    def starts(ends: Column, words: Column) -> Column:
+        """First positions of the windows that hold one of the anchors, each once."""
+        def around(end: Column, i: Column) -> Column:
+            after_last = F.coalesce(F.get(ends, F.when(i > 0, i - 1)) - length + 2, F.lit(0))
+            first = F.greatest(end - least_words + 1, after_last)
+            last = F.least(end - length + 1, F.size(words) - least_words)
+            return F.when(first <= last, F.sequence(first, last)).otherwise(F.expr("cast(array() as array<int>)"))
+
+        return F.flatten(F.transform(ends, around))
+
+    hashed = bind(_word_hashes(F.col("text")), lambda words: F.transform(
+        starts(F.col("ends"), words),
+        lambda start: F.struct(start.alias("start"), F.xxhash64(F.slice(words, start + 1, least_words)).alias("window"))))
+    windows = stored(
+        documents.select("doc_id", *row_key(), text_or_empty().alias("text")).join(_repeated_anchors(documents, least_words), DOCUMENT)
+        .select("doc_id", *DOCUMENT, F.explode(hashed).alias("w")).select("doc_id", *DOCUMENT, "w.*"))
     place = F.struct(F.col("doc_id").isNull(), "doc_id", *DOCUMENT, "start")
-    originals = windows.groupBy(*name).agg(F.min(place).alias("original"))
-    return windows.join(originals, name).where(place != F.col("original")).select(*DOCUMENT, "start", "length")
+    originals = windows.groupBy("window").agg(F.min(place).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return windows.join(originals, "window").where(place != F.col("original")).select(*DOCUMENT, "start")
+
+
+def _joined(starts: Column, least_words: int) -> Column:
+    """Sorted window starts as the stretches of words they cover together: structs (first, behind)."""
+    heads = F.filter(starts, lambda x, i: (i == 0) | (x > F.get(starts, F.when(i > 0, i - 1)) + least_words))
+    tails = F.filter(starts, lambda x, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > x + least_words))
+    return F.zip_with(heads, tails, lambda head, tail: F.struct(head.alias("first"), (tail + least_words).alias("behind")))
+
+
+def _cut_lines(lines: Column, stretches: Column) -> Column:
+    """Every line without the words in ``stretches``, null if no word is left of it."""
+    def cut(line: Column, first: Column, behind: Column) -> Column:
+        touching = F.filter(stretches, lambda s: (s["first"] < behind) & (s["behind"] > first))
+        gone = lambda i: F.exists(touching, lambda s: (s["first"] <= i) & (i < s["behind"]))
+        kept = F.filter(F.split(line, WORD_END), lambda piece, i: (first + i >= behind) | ~gone(first + i))
+        rest = F.array_join(kept, "")
+        return F.when(F.size(touching) == 0, line).when(F.length(F.btrim(rest, F.lit(GAP_CHARACTERS))) > 0, rest)
+
+    counts = F.transform(lines, lambda line: count_words(line).cast("int"))
+    return bind(running_total(counts), lambda ends: F.transform(
+        lines, lambda line, i: cut(line, F.coalesce(F.get(ends, F.when(i > 0, i - 1)), F.lit(0)), F.get(ends, i))))
 
 
 def remove_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFrame:
-    """Documents without the lines that copy an earlier run of ``least_words`` words or more.
-
-    Other columns stay as they are; ``n_lines`` counts lines with a word and
-    ``removed_lines`` lists the removed ones from 0 (both replace columns of
-    these names).  The
-    earliest document is the one with the smallest ``doc_id``, null last.
-    Lines count as equal without the white space around them.  A null or
-    empty text has no lines and stays.  Rows equal in id and text are one
-    document and get the same result.
+    """Documents without the words that copy an earlier passage of ``least_words`` words or more.
+
+    Passages may begin and end inside lines.  Lines that lose all their words
+    go, the others keep the rest.  Other columns stay as they are; ``n_lines``
+    counts lines with a word, ``removed_lines`` lists the lines that went from
+    0, and ``removed_words`` counts the words cut (these replace columns of
+    these names).  The earliest document is the one with the smallest
+    ``doc_id``, null last.  Passages count as equal whatever white space
+    separates their words.  A null or empty text has no words and stays.  Rows
+    equal in id and text are one document and get the same result.
     """
     removed = (
-        repeated_runs(documents, least_words)
-        .select(*DOCUMENT, F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("line")).distinct()
-        .groupBy(*DOCUMENT).agg(F.array_sort(F.collect_list("line")).alias("removed_lines"))
+        repeated_windows(documents, least_words)
+        .groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("start")).alias("starts"))
+        .select(*DOCUMENT, _joined(F.col("starts"), least_words).alias("stretches"))
     )
-    own = [c for c in documents.columns if c not in ("n_lines", "removed_lines")]
-    pieces = F.col("pieces")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), "removed_lines")
-    text = F.when(F.col("removed_lines").isNull(), F.col("document.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(pieces, i)), "\n"))
-    has_word = lambda piece: F.length(F.btrim(piece, F.lit(GAP_CHARACTERS))) > 0
+    own = [c for c in documents.columns if c not in ("n_lines", "removed_lines", "removed_words")]
+    has_word = lambda line: F.length(F.btrim(line, F.lit(GAP_CHARACTERS))) > 0
+    places = F.filter(F.transform("cut", lambda line, i: F.when(line.isNull(), i)), lambda i: i.isNotNull())
+    text = F.when(F.col("cut").isNull(), F.col("document.text")).otherwise(F.array_join("cut", "\n"))
     return (
         with_row_key(documents).join(removed, DOCUMENT, "left")
-        .withColumn("pieces", F.split(text_or_empty("document.text"), LINE_START))
+        .withColumn("lines", F.split(text_or_empty("document.text"), LINE_START))
+        .withColumn("cut", F.when(F.col("stretches").isNotNull(), _cut_lines(F.col("lines"), F.col("stretches"))))
         .select(*[text.alias("text") if c == "text" else F.col("document")[c].alias(c) for c in own],
-                F.size(F.filter(pieces, has_word)).cast("long").alias("n_lines"),
-                F.coalesce("removed_lines", F.expr("cast(array() as array<int>)")).alias("removed_lines"))
+                F.size(F.filter("lines", has_word)).cast("long").alias("n_lines"),
+                F.coalesce(places, F.expr("cast(array() as array<int>)")).alias("removed_lines"),
+                F.coalesce(F.aggregate("stretches", F.lit(0).cast("long"), lambda n, s: n + s["behind"] - s["first"]), F.lit(0)).alias("removed_words"))
     )

@@ -1,4 +1,4 @@
-"""Repeated line runs against a search that compares every pair of lines."""
+"""Repeated passages against a search that compares every pair of words."""
 
 import random
 
@@ -7,23 +7,26 @@ from tests.llm.rows import ODD_TEXTS, PROSE, documents
 
 
 def plain_removal(texts, least):
-    """Lines in a run of enough words that starts earlier in the corpus too."""
-    docs = [[line for line in (t or "").split("\n") if line.split()] for t in texts]
-    removed = [set() for _ in docs]
-    for d, lines in enumerate(docs):
-        for i in range(len(lines)):
-            for e, other in enumerate(docs[: d + 1]):
-                for j in range(len(other) if e < d else i):
-                    n = 0
-                    while i + n < len(lines) and j + n < len(other) and lines[i + n].strip() == other[j + n].strip():
-                        n += 1
-                    if sum(len(x.split()) for x in lines[i:i + n]) >= least:
-                        removed[d].update(range(i, i + n))
-    return [[line for i, line in enumerate(lines) if i not in gone] for lines, gone in zip(docs, removed)]
+    """Lines, as lists of words, without the words in a run of enough words that starts earlier in the corpus too."""
+    docs = [(t or "").split() for t in texts]
+    first, removed = {}, [set() for _ in docs]
+    for d, words in enumerate(docs):
+        for i in range(len(words) - least + 1):
+            if first.setdefault(tuple(words[i:i + least]), (d, i)) != (d, i):
+                removed[d].update(range(i, i + least))
+    kept = []
+    for text, gone in zip(texts, removed):
+        place, lines = 0, []
+        for line in (text or "").split("\n"):
+            words = line.split()
+            lines.append([w for i, w in enumerate(words, place) if i not in gone])
+            place += len(words)
+        kept.append([line for line in lines if line])
+    return kept
 
 
 def kept_lines(frame, least):
-    return {r.doc_id: [line for line in (r.text or "").split("\n") if line.split()]
+    return {r.doc_id: [line.split() for line in (r.text or "").split("\n") if line.split()]
             for r in line_runs.remove_repeated_runs(frame, least).collect()}
 
 
@@ -31,11 +34,20 @@ def test_removal_matches_a_plain_search(spark):
     pick = random.Random(5)
     pool = ["one", "two words", "three short words", "and four more words", "five words stand in here", *PROSE]
     texts = ["\n".join(pick.choice(pool) for _ in range(pick.randint(0, 12))) for _ in range(40)] + ODD_TEXTS
-    for least in (7, 20):
+    texts += [" ".join(pick.choice("ab") for _ in range(300)), "again " * 130]
+    for least in (7, 20, 50):
         kept = kept_lines(documents(spark, texts), least)
         assert [kept[i] for i in range(len(texts))] == plain_removal(texts, least)
 
 
+def test_a_passage_inside_other_lines_goes(spark):
+    passage = " ".join(PROSE)
+    texts = [f"Before it {passage} after it", f"top\nAnother start {passage} another end\nbottom"]
+    rows = {r.doc_id: r for r in line_runs.remove_repeated_runs(documents(spark, texts), 50).collect()}
+    assert rows[0].text == texts[0] and rows[1].text == "top\nAnother start another end\nbottom"
+    assert (rows[1].removed_lines, rows[1].removed_words, rows[1].n_lines) == ([], len(passage.split()), 3)
+
+
 def test_blank_lines_stay_with_text_that_stays(spark):
     passage = "\n".join(PROSE)
     texts = [f"first\n\n{passage}\n\nlast", f"\n\nother\n\n{passage}\nend\n", None, ""]
