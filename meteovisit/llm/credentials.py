@@ -1,9 +1,9 @@
-"""Secrets in documents, and whether each belongs to one owner or is a widely copied example.
+"""Secrets in documents, and whether each is in use or a widely copied example.
 
-A credential that leaked is used by one owner in a few files; an example
-from a manual is pasted everywhere.  So candidates are hashed and counted
-over the distinct repositories and owners of the whole corpus, and the
-counts separate the two.
+A credential that leaked is used by one owner or a few that share it, in any
+number of files; an example from a manual is pasted everywhere.  So candidates
+are hashed, and the share of the corpus's owners that wrote them into texts of
+their own separates the two.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ CERTAIN_KINDS = (
     ("access", "AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", "[0-9a-f]{32,}", 0, 32),
 )
-# Long strings that mix upper case, lower case and digits: secrets only if one owner alone has them.
+# Long strings that mix upper case, lower case and digits: secrets only if they aren't spread widely over owners.
 OPAQUE = "[A-Za-z0-9+/_-]{24,}"
 KINDS = [kind for kind, *_ in CERTAIN_KINDS] + ["opaque"]
 
@@ -66,16 +66,17 @@ def _listing(spans: Column) -> Column:
 def secret_spans(
     documents: DataFrame,
     owner: str = "source",
-    most_owners: int = 1,
-    most_repositories: int = 20,
+    most_owners: int = 2,
+    most_owners_share: float = 0.1,
 ) -> DataFrame:
     """One row per document with its secrets and how the corpus uses them.
 
     ``spans`` holds ``assign``, ``access`` and ``hex`` matches whatever their
-    use, and ``opaque`` strings only if they look live: at most
-    ``most_owners`` owners and ``most_repositories`` repositories hold them.
-    A repository is a distinct text, so that mirrors of one file count once.
-    ``n_live`` and ``n_example`` split all candidates by the same test.
+    use, and ``opaque`` strings only if they look live.  Examples are what more
+    than ``most_owners`` owners hold, and more than ``most_owners_share`` of all
+    owners in the corpus.  Equal texts count for one owner, so copying a
+    document to another owner changes nothing.  ``n_live`` and ``n_example``
+    split all candidates by the same test.
 
     A null text counts as empty, a null owner as an owner of its own.
     Repeated rows each get their row.
@@ -84,27 +85,28 @@ def secret_spans(
     scanned = stored(
         documents.select("doc_id", F.col(owner).alias("owner"), text_or_empty().alias("text"))
         .select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "owner", F.xxhash64("text").alias("repository"),
+            F.monotonically_increasing_id().alias("row"), "doc_id", "owner", F.xxhash64("text").alias("text_key"),
             *[find_spans(text, pattern, group, least, kind).alias(kind) for kind, pattern, group, least in CERTAIN_KINDS],
             F.filter(find_spans(text, OPAQUE, 0, 24, "opaque"), lambda s: s["secret"].rlike("[0-9]")
                      & s["secret"].rlike("[a-z]") & s["secret"].rlike("[A-Z]")).alias("opaque"))
         .withColumn("certain", F.concat(*KINDS[:-1]))
         .withColumn("opaque", F.filter("opaque", lambda s: ~F.exists(
             "certain", lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))))
-        .select("row", "doc_id", "owner", "repository",
+        .select("row", "doc_id", "owner", "text_key",
                 F.transform(F.concat("certain", "opaque"), lambda s: F.struct(
                     s["start"], s["rank"], s["kind"], s["end"], F.sha2(s["secret"], 256).alias("hash"))).alias("found"))
     )
-    uses = scanned.where(F.size("found") > 0).select("row", "owner", "repository", F.explode("found").alias("span"))
+    uses = scanned.where(F.size("found") > 0).select("row", "owner", "text_key", F.explode("found").alias("span"))
     # Counting in three steps keeps a secret that a third of all rows share spread over many tasks.
     frequency = (
-        uses.select(F.col("span.hash").alias("hash"), "owner", "repository").distinct()
-        .groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-        .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
+        uses.groupBy(F.col("span.hash").alias("hash"), "text_key").agg(F.min("owner").alias("owner"))
+        .select("hash", "owner").distinct()
+        .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"))
     )
-    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
+    all_owners = scanned.select("owner").distinct().agg(F.count(F.lit(1)).alias("all_owners"))
+    live = (F.col("owners") <= most_owners) | (F.col("owners") <= most_owners_share * F.col("all_owners"))
     judged = (
-        uses.withColumn("hash", F.col("span.hash")).join(frequency, "hash")
+        uses.withColumn("hash", F.col("span.hash")).join(frequency.crossJoin(F.broadcast(all_owners)), "hash")
         .select("row", "span", live.alias("live"))
         .groupBy("row").agg(
             F.collect_list(F.when((F.col("span.kind") != "opaque") | F.col("live"), F.col("span"))).alias("spans"),

@@ -37,7 +37,7 @@ def test_certain_kinds_match_a_plain_scan(spark):
         assert row.spans == listing(found)
 
 
-def test_opaque_strings_count_only_when_one_owner_has_them(spark):
+def test_opaque_strings_that_most_owners_have_are_examples(spark):
     live, example = "Zk3vQ9xT1bN7mR5wY2pL8sD4", "Ab1Cd2Ef3Gh4Ij5Kl6Mn7Op8"
     texts = [f"{p} key {live if i == 0 else example} end" for i, p in enumerate(PROSE)]
     rows = {r.doc_id: r for r in credentials.secret_spans(documents(spark, texts, sources=["a", "b", None, "c"])).collect()}
@@ -46,6 +46,21 @@ def test_opaque_strings_count_only_when_one_owner_has_them(spark):
     assert all(rows[i].spans == "" and rows[i].n_example == 1 for i in (1, 2, 3))
 
 
+def test_copies_and_many_texts_of_one_owner_make_no_example(spark):
+    copied, busy = "Zk3vQ9xT1bN7mR5wY2pL8sD4", "Hq8sW3eD6rF1tG9yJ4uK7iL2"
+    texts = [f"key {copied} end"] * 4 + [f"note {i} key {busy} end" for i in range(30)]
+    rows = credentials.secret_spans(documents(spark, texts, sources=["a", "b", "c", "d"] + ["a"] * 30)).collect()
+    assert all(r.spans.startswith("opaque:") and (r.n_live, r.n_example) == (1, 0) for r in rows)
+
+
+def test_an_example_is_spread_over_the_corpus(spark):
+    shared = "Zk3vQ9xT1bN7mR5wY2pL8sD4"
+    texts = [f"text {i} " + (f"key {shared} end" if i < 4 else "end") for i in range(50)]
+    few = credentials.secret_spans(documents(spark, texts, sources=[f"s{i}" for i in range(50)])).where("doc_id < 4").collect()
+    many = credentials.secret_spans(documents(spark, texts, sources=[f"s{i % 10}" for i in range(50)])).where("doc_id < 4").collect()
+    assert [r.n_live for r in few] == [1] * 4 and [r.n_example for r in many] == [1] * 4
+
+
 def test_repeated_rows_and_empty_tables(spark):
     same = documents(spark, ["token=abcdefgh99"] * 3, ids=[5, 5, None])
     rows = credentials.secret_spans(same).collect()
