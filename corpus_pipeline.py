@@ -17,9 +17,9 @@ KEY = ["id_key", "text_key"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language; the others get the language found in their text."""
+    """Drop documents without a letter; the others get the language found in their text, ``und`` if none could be learned."""
     found = language.identify_languages(docs, language.learn(docs, F.col("lang")))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ def test_stages_keep_columns_and_take_effect(spark):
     passage = "\n".join(PROSE)
     own = [f"Entry {i}: " + " ".join(PROSE[i % 4].split()[i % 7:]) + f" Signed {i * 37} at gate {i}." for i in range(60)]
     near = " ".join(f"crane {i} lifts box {i * 3}" for i in range(80))
-    texts = own + ODD_TEXTS + [own[0] + "\n" + passage, own[1] + "\n" + passage, near, near + " End"]
+    # Capitals every 40 words, so that no passage of 50 words is the same in both.
+    near_copy = " ".join(f"{'crane' if i % 8 else 'Crane'} {i} lifts box {i * 3}" for i in range(80))
+    texts = own + ODD_TEXTS + [own[0] + "\n" + passage, own[1] + "\n" + passage, near, near_copy + " End"]
     ids = list(range(len(texts)))
     ids[5] = None
     docs = documents(spark, texts, ids=ids, sources=[None if i % 11 == 0 else f"s{i % 3}" for i in ids_or_zero(ids)])
@@ -36,3 +38,11 @@ def ids_or_zero(ids):
 def test_every_stage_takes_an_empty_table(spark):
     docs = documents(spark, ["x"]).limit(0)
     assert [stage(spark, docs, "").count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
+
+
+def test_documents_stay_whatever_their_labels_say(spark):
+    texts = [*PROSE, "12 34", None]
+    for labels in ([None] * 6, ["und"] * 6, ["und", "en"] * 3):
+        docs = documents(spark, texts, langs=labels)
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+        assert sorted(r.doc_id for r in kept) == [0, 1, 2, 3]
