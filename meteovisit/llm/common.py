@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 # What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 GAP = r"[\x20\x09-\x0D]+"
 GAP_CHARACTERS = " \t\n\x0b\x0c\r"
-LONGEST_TOTAL_LOG2 = 24
+# No array in Spark holds more elements than this power of two.
+LONGEST_ARRAY_LOG2 = 31
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -38,7 +40,7 @@ def running_total(numbers: Column) -> Column:
         return lambda n: F.when(F.size(n) <= step, n).otherwise(
             F.transform(n, lambda x, i: x + F.coalesce(F.get(n, i - step), F.lit(0))))
 
-    for power in range(LONGEST_TOTAL_LOG2):
+    for power in range(LONGEST_ARRAY_LOG2):
         numbers = bind(numbers, add(1 << power))
     return numbers
 
@@ -59,16 +61,26 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
-def stored(df: DataFrame) -> DataFrame:
+_FOLDERS: WeakKeyDictionary[DataFrame, object] = WeakKeyDictionary()
+
+
+def stored(df: DataFrame, replaces: Iterable[DataFrame] = ()) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps read the files instead of repeating the work, also after an
-    executor is lost.  The files go when the Spark application ends.
+    executor is lost.  ``replaces`` names earlier results of this function
+    that nothing reads any more once ``df`` is written: their files go at
+    once, all others when the Spark application ends.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     df.write.parquet(path)
     context = spark.sparkContext
     target = context._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)
+    files = target.getFileSystem(context._jsc.hadoopConfiguration())
+    files.deleteOnExit(target)
+    for old in replaces:
+        files.delete(_FOLDERS.pop(old), True)
+    result = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[result] = target
+    return result

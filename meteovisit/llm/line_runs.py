@@ -1,11 +1,13 @@
 """Removing passages that repeat across documents: every passage stays where it first occurs.
 
-A passage of ``least_words`` words or more is a chain of windows with exactly
-that many words, so it is found by the hashes of its windows, wherever in a
-line it begins or ends.  Hashing every window of a corpus would take far more
-room than its text.  So a first pass compares only anchors, half as long as
-a window and set by the words themselves: equal windows hold equal anchors.
-Windows are hashed only around anchors that occur twice.
+Every word starts a suffix of its text.  Suffixes that share their first
+``least_words`` words form an interval of the corpus's suffix array; its
+first member in corpus order is the original, the others are copies.  As in
+prefix doubling, short prefixes are compared first and only suffixes that
+still share one go on to the full length.  The short prefixes, called
+anchors, stand only at places that the words themselves choose, so that
+equal passages hold equal anchors.  Intervals need no order among them:
+grouping by hash takes the place of sorting.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteovisit.llm.common import GAP_CHARACTERS, bind, count_words, row_key, running_total, split_words, stored, text_or_empty, with_row_key
+from meteovisit.llm.common import GAP_CHARACTERS, bind, row_key, split_words, stored, text_or_empty, with_row_key
 
 DOCUMENT = ["id_key", "text_key"]
 # Splits before every line that holds a word, so blank lines stay with the line above them.
@@ -21,70 +23,99 @@ LINE_START = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
 # Splits after every word, so white space stays with the word behind it.
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 # One word in so many ends an anchor.
-ANCHOR_SPACING = 8
+ANCHOR_SPACING = 10
+# Stands for a removed word until its line is known to keep others; a mark that the text holds itself is set apart.
+MARK = "﷐"
+REMOVED, OWN = f"{MARK}-", f"{MARK}+"
+NO_PLACES = "cast(array() as array<int>)"
 
 
 def _word_hashes(text: Column) -> Column:
     return F.transform(split_words(text), lambda word: F.xxhash64(word))
 
 
-def _anchor_ends(words: Column, length: int) -> Column:
-    """Positions that end an anchor of ``length`` words: chosen words, and all positions too far behind one.
+def _anchor_length(least_words: int) -> int:
+    return max(1, least_words // 4)
+
+
+def _chosen(words: Column) -> Column:
+    """Positions of the words that end an anchor by their own hash."""
+    picked = F.transform(words, lambda word, i: F.when(F.pmod(word, F.lit(ANCHOR_SPACING)) == 0, i))
+    return F.array_compact(picked)
 
-    Whether a position counts follows from the ``length`` words up to it
-    alone, and any ``2 * length - 1`` words in a row hold a whole anchor.
-    """
-    chosen = F.filter(F.transform(words, lambda word, i: F.when(F.pmod(word, F.lit(ANCHOR_SPACING)) == 0, i)), lambda i: i.isNotNull())
 
+def _anchor_ends(words: Column, length: int, reach: int) -> Column:
+    """Positions that end an anchor: chosen words, and all positions ``reach`` or more behind the last chosen word.
+
+    Whether a position counts follows from the ``reach`` words up to it
+    alone, so ``length + reach - 1`` words in a row always hold an anchor
+    that their other copies hold too.
+    """
     def with_gaps(edges: Column) -> Column:
         def up_to_next(edge: Column, i: Column) -> Column:
             following = F.get(edges, i + 1)
-            gap = F.when(following > edge + length, F.sequence(edge + length, following - 1))
+            gap = F.when(following > edge + reach, F.sequence(edge + reach, following - 1))
             own = F.when(edge >= length - 1, F.array(edge))
-            none = F.expr("cast(array() as array<int>)")
-            return F.concat(F.coalesce(own, none), F.coalesce(gap, none))
+            return F.concat(F.coalesce(own, F.expr(NO_PLACES)), F.coalesce(gap, F.expr(NO_PLACES)))
 
         return F.flatten(F.transform(F.slice(edges, 1, F.size(edges) - 1), up_to_next))
 
-    return bind(F.concat(F.array(F.lit(-1)), chosen, F.array(F.size(words))), with_gaps)
+    return bind(F.concat(F.array(F.lit(-1)), _chosen(words), F.array(F.size(words))), with_gaps)
+
+
+def later_copies(documents: DataFrame) -> DataFrame:
+    """Keys of documents whose whole text an earlier document has; rows equal in id and text are one document."""
+    texts = documents.select("doc_id", *row_key(), F.xxhash64(F.lit(1), text_or_empty()).alias("check"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id")
+    firsts = texts.groupBy("text_key", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    return texts.join(firsts.drop("last"), ["text_key", "check"]).where(place != F.col("first")).select(*DOCUMENT).distinct()
 
 
 def _repeated_anchors(documents: DataFrame, least_words: int) -> DataFrame:
-    """Documents' keys with ``ends``, the sorted last positions of all anchors that occur twice or more."""
-    length = (least_words + 1) // 2
+    """Documents' keys with ``ends``, the last positions of all anchors that stand in two places or more."""
+    length = _anchor_length(least_words)
     anchors = stored(
         documents.select(*row_key(), _word_hashes(text_or_empty()).alias("words")).where(F.size("words") >= least_words)
         .select(*DOCUMENT, F.explode(bind(F.col("words"), lambda words: F.transform(
-            _anchor_ends(words, length),
+            _anchor_ends(words, length, least_words - length + 1),
             lambda end: F.struct(end.alias("end"), F.xxhash64(F.slice(words, end - length + 2, length)).alias("anchor"))))).alias("a"))
         .select(*DOCUMENT, "a.*"))
-    repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    return anchors.join(repeated, "anchor", "left_semi").groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("end")).alias("ends"))
+    place = F.struct("text_key", "end")
+    repeated = stored(anchors.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+                      .where("low != high").select("anchor"))
+    ends = anchors.join(repeated, "anchor", "left_semi").groupBy(*DOCUMENT).agg(F.collect_set("end").alias("ends"))
+    return stored(ends, replaces=[anchors, repeated])
 
 
-def repeated_windows(documents: DataFrame, least_words: int = 50) -> DataFrame:
-    """Later copies of windows of ``least_words`` words: document keys and the position ``start`` of the first word."""
-    length = (least_words + 1) // 2
+def repeated_windows(documents: DataFrame, copies: DataFrame, least_words: int = 50) -> DataFrame:
+    """Later copies of ``least_words`` words: keys of documents outside ``copies`` and the first word's position ``start``."""
+    length = _anchor_length(least_words)
 
     def starts(ends: Column, words: Column) -> Column:
-        """First positions of the windows that hold one of the anchors, each once."""
-        def around(end: Column, i: Column) -> Column:
-            after_last = F.coalesce(F.get(ends, F.when(i > 0, i - 1)) - length + 2, F.lit(0))
-            first = F.greatest(end - least_words + 1, after_last)
-            last = F.least(end - length + 1, F.size(words) - least_words)
-            return F.when(first <= last, F.sequence(first, last)).otherwise(F.expr("cast(array() as array<int>)"))
+        """Windows in which all chosen words end a repeated anchor: those between two that don't."""
+        own = F.array_except(F.filter(_chosen(words), lambda i: i >= length - 1), ends)
+        bounds = F.concat(F.array(F.lit(length - 2)), own, F.array(F.size(words)))
+
+        def between(bounds: Column) -> Column:
+            def behind(bound: Column, i: Column) -> Column:
+                first, last = bound - length + 2, F.get(bounds, i + 1) - least_words
+                return F.when(first <= last, F.sequence(first, last)).otherwise(F.expr(NO_PLACES))
+            return F.flatten(F.transform(F.slice(bounds, 1, F.size(bounds) - 1), behind))
 
-        return F.flatten(F.transform(ends, around))
+        return bind(bounds, between)
 
     hashed = bind(_word_hashes(F.col("text")), lambda words: F.transform(
         starts(F.col("ends"), words),
         lambda start: F.struct(start.alias("start"), F.xxhash64(F.slice(words, start + 1, least_words)).alias("window"))))
+    anchors = _repeated_anchors(documents, least_words)
     windows = stored(
-        documents.select("doc_id", *row_key(), text_or_empty().alias("text")).join(_repeated_anchors(documents, least_words), DOCUMENT)
-        .select("doc_id", *DOCUMENT, F.explode(hashed).alias("w")).select("doc_id", *DOCUMENT, "w.*"))
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", *DOCUMENT, "start")
-    originals = windows.groupBy("window").agg(F.min(place).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return windows.join(originals, "window").where(place != F.col("original")).select(*DOCUMENT, "start")
+        documents.select("doc_id", *row_key(), text_or_empty().alias("text"))
+        .join(anchors.join(copies, DOCUMENT, "left_anti"), DOCUMENT)
+        .select("doc_id", *DOCUMENT, F.explode(hashed).alias("w")).select("doc_id", *DOCUMENT, "w.*"), replaces=[anchors])
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "start")
+    originals = windows.groupBy("window").agg(F.min(place).alias("original"), F.max(place).alias("last")).where("original != last")
+    later = windows.join(originals.drop("last"), "window").where(place != F.col("original"))
+    return stored(later.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("start")).alias("starts")), replaces=[windows])
 
 
 def _joined(starts: Column, least_words: int) -> Column:
@@ -94,18 +125,25 @@ def _joined(starts: Column, least_words: int) -> Column:
     return F.zip_with(heads, tails, lambda head, tail: F.struct(head.alias("first"), (tail + least_words).alias("behind")))
 
 
-def _cut_lines(lines: Column, stretches: Column) -> Column:
-    """Every line without the words in ``stretches``, null if no word is left of it."""
-    def cut(line: Column, first: Column, behind: Column) -> Column:
-        touching = F.filter(stretches, lambda s: (s["first"] < behind) & (s["behind"] > first))
-        gone = lambda i: F.exists(touching, lambda s: (s["first"] <= i) & (i < s["behind"]))
-        kept = F.filter(F.split(line, WORD_END), lambda piece, i: (first + i >= behind) | ~gone(first + i))
-        rest = F.array_join(kept, "")
-        return F.when(F.size(touching) == 0, line).when(F.length(F.btrim(rest, F.lit(GAP_CHARACTERS))) > 0, rest)
+def _marked(text: Column, stretches: Column) -> Column:
+    """The text with a mark in place of every word in ``stretches``."""
+    def replaced(pieces: Column) -> Column:
+        def up_to(stretch: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(stretches, F.when(i > 0, i - 1))["behind"], F.lit(0))
+            gone = F.slice(pieces, stretch["first"] + 1, stretch["behind"] - stretch["first"])
+            return F.concat(F.slice(pieces, done + 1, stretch["first"] - done),
+                            F.transform(gone, lambda piece: F.regexp_replace(piece, r"[^\x20\x09-\x0D]+", REMOVED)))
+
+        rest = F.slice(pieces, F.element_at(stretches, -1)["behind"] + 1, F.size(pieces))
+        return F.array_join(F.concat(F.flatten(F.transform(stretches, up_to)), rest), "")
 
-    counts = F.transform(lines, lambda line: count_words(line).cast("int"))
-    return bind(running_total(counts), lambda ends: F.transform(
-        lines, lambda line, i: cut(line, F.coalesce(F.get(ends, F.when(i > 0, i - 1)), F.lit(0)), F.get(ends, i))))
+    return bind(F.split(F.replace(text, F.lit(MARK), F.lit(OWN)), WORD_END), replaced)
+
+
+def _without_marks(line: Column) -> Column:
+    """The line without removed words and the white space before them, null if no other word is left."""
+    rest = F.regexp_replace(line, rf"[\x20\x09-\x0D]*{REMOVED}", "")
+    return F.when(~line.contains(REMOVED) | (F.length(F.btrim(rest, F.lit(GAP_CHARACTERS))) > 0), F.replace(rest, F.lit(OWN), F.lit(MARK)))
 
 
 def remove_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFrame:
@@ -120,21 +158,25 @@ def remove_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFra
     separates their words.  A null or empty text has no words and stays.  Rows
     equal in id and text are one document and get the same result.
     """
-    removed = (
-        repeated_windows(documents, least_words)
-        .groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("start")).alias("starts"))
-        .select(*DOCUMENT, _joined(F.col("starts"), least_words).alias("stretches"))
-    )
+    copies = stored(later_copies(documents))
+    windows = repeated_windows(documents, copies, least_words)
+    removed = stored(
+        windows.select(*DOCUMENT, _joined(F.col("starts"), least_words).alias("part"), F.lit(False).alias("whole"))
+        .unionByName(copies.withColumn("whole", F.lit(True)), allowMissingColumns=True), replaces=[windows, copies])
     own = [c for c in documents.columns if c not in ("n_lines", "removed_lines", "removed_words")]
-    has_word = lambda line: F.length(F.btrim(line, F.lit(GAP_CHARACTERS))) > 0
-    places = F.filter(F.transform("cut", lambda line, i: F.when(line.isNull(), i)), lambda i: i.isNotNull())
+    full = F.col("document.text").cast("string")
+    n_words = F.size(split_words(full))
+    stretches = F.when(~F.col("whole"), F.col("part")).when(
+        F.col("whole") & (n_words >= least_words), F.array(F.struct(F.lit(0).alias("first"), n_words.alias("behind"))))
+    places = F.array_compact(F.transform("cut", lambda line, i: F.when(line.isNull(), i)))
     text = F.when(F.col("cut").isNull(), F.col("document.text")).otherwise(F.array_join("cut", "\n"))
     return (
         with_row_key(documents).join(removed, DOCUMENT, "left")
-        .withColumn("lines", F.split(text_or_empty("document.text"), LINE_START))
-        .withColumn("cut", F.when(F.col("stretches").isNotNull(), _cut_lines(F.col("lines"), F.col("stretches"))))
+        .withColumn("stretches", stretches)
+        .withColumn("cut", F.when(F.col("stretches").isNotNull(), F.transform(
+            F.split(_marked(full, F.col("stretches")), LINE_START), _without_marks)))
         .select(*[text.alias("text") if c == "text" else F.col("document")[c].alias(c) for c in own],
-                F.size(F.filter("lines", has_word)).cast("long").alias("n_lines"),
-                F.coalesce(places, F.expr("cast(array() as array<int>)")).alias("removed_lines"),
+                F.regexp_count(F.coalesce(full, F.lit("")), F.lit(r"[^\x20\x09-\x0D][^\n]*")).cast("long").alias("n_lines"),
+                F.coalesce(places, F.expr(NO_PLACES)).alias("removed_lines"),
                 F.coalesce(F.aggregate("stretches", F.lit(0).cast("long"), lambda n, s: n + s["behind"] - s["first"]), F.lit(0)).alias("removed_words"))
     )
