@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Iterable
 from weakref import WeakKeyDictionary
@@ -45,6 +46,27 @@ def running_total(numbers: Column) -> Column:
     return numbers
 
 
+def constant_numbers(numbers: list[int]) -> Column:
+    """Whole numbers as one constant array, however many there are."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")
+
+
+def count_below(cuts: list[int], value: Column) -> Column:
+    """How many of the sorted ``cuts`` are smaller than ``value``, by binary search; 0 for null."""
+    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
+    known = constant_numbers(cuts)
+    return F.aggregate(constant_numbers(steps), F.lit(0).cast("long"),
+                       lambda at, step: F.when(F.get(known, (at + step - 1).cast("int")) < value, at + step).otherwise(at))
+
+
+def even_cuts(df: DataFrame, column: str, groups: int) -> list[int]:
+    """Distinct sorted values of a whole-number column that cut its rows into about ``groups`` equal groups."""
+    if groups < 2:
+        return []
+    shares = F.from_json(F.lit(json.dumps([i / groups for i in range(1, groups)])), "array<double>")
+    return sorted(set(df.agg(F.percentile_approx(column, shares, F.lit(100 * groups))).first()[0] or []))
+
+
 def row_key() -> list[Column]:
     """A 128-bit key of a document row, never null; rows equal in id and text share it."""
     return [F.xxhash64("doc_id").alias("id_key"), F.xxhash64(text_or_empty()).alias("text_key")]

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteovisit.llm import bpe, credentials, language, line_runs, mixing, personal_data, quality, sharding, simhash, vector_search
+from meteovisit.llm import (
+    bpe, clustering, credentials, language, line_runs, mixing, personal_data, quality, resampling, sharding, simhash, spots,
+    vector_search,
+)
 from meteovisit.sources.tables import table_path
 
 
@@ -91,3 +94,28 @@ def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return spans.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listing(F.col("certain")), 256).alias("base_sha256"),
                         listing(F.concat("certain", "added")).alias("spans"), F.size("added").cast("long").alias("n_added"))
+
+
+def draw_by_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark texts."""
+    benchmark = spark.read.parquet(table_path(source_dir, "benchmark"))
+    return resampling.resample(read_documents(spark, source_dir), benchmark, longest=1, buckets=10_000).select(
+        "doc_id", F.col("n_features").cast("long").alias("n_features"), "weight", "score", "rank")
+
+
+def cluster_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings after three rounds."""
+    vectors = spark.read.parquet(table_path(source_dir, "embeddings"))
+    return clustering.cluster_vectors(vectors, clusters=16, rounds=3, width=64, scale=64).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def fingerprint_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fingerprint of every document, and how alike it stays to the text with its last third replaced."""
+    documents = read_documents(spark, source_dir)
+    compared = spots.compare_after_edits(documents, spots.common_words(documents))
+    printed = lambda found: F.array_join(F.transform(found, lambda s: F.lpad(F.lower(F.hex(s)), 8, "0")), "")
+    return compared.select(
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"),
+        printed(F.col("signatures")).alias("fingerprint"), printed(F.col("edited_signatures")).alias("edited_fingerprint"),
+        "near_edited", "near_next")

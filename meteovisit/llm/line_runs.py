@@ -12,6 +12,8 @@ grouping by hash takes the place of sorting.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,13 +54,10 @@ def _anchor_ends(words: Column, length: int, reach: int) -> Column:
     that their other copies hold too.
     """
     def with_gaps(edges: Column) -> Column:
-        def up_to_next(edge: Column, i: Column) -> Column:
-            following = F.get(edges, i + 1)
-            gap = F.when(following > edge + reach, F.sequence(edge + reach, following - 1))
-            own = F.when(edge >= length - 1, F.array(edge))
-            return F.concat(F.coalesce(own, F.expr(NO_PLACES)), F.coalesce(gap, F.expr(NO_PLACES)))
-
-        return F.flatten(F.transform(F.slice(edges, 1, F.size(edges) - 1), up_to_next))
+        far = F.filter(F.transform(edges, lambda edge, i: F.struct((edge + reach).alias("first"), (F.get(edges, i + 1) - 1).alias("last"))),
+                       lambda gap: gap["first"] <= gap["last"])
+        own = F.filter(edges, lambda edge: (edge >= length - 1) & (edge < F.element_at(edges, -1)))
+        return F.concat(own, F.flatten(F.transform(far, lambda gap: F.sequence(gap["first"], gap["last"]))))
 
     return bind(F.concat(F.array(F.lit(-1)), _chosen(words), F.array(F.size(words))), with_gaps)
 
@@ -74,19 +73,27 @@ def later_copies(documents: DataFrame) -> DataFrame:
 def _repeated_anchors(documents: DataFrame, least_words: int) -> DataFrame:
     """Documents' keys with ``ends``, the last positions of all anchors that stand in two places or more."""
     length = _anchor_length(least_words)
+    text, two_a_word = text_or_empty(), 2 * least_words - 1
     anchors = stored(
-        documents.select(*row_key(), _word_hashes(text_or_empty()).alias("words")).where(F.size("words") >= least_words)
-        .select(*DOCUMENT, F.explode(bind(F.col("words"), lambda words: F.transform(
+        # the length is a cheap first test: so many words take at least two characters each
+        documents.where(F.length(text) >= two_a_word).select(*row_key(), F.explode(bind(_word_hashes(text), lambda words: F.transform(
             _anchor_ends(words, length, least_words - length + 1),
             lambda end: F.struct(end.alias("end"), F.xxhash64(F.slice(words, end - length + 2, length)).alias("anchor"))))).alias("a"))
         .select(*DOCUMENT, "a.*"))
-    place = F.struct("text_key", "end")
+    place = F.xxhash64("text_key", "end")
     repeated = stored(anchors.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high"))
                       .where("low != high").select("anchor"))
     ends = anchors.join(repeated, "anchor", "left_semi").groupBy(*DOCUMENT).agg(F.collect_set("end").alias("ends"))
     return stored(ends, replaces=[anchors, repeated])
 
 
+def _corpus_order() -> Column:
+    """A number that grows with (doc_id, null last; text; start): unlike structs, numbers are aggregated without sorting."""
+    behind_all = F.lit(Decimal(2**63))
+    within = F.shiftleft(F.shiftrightunsigned("text_key", 33), 32) + F.col("start")
+    return (F.coalesce(F.col("doc_id").cast("decimal(19,0)"), behind_all) * behind_all + within).cast("decimal(38,0)")
+
+
 def repeated_windows(documents: DataFrame, copies: DataFrame, least_words: int = 50) -> DataFrame:
     """Later copies of ``least_words`` words: keys of documents outside ``copies`` and the first word's position ``start``."""
     length = _anchor_length(least_words)
@@ -112,7 +119,7 @@ def repeated_windows(documents: DataFrame, copies: DataFrame, least_words: int =
         documents.select("doc_id", *row_key(), text_or_empty().alias("text"))
         .join(anchors.join(copies, DOCUMENT, "left_anti"), DOCUMENT)
         .select("doc_id", *DOCUMENT, F.explode(hashed).alias("w")).select("doc_id", *DOCUMENT, "w.*"), replaces=[anchors])
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "start")
+    place = _corpus_order()
     originals = windows.groupBy("window").agg(F.min(place).alias("original"), F.max(place).alias("last")).where("original != last")
     later = windows.join(originals.drop("last"), "window").where(place != F.col("original"))
     return stored(later.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("start")).alias("starts")), replaces=[windows])
@@ -130,9 +137,9 @@ def _marked(text: Column, stretches: Column) -> Column:
     def replaced(pieces: Column) -> Column:
         def up_to(stretch: Column, i: Column) -> Column:
             done = F.coalesce(F.get(stretches, F.when(i > 0, i - 1))["behind"], F.lit(0))
-            gone = F.slice(pieces, stretch["first"] + 1, stretch["behind"] - stretch["first"])
+            gone = F.array_join(F.slice(pieces, stretch["first"] + 1, stretch["behind"] - stretch["first"]), "")
             return F.concat(F.slice(pieces, done + 1, stretch["first"] - done),
-                            F.transform(gone, lambda piece: F.regexp_replace(piece, r"[^\x20\x09-\x0D]+", REMOVED)))
+                            F.array(F.regexp_replace(gone, r"[^\x20\x09-\x0D]+", REMOVED)))
 
         rest = F.slice(pieces, F.element_at(stretches, -1)["behind"] + 1, F.size(pieces))
         return F.array_join(F.concat(F.flatten(F.transform(stretches, up_to)), rest), "")
