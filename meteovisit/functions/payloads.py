@@ -10,68 +10,62 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+
 from meteovisit.functions.text import bind
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 # Hourly variables requested from the archive, in request order.
 HOURLY_VARIABLES = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m", "precipitation"]
 
-HOURLY_SCHEMA = StructType(
-    [
-        StructField(
-            "hourly",
-            StructType(
-                [StructField("time", ArrayType(StringType()))]
-                + [StructField(v, ArrayType(DoubleType())) for v in HOURLY_VARIABLES]
-            ),
-        )
-    ]
-)
-
 # Reasons a response cannot be used, in the order they are tested.
 FAILURE_REASONS = ["http_error", "no_body", "bad_json", "error_body"]
 
 
-def object_keys(body: Column) -> Column:
-    """The keys of a body that is one JSON object and nothing else, or NULL.
+def parse_body(body: Column) -> Column:
+    """The body as VARIANT inside an array, or NULL if it is anything but one JSON value.
 
-    ``json_object_keys`` reads the first object and ignores what follows, so
-    the body is also parsed as the value of a larger object, where text
-    after it, a second object or single quotes are errors.
+    Spark's parser stops after the first value.  In an array, text behind it
+    is an error and a second value shows as a second element.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
-    return F.when(whole.isNotNull(), F.json_object_keys(body))
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return bind(parsed, lambda v: F.when(F.try_variant_get(v, "$[1]", "variant").isNull(), v))
 
 
-def failure_reason(http_status: Column, body: Column) -> Column:
-    """First reason a response is unusable, or NULL when it is valid.
+def _body_reason(parsed: Column) -> Column:
+    keys = F.map_keys(F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
+    return bind(keys, lambda k: F.when(k.isNull(), "bad_json").when(F.array_contains(k, "error"), "error_body"))
 
-    The keys of the body are computed once per row; see :func:`object_keys`.
-    """
 
-    def classify(keys: Column) -> Column:
-        return F.when(keys.isNull(), "bad_json").when(F.array_contains(keys, "error"), "error_body")
+def _reason(http_status: Column, body: Column, parsed: Column) -> Column:
+    return F.when(http_status != 200, "http_error").when(body.isNull(), "no_body").otherwise(_body_reason(parsed))
 
-    return (
-        F.when(http_status != 200, "http_error")
-        .when(body.isNull(), "no_body")
-        .otherwise(bind(object_keys(body), classify))
-    )
+
+def _hourly(parsed: Column) -> Column:
+    def member(name: str, kind: str) -> Column:
+        found = F.try_variant_get(parsed, f"$[0].hourly.{name}", f"array<{kind}>")
+        return F.coalesce(found, F.array().cast(f"array<{kind}>")).alias(name)
+
+    return F.struct(member("time", "string"), *[member(v, "double") for v in HOURLY_VARIABLES])
+
+
+def failure_reason(http_status: Column, body: Column) -> Column:
+    """First reason a response is unusable, or NULL when it is valid."""
+    return bind(parse_body(F.when(http_status == 200, body)), lambda parsed: _reason(http_status, body, parsed))
 
 
 def is_valid(http_status: Column, body: Column) -> Column:
-    """True for a 200 response whose body is a JSON object without an ``error`` member (one key scan)."""
-    has_error_or_unparsable = F.coalesce(F.array_contains(object_keys(body), "error"), F.lit(True))
-    return (http_status == 200) & body.isNotNull() & ~has_error_or_unparsable
+    """True for a 200 response whose body is a JSON object without an ``error`` member."""
+    return (http_status == 200) & body.isNotNull() & failure_reason(http_status, body).isNull()
 
 
 def parse_hourly(body: Column) -> Column:
     """Struct of the five hourly arrays; a missing ``hourly`` object or key gives an empty array."""
-    hourly = F.from_json(body, HOURLY_SCHEMA).getField("hourly")
-    fields = [F.coalesce(hourly.getField("time"), F.array().cast("array<string>")).alias("time")]
-    for v in HOURLY_VARIABLES:
-        fields.append(F.coalesce(hourly.getField(v), F.array().cast("array<double>")).alias(v))
-    return F.struct(*fields)
+    return bind(parse_body(body), _hourly)
+
+
+def read_response(http_status: Column, body: Column) -> Column:
+    """Struct of ``reason`` (see :func:`failure_reason`) and the ``hourly`` arrays, from a single parse of the body."""
+    return bind(parse_body(F.when(http_status == 200, body)), lambda parsed: F.struct(
+        _reason(http_status, body, parsed).alias("reason"), _hourly(parsed).alias("hourly")))
 
 
 def day_positions(time: Column, day: Column, span_days: int = 1) -> Column:
@@ -96,31 +90,6 @@ def day_positions(time: Column, day: Column, span_days: int = 1) -> Column:
     ).otherwise(F.array().cast("array<int>"))
 
 
-def day_values(values: Column, time: Column, positions: Column) -> Column:
-    """Elements of ``values`` that belong to the day; every element when there is no time array."""
-    picked = F.transform(F.filter(positions, lambda i: i <= F.size(values)), lambda i: F.try_element_at(values, i))
-    return F.when(F.size(time) > 0, picked).otherwise(values)
-
-
-def _non_null(values: Column) -> Column:
-    return F.filter(values, lambda x: x.isNotNull())
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
-
-
-def mean_of(values: Column) -> Column:
-    """Mean of the non-NULL elements; NULL when there are none."""
-    nn = _non_null(values)
-    return F.when(F.size(nn) > 0, _total(nn) / F.size(nn))
-
-
-def precipitation_total(values: Column) -> Column:
-    """Sum of the non-NULL elements; 0 when all are NULL; NULL when the day has no element."""
-    return F.when(F.size(values) > 0, _total(_non_null(values)))
-
-
 DAILY_MEASURES = [
     "avg_temp_c",
     "min_temp_c",
@@ -131,28 +100,52 @@ DAILY_MEASURES = [
 ]
 
 
-def daily_summary_columns(hourly: Column, day: Column, span_days: int = 1) -> list[Column]:
-    """The six daily measures of one response, reduced over the hours of ``day``.
+def _hours_of_day(hourly: Column, day: Column, span_days: int) -> Column:
+    """The measures of every hour of the day; of every position when there is no time array."""
+    time = hourly.getField("time")
+    values = {v: hourly.getField(v) for v in HOURLY_VARIABLES}
+    positions = F.when(F.size(time) > 0, day_positions(time, day, span_days)).otherwise(
+        F.filter(F.sequence(F.lit(0), F.greatest(*map(F.size, values.values()))), lambda i: i > 0))
+    return F.transform(positions, lambda i: F.struct(
+        *[F.try_element_at(column, i).alias(name) for name, column in values.items()],
+        (i <= F.size(values["precipitation"])).alias("rain_reported")))
+
 
-    Wind keeps the archive's unit (km/h) under the historical column name
-    ``wind_speed_avg_ms``.  ``span_days`` widens the hours taken (see
+def daily_summary(hourly: Column, day: Column, span_days: int = 1) -> Column:
+    """Struct of the six daily measures of one response, from one pass over the hours of ``day``.
+
+    Means, minimum and maximum skip NULLs and are NULL without a value.
+    Precipitation is 0 when all its hours are NULL and NULL when it has no
+    hour.  Wind keeps the archive's unit (km/h) under the historical column
+    name ``wind_speed_avg_ms``.  ``span_days`` widens the hours taken (see
     :func:`day_positions`).
     """
-    time = hourly.getField("time")
-    pos = day_positions(time, day, span_days)
-
-    def vals(name):
-        return day_values(hourly.getField(name), time, pos)
-
-    temp = vals("temperature_2m")
-    return [
-        mean_of(temp).alias("avg_temp_c"),
-        F.array_min(temp).alias("min_temp_c"),
-        F.array_max(temp).alias("max_temp_c"),
-        mean_of(vals("relative_humidity_2m")).alias("humidity_avg"),
-        mean_of(vals("wind_speed_10m")).alias("wind_speed_avg_ms"),
-        precipitation_total(vals("precipitation")).alias("precipitation_mm"),
-    ]
+    averaged = HOURLY_VARIABLES[:3]
+    unknown = F.lit(None).cast("double")
+    start = F.struct(
+        *[F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n")).alias(v) for v in averaged],
+        unknown.alias("low"), unknown.alias("high"), unknown.alias("rain"))
+
+    def add(total: Column, hour: Column) -> Column:
+        means = [F.struct((total[v]["sum"] + F.coalesce(hour[v], F.lit(0.0))).alias("sum"),
+                          (total[v]["n"] + hour[v].isNotNull().cast("int")).alias("n")).alias(v) for v in averaged]
+        rain = F.coalesce(total["rain"], F.lit(0.0)) + F.coalesce(hour["precipitation"], F.lit(0.0))
+        return F.struct(
+            *means, F.least(total["low"], hour["temperature_2m"]).alias("low"), F.greatest(total["high"], hour["temperature_2m"]).alias("high"),
+            F.when(hour["rain_reported"], rain).otherwise(total["rain"]).alias("rain"))
+
+    def finish(total: Column) -> Column:
+        temperature, humidity, wind = [F.try_divide(total[v]["sum"], total[v]["n"]) for v in averaged]
+        measures = [temperature, total["low"], total["high"], humidity, wind, total["rain"]]
+        return F.struct(*[column.alias(name) for column, name in zip(measures, DAILY_MEASURES)])
+
+    return F.aggregate(_hours_of_day(hourly, day, span_days), start, add, finish)
+
+
+def daily_summary_columns(hourly: Column, day: Column, span_days: int = 1) -> list[Column]:
+    """The fields of :func:`daily_summary` as columns."""
+    summary = daily_summary(hourly, day, span_days)
+    return [summary.getField(name).alias(name) for name in DAILY_MEASURES]
 
 
 def hour_records(hourly: Column, day: Column) -> Column:

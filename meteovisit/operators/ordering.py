@@ -2,26 +2,49 @@
 
 from __future__ import annotations
 
-from os.path import commonprefix
+import json
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DISTINGUISHING_CHARACTERS = 16
+ROWS_IN_GROUP = 100_000
+MOST_GROUPS = 10_000
+SAMPLES_IN_GROUP = 20
+
+
+def count_below(cuts: list, value: Column, kind: str = "bigint") -> Column:
+    """How many of the sorted ``cuts`` are smaller than ``value``, by binary search; 0 for NULL."""
+    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
+    known = F.from_json(F.lit(json.dumps(cuts)), f"array<{kind}>")
+    return F.aggregate(F.from_json(F.lit(json.dumps(steps)), "array<int>"), F.lit(0),
+                       lambda at, step: F.when(F.get(known, at + step - 1) < value, at + step).otherwise(at))
+
+
+def _sampled_cuts(df: DataFrame, column: str) -> list[str]:
+    """Texts that cut the rows into groups of about ``ROWS_IN_GROUP``, from a sample chosen by hash.
+
+    The sample follows from the texts alone and holds at most about
+    ``MOST_GROUPS * SAMPLES_IN_GROUP`` of them, however large the table is.
+    """
+    rows = df.count()
+    groups = min(rows // ROWS_IN_GROUP + 1, MOST_GROUPS)
+    if groups == 1:
+        return []
+    one_in = max(1, rows // (groups * SAMPLES_IN_GROUP))
+    sample = df.select(column).where(F.pmod(F.xxhash64(column), F.lit(one_in)) == 0).orderBy(column)
+    return sorted({row[0] for row in sample.collect()[SAMPLES_IN_GROUP - 1::SAMPLES_IN_GROUP] if row[0] is not None})
 
 
 def global_row_number(df: DataFrame, column: str, name: str = "row_number") -> DataFrame:
-    """Add a 1-based position by the text in ``column`` across the whole DataFrame.
+    """Add a 1-based position by the text in ``column`` (NULL first) across the whole DataFrame.
 
-    Rows are numbered inside groups that share the first characters, and each
-    group starts where the groups before it end.  Both follow from the texts
-    alone, so it does not matter how often, or over which partitions, Spark
-    computes them.  Characters that all texts share, such as a root folder,
-    don't count towards the group.  Rows with equal texts are numbered in any order.
+    Rows are numbered inside ranges of texts that hold about equally many
+    rows, and each range starts where those before it end.  Both follow from
+    the texts alone, so it does not matter how often, or over which
+    partitions, Spark computes them.  Rows with equal texts are numbered in
+    any order.
     """
-    low, high = df.agg(F.min(column), F.max(column)).first()
-    length = len(commonprefix([low or "", high or ""])) + DISTINGUISHING_CHARACTERS
-    grouped = df.withColumn("__group", F.coalesce(F.substring(column, 1, length), F.lit("")))
+    grouped = df.withColumn("__group", count_below(_sampled_cuts(df, column), F.col(column), "string"))
     by_group = Window.orderBy("__group")
     offsets = grouped.groupBy("__group").agg(F.count(F.lit(1)).alias("__n")).select(
         "__group", (F.sum("__n").over(by_group) - F.col("__n")).alias("__offset"))

@@ -18,12 +18,12 @@ from meteovisit.functions.calendar import utc_date
 from meteovisit.functions.payloads import (
     DAILY_MEASURES,
     HOURLY_VARIABLES,
-    daily_summary_columns,
+    daily_summary,
     failure_reason,
     hour_records,
     hour_timestamp,
     is_valid,
-    parse_hourly,
+    read_response,
 )
 from meteovisit.operators.dedup import latest_per_key
 
@@ -44,26 +44,54 @@ def _day_text():
 
 def validate_weather_payloads(payloads: DataFrame) -> DataFrame:
     """One row per failing ``payload_id`` with the first failing reason; the body is never shuffled."""
-    failing = payloads.select(
-        *PAYLOAD_HEAD, "http_status", failure_reason(F.col("http_status"), F.col("body")).alias("reason")
-    ).filter(F.col("reason").isNotNull())
-    return failing.dropDuplicates(["payload_id"])
+    return unusable_responses(payloads.select(
+        *PAYLOAD_HEAD, "http_status", failure_reason(F.col("http_status"), F.col("body")).alias("reason")))
+
+
+def unusable_responses(judged: DataFrame) -> DataFrame:
+    """The rows with a ``reason``, one per ``payload_id``."""
+    return judged.filter(F.col("reason").isNotNull()).select(*PAYLOAD_HEAD, "http_status", "reason").dropDuplicates(["payload_id"])
+
+
+def valid_responses(payloads: DataFrame) -> DataFrame:
+    """Valid responses with their hourly arrays in ``h``.
+
+    The arrays come out of a generator, which Spark runs once per row; a
+    filter on a computed column would make it parse each body twice.
+    """
+    valid = F.filter(F.array(read_response(F.col("http_status"), F.col("body"))), lambda r: r["reason"].isNull())
+    return payloads.select(*PAYLOAD_HEAD, F.explode(F.transform(valid, lambda r: r["hourly"])).alias("h"))
 
 
 def parse_hourly_payloads(payloads: DataFrame) -> DataFrame:
     """Each valid response (one row per payload_id) with its five typed hourly arrays."""
-    parsed = payloads.filter(is_valid(F.col("http_status"), F.col("body"))).select(
-        *PAYLOAD_HEAD, parse_hourly(F.col("body")).alias("h")
-    )
-    return parsed.select(*PAYLOAD_HEAD, "h.time", *[f"h.{v}" for v in HOURLY_VARIABLES]).dropDuplicates(["payload_id"])
+    return valid_responses(payloads).select(*PAYLOAD_HEAD, "h.*").dropDuplicates(["payload_id"])
+
+
+def reduce_responses(payloads: DataFrame) -> DataFrame:
+    """Every response as a narrow row: the reason why it can't be used, or its day's six measures.
+
+    A load stores this once and takes both its quarantine and its daily rows
+    from it, so the bodies are read and parsed a single time.
+    """
+    def reduced(response):
+        return F.struct(response["reason"].alias("reason"), F.when(response["reason"].isNull(), daily_summary(response["hourly"], _day_text())).alias("day"))
+
+    read = F.array(read_response(F.col("http_status"), F.col("body")))
+    return payloads.select(*PAYLOAD_HEAD, "http_status", F.explode(F.transform(read, reduced)).alias("r")).select(
+        *PAYLOAD_HEAD, "http_status", "r.reason", "r.day.*")
 
 
 def daily_candidates(payloads: DataFrame, span_days: int = 1) -> DataFrame:
     """Every valid response reduced to its day's six measures (bodies are never shuffled)."""
-    parsed = payloads.filter(is_valid(F.col("http_status"), F.col("body"))).select(
-        *PAYLOAD_HEAD, parse_hourly(F.col("body")).alias("h")
-    )
-    return parsed.select(*PAYLOAD_HEAD, *daily_summary_columns(F.col("h"), _day_text(), span_days))
+    days = valid_responses(payloads).select(*PAYLOAD_HEAD, daily_summary(F.col("h"), _day_text(), span_days).alias("day"))
+    return days.select(*PAYLOAD_HEAD, "day.*")
+
+
+def latest_days(candidates: DataFrame) -> DataFrame:
+    """One row of daily measures per location-day, from its latest response."""
+    latest = latest_per_key(candidates, DAY_KEY, latest_first())
+    return latest.select("location_id", F.col("start_date").alias("dt"), *DAILY_MEASURES)
 
 
 def summarise_daily_weather(payloads: DataFrame, span_days: int = 1) -> DataFrame:
@@ -71,8 +99,7 @@ def summarise_daily_weather(payloads: DataFrame, span_days: int = 1) -> DataFram
 
     ``span_days=2`` reduces the whole two-day response instead of the day.
     """
-    latest = latest_per_key(daily_candidates(payloads, span_days), DAY_KEY, latest_first())
-    return latest.select("location_id", F.col("start_date").alias("dt"), *DAILY_MEASURES)
+    return latest_days(daily_candidates(payloads, span_days))
 
 
 def hourly_weather_series(payloads: DataFrame) -> DataFrame:
@@ -81,11 +108,8 @@ def hourly_weather_series(payloads: DataFrame) -> DataFrame:
     Only the hours of the requested day are kept before the shuffle that
     picks the latest response.
     """
-    parsed = payloads.filter(is_valid(F.col("http_status"), F.col("body"))).select(
-        *PAYLOAD_HEAD, parse_hourly(F.col("body")).alias("h")
-    )
     # hour texts become timestamps before the shuffle that picks the latest response
-    hours = parsed.select(
+    hours = valid_responses(payloads).select(
         *PAYLOAD_HEAD,
         F.transform(
             hour_records(F.col("h"), _day_text()),

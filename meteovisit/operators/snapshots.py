@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteovisit.functions.calendar import utc_date
 from meteovisit.operators.cleaning import clean_tourism_monthly, clean_weather_daily
 
 AVERAGED = ["avg_temp_c", "humidity_avg", "wind_speed_avg_ms"]
@@ -17,15 +18,15 @@ def _valid_years(versions: DataFrame, keys: list[str], last_year: int | None) ->
 
 
 def fact_year_end_snapshots(tourism_monthly: DataFrame, weather_daily: DataFrame) -> DataFrame:
-    """One mart fact per year of loading, from the rows loaded by the end of that year.
+    """One mart fact per (UTC) year of loading, from the rows loaded by the end of that year.
 
     Rows are cleaned once per load year.  Days that were valid over the same
     years are summed up before they are repeated for each of these years, so
     the daily table is read and shuffled once, not once per snapshot.
     """
     loads = tourism_monthly.select("loaded_at").unionAll(weather_daily.select("loaded_at"))
-    last_year = loads.agg(F.year(F.max("loaded_at"))).first()[0]
-    stamped = lambda df: df.withColumn("from_year", F.year("loaded_at"))
+    last_year = loads.agg(F.year(utc_date(F.max("loaded_at")))).first()[0]
+    stamped = lambda df: df.withColumn("from_year", F.year(utc_date(F.col("loaded_at"))))
     each_year = F.explode(F.sequence("from_year", "until_year")).alias("snapshot_year")
 
     visitors = _valid_years(clean_tourism_monthly(stamped(tourism_monthly), also_by=["from_year"]), ["region", "month_start"], last_year)

@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteovisit.functions.calendar import utc_date
 from meteovisit.functions.counts import parse_count
 from meteovisit.functions.months import parse_month
 from meteovisit.functions.years import year_from_filename as year_in_name
@@ -209,7 +210,7 @@ def load_report_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     delivery's files; audit.report_rows_per_file covers all deliveries.
     """
     t, wh = LandingTables(spark, source_dir), Warehouse(spark)
-    delivery = F.year("modified_at")
+    delivery = F.year(utc_date(F.col("modified_at")))
     years = [r[0] for r in t.report_files.select(delivery).distinct().collect()]  # at most one per calendar year
     staging, counts = t.tourism_monthly, []
     for year in sorted(years):
@@ -222,6 +223,16 @@ def load_report_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging
 
 
+def _decoded_uploads(t: LandingTables) -> DataFrame:
+    uploads = t.report_uploads.where(rp.file_extension(F.col("file_path")).isin(*rp.REPORT_EXTENSIONS))
+    return decode_with_reasons(uploads.withColumnRenamed("file_path", "path"))
+
+
+def decode_report_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sheet of every uploaded report file (xlsx, xls, csv) as rows of cell texts."""
+    return _decoded_uploads(LandingTables(spark, source_dir)).where("reason IS NULL").drop("reason")
+
+
 def load_report_folder(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decode real report files (xlsx, xls, csv) and upsert their visitor counts into staging.tourism_monthly.
 
@@ -229,9 +240,7 @@ def load_report_folder(spark: SparkSession, source_dir: str) -> DataFrame:
     be decoded stop nothing; audit.undecodable_reports names them and why.
     """
     t, wh = LandingTables(spark, source_dir), Warehouse(spark)
-    uploads = t.report_uploads.where(rp.file_extension(F.col("file_path")).isin(*rp.REPORT_EXTENSIONS))
-    decoded = wh.publish_table(
-        decode_with_reasons(uploads.withColumnRenamed("file_path", "path")), "staging", "report_cells").read(spark)
+    decoded = wh.publish_table(_decoded_uploads(t), "staging", "report_cells").read(spark)
     wh.publish_table(decoded.where("reason IS NOT NULL").select("file_path", "reason"), "audit", "undecodable_reports")
     files = t.report_uploads.select("file_path", "region_tag", F.length("content").cast("bigint").alias("size_bytes"), "modified_at")
     cells = decoded.where("reason IS NULL").drop("reason")

@@ -7,11 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from meteovisit.operators import cleaning, rollups
-from meteovisit.operators.payloads import validate_weather_payloads
-from meteovisit.operators.upsert import upsert
 from meteovisit.plans.core import publish_marts
 from meteovisit.plans.reports import load_reports
-from meteovisit.plans.weather import publish_weather_batch
+from meteovisit.plans.weather import load_weather
 from meteovisit.sources.tables import LandingTables
 from meteovisit.sources.warehouse import Warehouse
 
@@ -33,9 +31,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, fail_on_check: bool
 
     # 1. keyed loads into staging
     p_tourism = load_reports(t, t.tourism_monthly, wh)
-    wh.publish_table(validate_weather_payloads(t.weather_payloads), "audit", "payload_quarantine")
-    weather = upsert(t.weather_daily, publish_weather_batch(t, wh), ["region", "dt"])
-    p_weather = wh.publish_table(weather, "staging", "weather_daily")
+    p_weather = load_weather(t.weather_payloads, t.locations, t.weather_daily, wh)
 
     # 2. core layer over the staging tables as the loads left them
     staged_tourism = p_tourism.read(spark)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteovisit.operators import payloads as pl
 from meteovisit.operators.upsert import upsert
 from meteovisit.sources.tables import LandingTables
-from meteovisit.sources.warehouse import Warehouse
+from meteovisit.sources.warehouse import Published, Warehouse
 
 
 def validate_weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,27 +58,21 @@ def plan_missing_weather_requests(spark: SparkSession, source_dir: str, start: s
     return pl.plan_missing_weather_requests(pl.plan_weather_requests(t.locations, start, end), t.weather_payloads)
 
 
-def weather_batch(t: LandingTables) -> DataFrame:
-    """Daily rows of the latest valid responses, keyed by region and day."""
-    daily = pl.summarise_daily_weather(t.weather_payloads)
-    regions = t.locations.select("location_id", "region")
-    return daily.join(regions, "location_id").select("region", "dt", *pl.DAILY_MEASURES)
+def load_weather(payloads: DataFrame, locations: DataFrame, target: DataFrame, wh: Warehouse) -> Published:
+    """Upsert the daily rows of all valid responses into ``target``; published as staging.weather_daily.
 
-
-def publish_weather_batch(t: LandingTables, wh: Warehouse) -> DataFrame:
-    """The batch stored once: an upsert reads it twice, and the response bodies should be read once."""
-    return wh.publish_table(weather_batch(t), "staging", "weather_batch").read(t.spark)
+    Bodies are parsed once, into staging.weather_responses; unusable
+    responses go from there to audit.payload_quarantine and replace nothing.
+    """
+    responses = wh.publish_table(pl.reduce_responses(payloads), "staging", "weather_responses").read(wh.spark)
+    wh.publish_table(pl.unusable_responses(responses), "audit", "payload_quarantine")
+    daily = pl.latest_days(responses.where("reason IS NULL"))
+    batch = daily.join(locations.select("location_id", "region"), "location_id").select("region", "dt", *pl.DAILY_MEASURES)
+    stored = wh.publish_table(batch, "staging", "weather_batch").read(wh.spark)
+    return wh.publish_table(upsert(target, stored, ["region", "dt"]), "staging", "weather_daily")
 
 
 def ingest_weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Turn raw responses into daily rows and upsert them into staging.weather_daily on (region, dt).
-
-    Unusable responses replace nothing and are written to
-    audit.payload_quarantine.  Returns the whole resulting staging table.
-    """
+    """Turn raw responses into daily rows and upsert them into staging.weather_daily on (region, dt)."""
     t = LandingTables(spark, source_dir)
-    wh = Warehouse(spark)
-    wh.publish_table(pl.validate_weather_payloads(t.weather_payloads), "audit", "payload_quarantine")
-    result = upsert(t.weather_daily, publish_weather_batch(t, wh), ["region", "dt"])
-    p = wh.publish_table(result, "staging", "weather_daily")
-    return p.read(spark)
+    return load_weather(t.weather_payloads, t.locations, t.weather_daily, Warehouse(spark)).read(spark)

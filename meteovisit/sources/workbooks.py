@@ -1,7 +1,8 @@
 """Decoding landed visitor reports (xlsx, xls, csv) into the cell table.
 
-Files are read with Spark's ``binaryFile`` source and decoded inside the
-tasks, one file at a time, so the work spreads over the cluster by file.
+Files are read with Spark's ``binaryFile`` source and decoded by a table
+function, one file at a time, so the work spreads over the cluster by file and
+a worker holds a few files, not a whole partition of them.
 The result is the cell table ``file_path, sheet_idx, row_idx, cells``:
 every sheet as a headerless grid, keeping physical row numbers and ragged
 rows, which is what header detection needs.
@@ -18,12 +19,11 @@ import zipfile
 from collections import Counter
 import xml.etree.ElementTree as ET
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteovisit.operators.reports import REPORT_EXTENSIONS, file_extension
+from meteovisit.operators.reports import REPORT_EXTENSIONS
 from meteovisit.sources import legacy_xls
 
 CELL_TABLE_SCHEMA = "file_path string, sheet_idx int, row_idx long, cells array<string>"
@@ -36,10 +36,17 @@ _OLE2_MAGIC = b"\xd0\xcf\x11\xe0"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
+def _any_case(extension: str) -> str:
+    return "".join(f"[{c}{c.upper()}]" for c in extension)
+
+
 def list_landing_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """Report files under ``folder`` (xlsx, xls, csv in any case) with their bytes, path order kept for loading."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
-    return files.filter(file_extension(F.col("path")).isin(*REPORT_EXTENSIONS))
+    """Report files under ``folder`` (xlsx, xls, csv in any case); their bytes are read only if ``content`` is used.
+
+    The names are matched while the folder is listed, so other files are never opened.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    return reader.option("pathGlobFilter", f"*.{{{','.join(map(_any_case, REPORT_EXTENSIONS))}}}").load(folder)
 
 
 def _column_index(letters: str) -> int:
@@ -67,6 +74,8 @@ def _render_number(text: str) -> str:
 # Built-in number formats that show dates or times (ECMA-376 numFmtId 14-22 and 45-47).
 _BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 _EXCEL_EPOCH = dt.date(1899, 12, 30)
+# Workbooks that count days from 1904 show serials this much smaller.
+_DAYS_TO_1904 = 1462
 
 
 def _is_date_format(code: str) -> bool:
@@ -90,9 +99,9 @@ def _date_styles(z: zipfile.ZipFile, names: set) -> set[int]:
     return dated
 
 
-def _render_date(serial_text: str) -> str:
-    """An Excel date serial (1900 system) as ``yyyy-MM-dd``, or ``yyyy-MM-dd HH:mm:ss`` with a time part."""
-    serial = float(serial_text)
+def _render_date(serial_text: str, from_1904: bool = False) -> str:
+    """An Excel date serial as ``yyyy-MM-dd``, or ``yyyy-MM-dd HH:mm:ss`` with a time part."""
+    serial = float(serial_text) + (_DAYS_TO_1904 if from_1904 else 0)
     day = _EXCEL_EPOCH + dt.timedelta(days=int(serial))
     seconds = round((serial - int(serial)) * 86400)
     if seconds:
@@ -119,6 +128,7 @@ def xlsx_sheets(data: bytes):
             target = rel.get("Target", "")
             rels[rel.get("Id")] = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
     workbook = ET.fromstring(z.read("xl/workbook.xml"))
+    from_1904 = any(p.get("date1904") in ("1", "true") for p in workbook.iter(f"{_MAIN_NS}workbookPr"))
     for sheet_idx, sheet in enumerate(workbook.iter(f"{_MAIN_NS}sheet")):
         part = rels.get(sheet.get(f"{_REL_NS}id"), f"xl/worksheets/sheet{sheet_idx + 1}.xml")
         root = ET.fromstring(z.read(part))
@@ -143,7 +153,7 @@ def xlsx_sheets(data: bytes):
                 elif kind in ("str", "e"):
                     value = v.text
                 elif int(c.get("s", "0")) in dated:
-                    value = _render_date(v.text)
+                    value = _render_date(v.text, from_1904)
                 else:
                     value = _render_number(v.text)
                 values[col] = value
@@ -167,14 +177,17 @@ def xls_sheets(data: bytes):
         yield sheet_idx, row_idx, [render(values.get(i)) for i in range(max(values) + 1)]
 
 
-def csv_sheet(data: bytes):
-    """A CSV report as one sheet; empty fields are empty cells.  UTF-8 (with or without BOM), else cp1251."""
+def csv_sheet(data: bytes, delimiter: str | None = None):
+    """A CSV report as one sheet; empty fields are empty cells.  UTF-8 (with or without BOM), else cp1251.
+
+    Without a ``delimiter`` it is guessed from the whole file.  Fields may be of any length.
+    """
     try:
         text = data.decode("utf-8-sig")
     except UnicodeDecodeError:
         text = data.decode("cp1251")
-    delimiter = _guess_delimiter(text)
-    for row_idx, row in enumerate(csv.reader(io.StringIO(text), delimiter=delimiter)):
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))
+    for row_idx, row in enumerate(csv.reader(io.StringIO(text, newline=""), delimiter=delimiter or _guess_delimiter(text))):
         cells = [v if v != "" else None for v in row]
         while cells and cells[-1] is None:
             cells.pop()
@@ -187,56 +200,65 @@ def _guess_delimiter(text: str, candidates: str = ",;\t") -> str:
     All lines count, so notes above a table don't decide; comma wins ties.
     """
     def table_size(delimiter: str) -> int:
-        widths = Counter(len(row) for row in csv.reader(io.StringIO(text), delimiter=delimiter))
+        widths = Counter(len(row) for row in csv.reader(io.StringIO(text, newline=""), delimiter=delimiter))
         return max(((width - 1) * rows for width, rows in widths.items()), default=0)
 
     return max(candidates, key=table_size)
 
 
-def decode_file(path: str, data: bytes):
-    """Rows of one report file, chosen by content (zip or OLE2 signature) and then by extension."""
+def decode_file(data: bytes, delimiter: str | None = None):
+    """Rows of one report file, chosen by its content: zip or OLE2 signature, else CSV."""
     if data[:4] == _ZIP_MAGIC:
         return xlsx_sheets(data)
     if data[:4] == _OLE2_MAGIC:
         return xls_sheets(data)
-    return csv_sheet(data)
+    return csv_sheet(data, delimiter)
 
 
-def decode_workbooks(files: DataFrame, strip_prefix: str | None = None) -> DataFrame:
+def decode_workbooks(files: DataFrame, strip_prefix: str | None = None, delimiter: str | None = ",") -> DataFrame:
     """Decode ``binaryFile`` rows (``path``, ``content``) into the cell table.
 
     ``file_path`` is the file's path with ``strip_prefix`` removed, so it
-    matches the file listing the reports were catalogued under.  Files that
+    matches the file listing the reports were catalogued under.  CSV files
+    use ``delimiter``; with None it is guessed file by file.  Files that
     can't be decoded give no rows; :func:`undecodable_files` lists them.
     """
-    return decode_with_reasons(files, strip_prefix).where("reason IS NULL").drop("reason")
+    return decode_with_reasons(files, strip_prefix, delimiter).where("reason IS NULL").drop("reason")
 
 
-def undecodable_files(files: DataFrame, strip_prefix: str | None = None) -> DataFrame:
+def undecodable_files(files: DataFrame, strip_prefix: str | None = None, delimiter: str | None = ",") -> DataFrame:
     """``file_path`` and ``reason`` of the files that :func:`decode_workbooks` leaves out."""
-    return decode_with_reasons(files, strip_prefix).where("reason IS NOT NULL").select("file_path", "reason")
+    return decode_with_reasons(files, strip_prefix, delimiter).where("reason IS NOT NULL").select("file_path", "reason")
 
 
-def decode_with_reasons(files: DataFrame, strip_prefix: str | None = None) -> DataFrame:
-    """The cell table with ``reason``: NULL, or why a file, then a single row without cells, can't be decoded."""
-    def decode(batches):
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                name = path[len(strip_prefix):] if strip_prefix and path.startswith(strip_prefix) else path
-                try:
-                    out += [(name, *row, None) for row in decode_file(path, bytes(content))]
-                except Exception as error:  # whatever a damaged upload does to a parser, the other files go on
-                    out.append((name, -1, -1, [], f"{type(error).__name__}: {error}"))
-            yield pd.DataFrame(out, columns=["file_path", "sheet_idx", "row_idx", "cells", "reason"])
+class _DecodeReport:
+    """Table function: the rows of one file, or a single row with the reason why it can't be decoded."""
+
+    def eval(self, path: str, content: bytes, delimiter: str | None):
+        try:
+            rows = list(decode_file(bytes(content), delimiter))
+        except Exception as error:  # whatever a damaged upload does to a parser, the other files go on
+            yield path, -1, -1, [], f"{type(error).__name__}: {error}"
+        else:
+            for row in rows:
+                yield path, *row, None
 
-    return files.select("path", "content").mapInPandas(decode, f"{CELL_TABLE_SCHEMA}, reason string")
+
+def decode_with_reasons(files: DataFrame, strip_prefix: str | None = None, delimiter: str | None = ",") -> DataFrame:
+    """The cell table with ``reason``: NULL, or why a file, then a single row without cells, can't be decoded."""
+    name = F.col("path")
+    if strip_prefix:
+        name = F.when(name.startswith(strip_prefix), F.substring(name, len(strip_prefix) + 1, 1 << 30)).otherwise(name)
+    decode = F.udtf(_DecodeReport, returnType=f"{CELL_TABLE_SCHEMA}, reason string")
+    named = files.select(name.alias("name"), "content")
+    rows = decode(F.col("name").outer(), F.col("content").outer(), F.lit(delimiter).cast("string"))
+    return named.lateralJoin(rows).drop("name", "content")
 
 
-def decode_report_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+def decode_report_folder(spark: SparkSession, folder: str, recursive: bool = True, delimiter: str | None = ",") -> DataFrame:
     """Every sheet of every report under ``folder``; ``file_path`` is relative to the folder."""
     files = list_landing_files(spark, folder, recursive)
-    return decode_workbooks(files, strip_prefix=_folder_uri(spark, folder))
+    return decode_workbooks(files, _folder_uri(spark, folder), delimiter)
 
 
 def _folder_uri(spark: SparkSession, folder: str) -> str:

@@ -4,7 +4,9 @@ import io
 import os
 import zipfile
 
-from meteovisit.sources.workbooks import csv_sheet, decode_report_folder, decode_workbooks, undecodable_files, xlsx_sheets
+from meteovisit.sources.workbooks import (
+    csv_sheet, decode_report_folder, decode_workbooks, list_landing_files, undecodable_files, xlsx_sheets,
+)
 
 _WB = ('<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
        'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
@@ -94,3 +96,32 @@ def test_one_damaged_file_stops_nothing(spark):
     assert [r.cells for r in decode_workbooks(files).orderBy("row_idx").collect()] == [["year", "month"], ["2021", "3"]]
     (bad,) = undecodable_files(files).collect()
     assert bad.file_path == "b.xlsx" and "BadZipFile" in bad.reason
+
+
+def test_comma_files_keep_semicolons_in_their_notes_and_long_fields():
+    # made-up report: every row's note holds more semicolons than the table has commas
+    note = "rain; wind; two buses; a fair; no boats"
+    long_note = "x" * 1_000_000
+    text = "Year,Month,Visitors,Notes\r\n" + "".join(f'2021,{m},{m * 100},"{note}"\r\n' for m in range(1, 13)) + f'2022,1,5,"{long_note}"'
+    rows = [cells for _, _, cells in csv_sheet(text.encode(), ",")]
+    assert rows[1] == ["2021", "1", "100", note] and rows[-1] == ["2022", "1", "5", long_note] and len(rows) == 14
+
+
+def test_workbooks_may_count_days_from_1904():
+    workbook = _WB.replace("<sheets>", '<workbookPr date1904="1"/><sheets>')
+    styles = ('<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+              '<cellXfs count="1"><xf numFmtId="14"/></cellXfs></styleSheet>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for name, part in (("xl/workbook.xml", workbook), ("xl/styles.xml", styles), ("xl/worksheets/sheet1.xml", _S2.replace(
+                '<c r="B2" t="b"><v>1</v></c>', '<c r="B2"><v>42795</v></c>')), ("xl/worksheets/sheet2.xml", _S2)):
+            z.writestr(name, part)
+    assert next(xlsx_sheets(buf.getvalue())) == (0, 1, [None, "2021-03-02", "x"])
+
+
+def test_files_with_other_extensions_are_not_listed(spark, scratch_dir):
+    for name in ("a.CSV", "b.xls", "c.XlSx", "d.txt", "xcsv", "e.csv.bak"):
+        with open(os.path.join(scratch_dir, name), "w") as fh:
+            fh.write("1")
+    files = list_landing_files(spark, scratch_dir)
+    assert {os.path.basename(r.path) for r in files.select("path").collect()} == {"a.CSV", "b.xls", "c.XlSx"}
