@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meteovisit.operators import payloads as pl
 from meteovisit.operators.upsert import upsert
+from meteovisit.sources.archive import AnswerStore, Archive, ask_until_valid, recorded_archive
 from meteovisit.sources.tables import LandingTables
 from meteovisit.sources.warehouse import Published, Warehouse
 
@@ -76,3 +79,25 @@ def ingest_weather_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turn raw responses into daily rows and upsert them into staging.weather_daily on (region, dt)."""
     t = LandingTables(spark, source_dir)
     return load_weather(t.weather_payloads, t.locations, t.weather_daily, Warehouse(spark)).read(spark)
+
+
+def backfill_weather(spark: SparkSession, source_dir: str, start: str = "2015-01-01", end: str = "2024-12-31",
+                     archive: Archive | None = None, months_at_once: int = 1200) -> DataFrame:
+    """Ask the archive for every wanted day without a valid response, store all answers and load old and new together.
+
+    Without ``archive`` the recorded answers of the landing folder
+    (archive_answers) stand for it.  Answers last in the warehouse, apart for
+    each landing folder, so a later run asks only for what is still missing;
+    for a live archive, set ``months_at_once`` to 1 to keep each month as it
+    ends.  Requests left without a valid answer go to
+    audit.unanswered_requests and stop nothing.
+    """
+    t, wh = LandingTables(spark, source_dir), Warehouse(spark)
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    store = AnswerStore(spark, f"{wh.root}/raw/archive_answers/{source}")
+    planned = pl.plan_missing_weather_requests(pl.plan_weather_requests(t.locations, start, end), t.weather_payloads)
+    planned = wh.publish_table(planned, "staging", "missing_requests").read(spark)
+    missing = lambda: pl.plan_missing_weather_requests(planned, store.read())
+    ask_until_valid(missing, store, archive or recorded_archive(t.archive_answers), months_at_once=months_at_once)
+    wh.publish_table(missing(), "audit", "unanswered_requests")
+    return load_weather(t.weather_payloads.unionByName(store.read()), t.locations, t.weather_daily, wh).read(spark)

@@ -65,6 +65,14 @@ WEATHER_PAYLOADS = _schema(
     ("body", StringType()),
 )
 
+ARCHIVE_ANSWERS = _schema(
+    ("location_id", LongType()),
+    ("start_date", DateType()),
+    ("attempt", IntegerType()),
+    ("http_status", IntegerType()),
+    ("body", StringType()),
+)
+
 WEATHER_DAILY = _schema(
     ("region", StringType()),
     ("dt", DateType()),
@@ -98,6 +106,7 @@ RAW_TABLES = {
     "report_cells": REPORT_CELLS,
     "report_uploads": REPORT_UPLOADS,
     "weather_payloads": WEATHER_PAYLOADS,
+    "archive_answers": ARCHIVE_ANSWERS,
     "weather_daily": WEATHER_DAILY,
     "tourism_monthly": TOURISM_MONTHLY,
     "weather_bins": WEATHER_BINS,

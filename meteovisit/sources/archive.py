@@ -109,6 +109,60 @@ def fetch_and_store(spark: SparkSession, requests: DataFrame, folder: str, fetch
     return spark.read.schema(WEATHER_PAYLOADS).parquet(run_dir)
 
 
+# Answers a frame of requests, asked for the n-th time, with rows shaped like the raw payload table.
+Archive = Callable[[DataFrame, int], DataFrame]
+
+
+def live_archive(fetch: Fetcher | None = None, requests_per_second: float | None = 2.0, tasks: int = 1) -> Archive:
+    """The archive behind ``fetch``, called at a capped rate."""
+    return lambda requests, attempt: fetch_weather_payloads(requests, fetch, requests_per_second, tasks)
+
+
+def recorded_archive(answers: DataFrame) -> Archive:
+    """An archive that repeats recorded answers: for the n-th time it is asked, those with ``attempt`` n."""
+    def ask(requests: DataFrame, attempt: int) -> DataFrame:
+        key = ["location_id", "start_date"]
+        answer = answers.where(F.col("attempt") == attempt).select(*key, "http_status", "body").dropDuplicates(key)
+        return requests.join(answer, key).withColumn("fetched_at", F.current_timestamp()).withColumn(
+            "payload_id", F.xxhash64(*key, "fetched_at", F.lit(attempt))).select([f.name for f in WEATHER_PAYLOADS.fields])
+
+    return ask
+
+
+class AnswerStore:
+    """Raw responses of all runs in one folder, written month by month so that a stopped run keeps whole months."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def read(self) -> DataFrame:
+        """Everything stored so far; no rows before the first answer."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], WEATHER_PAYLOADS)
+        return self.spark.read.schema(WEATHER_PAYLOADS).parquet(self.folder)
+
+    def add(self, answers: DataFrame) -> None:
+        answers.write.mode("append").parquet(self.folder)
+
+
+def ask_until_valid(missing: Callable[[], DataFrame], store: AnswerStore, archive: Archive, tries: int = 3, months_at_once: int = 1) -> None:
+    """Send the requests of ``missing()`` until each has a valid answer, ``tries`` times at most; store every answer.
+
+    ``missing`` plans anew from what is stored, so a request is repeated only
+    while it lacks a valid answer.  Each Spark job covers ``months_at_once``
+    calendar months and stores its answers as it ends: a run that is stopped
+    and started again asks only for what the finished jobs left open.
+    """
+    for attempt in range(1, tries + 1):
+        requests = missing()
+        month = F.trunc("start_date", "month")
+        months = sorted(r[0] for r in requests.select(month).distinct().collect())  # calendar months, whatever the size
+        for first in range(0, len(months), months_at_once):
+            span = months[first:first + months_at_once]
+            store.add(archive(requests.where(month.between(span[0], span[-1])), attempt))
+
+
 # Tasks run this module's functions in Python workers; shipping them by value
 # means a worker does not need the package on its own import path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
