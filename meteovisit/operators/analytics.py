@@ -239,6 +239,23 @@ def visitor_share_by_region(tourism: DataFrame) -> DataFrame:
     )
 
 
+def _unusual_weather(fact: DataFrame) -> DataFrame:
+    """Months with weather beside the ``usual`` visitors of their region and calendar month over all years.
+
+    ``t`` and ``p`` say how much warmer and wetter than usual a month was.
+    Groups of a single month or without visitors are left out.
+    """
+    usual = Window.partitionBy("region", F.month("month_start"))
+    return (
+        fact.where("avg_temp_c IS NOT NULL")
+        .withColumns({"rows": F.count(F.lit(1)).over(usual), "usual": F.avg("tourists_total").over(usual),
+                      "t": F.col("avg_temp_c") - F.avg("avg_temp_c").over(usual),
+                      "p": F.col("precipitation_mm_sum") - F.avg("precipitation_mm_sum").over(usual)})
+        .where("rows >= 2 AND usual > 0")
+        .select("region", "month_start", "tourists_total", season(F.month("month_start")).alias("season"), "usual", "t", "p")
+    )
+
+
 def season_adjusted_weather_effect(fact: DataFrame) -> DataFrame:
     """How unusually warm or wet months change visitor numbers, per season.
 
@@ -248,16 +265,7 @@ def season_adjusted_weather_effect(fact: DataFrame) -> DataFrame:
     sums what a least-squares fit through the origin needs.  Coefficients are
     NULL when temperature and rainfall can't be told apart.
     """
-    usual = Window.partitionBy("region", F.month("month_start"))
-    mean = F.avg("tourists_total").over(usual)
-    moves = (
-        fact.where("avg_temp_c IS NOT NULL")
-        .withColumns({"rows": F.count(F.lit(1)).over(usual), "usual": mean,
-                      "t": F.col("avg_temp_c") - F.avg("avg_temp_c").over(usual),
-                      "p": F.col("precipitation_mm_sum") - F.avg("precipitation_mm_sum").over(usual)})
-        .where("rows >= 2 AND usual > 0")
-        .select(season(F.month("month_start")).alias("season"), "t", "p", (F.col("tourists_total") / F.col("usual") - 1).alias("v"))
-    )
+    moves = _unusual_weather(fact).select("season", "t", "p", (F.col("tourists_total") / F.col("usual") - 1).alias("v"))
     pairs = {a + b: F.sum(F.col(a) * F.col(b)) for a, b in ("tt", "pp", "tp", "tv", "pv", "vv")}
     sums = moves.groupBy("season").agg(F.count(F.lit(1)).alias("n"), *[c.alias(name) for name, c in pairs.items()])
     fitted = (F.col("vv") > 0) & (F.expr("tt * pp - tp * tp") > F.expr("1e-12D * tt * pp"))
@@ -268,3 +276,43 @@ def season_adjusted_weather_effect(fact: DataFrame) -> DataFrame:
         .select("season", "n", "visitors_per_degree", "visitors_per_mm",
                 F.expr("(visitors_per_degree * tv + visitors_per_mm * pv) / nullif(vv, 0)").alias("r2"))
     )
+
+
+def weather_adjusted_visitors(fact: DataFrame) -> DataFrame:
+    """How many visitors unusual weather brought or cost each region-month, and the figure without them.
+
+    The effect comes from :func:`season_adjusted_weather_effect`; it is NULL,
+    as is the adjusted figure, in seasons for which no effect could be fitted.
+    """
+    effect = season_adjusted_weather_effect(fact).select("season", "visitors_per_degree", "visitors_per_mm")
+    brought = F.col("usual") * (F.col("visitors_per_degree") * F.col("t") + F.col("visitors_per_mm") * F.col("p"))
+    return _unusual_weather(fact).join(effect, "season", "left").withColumn("weather_visitors", brought).select(
+        "region", "month_start", "tourists_total", F.col("usual").alias("usual_visitors"), "weather_visitors",
+        (F.col("tourists_total") - F.col("weather_visitors")).alias("adjusted_visitors"))
+
+
+def implausible_visitor_figures(clean: DataFrame, factor: int = 10, least_others: int = 3) -> DataFrame:
+    """Visitor figures that are probably typing or reading errors, with the reasons.
+
+    A figure is compared with the median of the region's other years in the
+    same calendar month; ``factor`` stands for one digit too many or too few.
+    With fewer than ``least_others`` other years there is no usual figure.
+    """
+    same_month = Window.partitionBy("region", F.month("month_start"))
+    total, usual = F.col("tourists_total"), F.col("usual_visitors")
+    figures = F.collect_list(F.struct("month_start", "tourists_total")).over(same_month)
+    others = F.array_sort(F.array_compact(F.transform(
+        F.filter(figures, lambda r: r["month_start"] != F.col("month_start")), lambda r: r["tourists_total"])))
+    middle = lambda shift: F.get("others", F.floor((F.size("others") - shift) / 2).cast("int"))
+    reason = lambda name, test: F.when(test, name)
+    return (
+        clean.withColumn("others", others)
+        .withColumn("usual_visitors", F.when(F.size("others") >= least_others, (middle(1) + middle(0)) / F.lit(2.0)))
+        .withColumn("reasons", F.array_compact(F.array(
+            reason("negative", total < 0),
+            reason("part_above_total", F.greatest("female_count", "male_count") > total),
+            reason("too_high", (usual > 0) & (total >= factor * usual)),
+            reason("too_low", (usual > 0) & (usual >= factor * total)))))
+        .where(F.size("reasons") > 0)
+        .select("region", "month_start", "tourists_total", "female_count", "male_count", "usual_visitors", "reasons")
+    )

@@ -172,3 +172,13 @@ def heavy_hitter_locations(spark: SparkSession, source_dir: str) -> DataFrame:
 def season_adjusted_weather_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """What a warmer or wetter month than usual does to visitor numbers, per season."""
     return an.season_adjusted_weather_effect(mart_fact_tourism_weather(spark, source_dir))
+
+
+def weather_adjusted_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitors that unusual weather brought or cost each region and month, and the figure in usual weather."""
+    return an.weather_adjusted_visitors(mart_fact_tourism_weather(spark, source_dir))
+
+
+def implausible_visitor_figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitor figures that are probably errors, such as a lost digit, before they reach the dashboards."""
+    return an.implausible_visitor_figures(tourism_clean_frame(_t(spark, source_dir)))

@@ -202,3 +202,38 @@ fit AS (
 SELECT season, n, per_degree AS visitors_per_degree, per_mm AS visitors_per_mm, (per_degree * tv + per_mm * pv) / vv AS r2
 FROM fit
 """
+
+WEATHER_ADJUSTED_VISITORS_SQL = f"""
+WITH fact AS ({MART_FACT_TOURISM_WEATHER_SQL}),
+effect AS ({SEASON_ADJUSTED_WEATHER_EFFECT_SQL}),
+usual AS (
+  SELECT region, month(month_start) AS m, avg(tourists_total) AS visitors, avg(avg_temp_c) AS temp, avg(precipitation_mm_sum) AS rain
+  FROM fact WHERE avg_temp_c IS NOT NULL GROUP BY ALL HAVING count(*) >= 2 AND avg(tourists_total) > 0
+),
+months AS (
+  SELECT f.region, month_start, tourists_total, visitors, {_SEASON} AS season, avg_temp_c - temp AS t, precipitation_mm_sum - rain AS p
+  FROM fact f JOIN usual u ON f.region IS NOT DISTINCT FROM u.region AND month(month_start) = m WHERE avg_temp_c IS NOT NULL
+)
+SELECT region, month_start, tourists_total, visitors AS usual_visitors,
+       visitors * (visitors_per_degree * t + visitors_per_mm * p) AS weather_visitors,
+       tourists_total - visitors * (visitors_per_degree * t + visitors_per_mm * p) AS adjusted_visitors
+FROM months LEFT JOIN effect USING (season)
+"""
+
+IMPLAUSIBLE_VISITOR_FIGURES_SQL = f"""
+WITH t AS ({CLEAN_TOURISM_MONTHLY_SQL}),
+usual AS (
+  SELECT a.region, a.month_start, CASE WHEN count(b.tourists_total) >= 3 THEN median(b.tourists_total) END AS usual_visitors
+  FROM t a LEFT JOIN t b ON a.region = b.region AND month(a.month_start) = month(b.month_start) AND a.month_start <> b.month_start
+  GROUP BY ALL
+),
+judged AS (
+  SELECT t.region, t.month_start, tourists_total, female_count, male_count, usual_visitors, list_filter([
+    CASE WHEN tourists_total < 0 THEN 'negative' END,
+    CASE WHEN greatest(female_count, male_count) > tourists_total THEN 'part_above_total' END,
+    CASE WHEN usual_visitors > 0 AND tourists_total >= 10 * usual_visitors THEN 'too_high' END,
+    CASE WHEN usual_visitors > 0 AND usual_visitors >= 10 * tourists_total THEN 'too_low' END], lambda x: x IS NOT NULL) AS reasons
+  FROM t JOIN usual USING (region, month_start)
+)
+SELECT * FROM judged WHERE len(reasons) > 0
+"""

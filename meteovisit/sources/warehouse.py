@@ -1,7 +1,7 @@
 """Publishing tables and views into a layered warehouse (staging, core, marts, audit).
 
 Each publish writes a complete new version folder and only then points the
-catalog table at it, so a reader sees the old or the new table and never a
+catalog's name at it, so a reader sees the old or the new table and never a
 mix; a failed write leaves the old version in place.  A job may therefore
 read the table it replaces.  Row counts are observed during the write
 instead of a second pass over the data.
@@ -84,19 +84,21 @@ class Warehouse:
     def ensure_namespace(self, layer: str) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
 
-    def _point(self, layer: str, name: str, location: str, schema=None) -> None:
-        """Point the catalog table at ``location`` in one catalog operation when the schema is unchanged."""
+    def _point(self, layer: str, name: str, location: str) -> None:
+        """Let readers of ``layer.name`` see the files at ``location``.
+
+        The name is a view over one version's files and is replaced in a
+        single catalog statement, so readers find it throughout, even when the
+        columns change.
+        """
+        self._show(layer, name, f"SELECT * FROM parquet.`{location}`")
+
+    def _show(self, layer: str, name: str, sql: str) -> None:
         self.ensure_namespace(layer)
         ident = f"`{layer}`.`{name}`"
-        if self.spark.catalog.tableExists(f"{layer}.{name}"):
-            if self._is_view(layer, name):
-                self.spark.sql(f"DROP VIEW IF EXISTS {ident}")
-            elif schema is not None and self.spark.table(ident).schema == schema:
-                self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
-                return
-            else:
-                self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
-        self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{location}'")
+        if self.spark.catalog.tableExists(f"{layer}.{name}") and not self._is_view(layer, name):
+            self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {ident} AS {sql}")
 
     def _is_view(self, layer: str, name: str) -> bool:
         return self.spark.catalog.getTable(f"{layer}.{name}").tableType == "VIEW"
@@ -117,17 +119,13 @@ class Warehouse:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
         rows = int(obs.get["rows"])
         written = self.spark.read.parquet(location).schema
-        self._point(layer, name, location, written)
+        self._point(layer, name, location)
         return Published(layer, name, "table", rows, location, written)
 
     def publish_view(self, sql: str, layer: str, name: str) -> Published:
         """Create or replace the view ``layer.name`` defined by ``sql`` over published tables."""
-        self.ensure_namespace(layer)
-        ident = f"`{layer}`.`{name}`"
-        if self.spark.catalog.tableExists(f"{layer}.{name}") and not self._is_view(layer, name):
-            self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {ident} AS {sql}")
-        rows = self.spark.table(ident).count()
+        self._show(layer, name, sql)
+        rows = self.spark.table(f"`{layer}`.`{name}`").count()
         return Published(layer, name, "view", rows)
 
     # --------------------------------------------------------------- read

@@ -23,6 +23,8 @@ CASES = [
     ("region_month_panel", analytics.region_month_panel, analytics_sql.REGION_MONTH_PANEL_SQL),
     ("interpolate_missing_days", analytics.interpolate_missing_days, analytics_sql.INTERPOLATE_MISSING_DAYS_SQL),
     ("visitor_share_by_region", analytics.visitor_share_by_region, analytics_sql.VISITOR_SHARE_BY_REGION_SQL),
+    ("weather_adjusted_visitors", analytics.weather_adjusted_visitors, analytics_sql.WEATHER_ADJUSTED_VISITORS_SQL),
+    ("implausible_visitor_figures", analytics.implausible_visitor_figures, analytics_sql.IMPLAUSIBLE_VISITOR_FIGURES_SQL),
 ]
 
 

@@ -27,3 +27,18 @@ def test_refresh_publishes_the_fact_of_the_loaded_staging_tables(spark, sf_small
     verdicts = {r["check_name"]: r["failures"] for r in Warehouse(spark).table("audit", "quality_report").collect()}
     assert len(verdicts) == 10
     assert verdicts["unique_dim_weather_bins_bin_name"] == 1
+
+
+def test_readers_find_a_table_while_its_columns_change(spark, monkeypatch):
+    wh, seen = Warehouse(spark), []
+    wh.publish_table(spark.range(3), "staging", "changing")
+    run = type(spark).sql
+
+    def watched(session, statement, *args, **kwargs):
+        result = run(session, statement, *args, **kwargs)
+        seen.append(spark.catalog.tableExists("staging.changing") and spark.table("staging.changing").count())
+        return result
+
+    monkeypatch.setattr(type(spark), "sql", watched)
+    wh.publish_table(spark.range(5).selectExpr("id", "id * 2 AS twice"), "staging", "changing")
+    assert set(seen) <= {3, 5} and seen[-1] == 5 and wh.table("staging", "changing").columns == ["id", "twice"]
