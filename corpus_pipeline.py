@@ -26,8 +26,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of 50 words or more that an earlier document holds; documents left without a word go."""
     cut = line_runs.remove_repeated_runs(docs, least_words=50)
     whole = F.col("removed_words") == 0
-    return cut.where(whole | (F.size("removed_lines") < F.col("n_lines"))).withColumn(
-        "n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
+    kept = cut.where(whole | (F.size("removed_lines") < F.col("n_lines")))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text")))
+    return kept.select(docs.columns)
 
 
 def _distinct_rows(docs: DataFrame) -> DataFrame:
