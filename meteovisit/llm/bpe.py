@@ -15,7 +15,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -131,19 +131,21 @@ def encode_documents(documents: DataFrame, vocabulary_path: str | None = None) -
     """
     shared = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value)
         encoder = shared.value["encoder"]
-        for frame in frames:
-            for start in range(0, len(frame), ROWS_PER_FRAME):
-                part = frame.iloc[start : start + ROWS_PER_FRAME]
-                ids = [encoder.encode(text) for text in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "n_tokens": [len(i) // 4 for i in ids],
-                                    "decoded": [encoder.decode(i) for i in ids]})
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_PER_FRAME):
+                part = batch.slice(start, ROWS_PER_FRAME)
+                ids = [encoder.encode(text) for text in part.column("text").to_pylist()]
+                # doc_id stays as it came: in pandas, a null beside it would round large ids
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()),
+                     pa.array([encoder.decode(i) for i in ids], pa.string())], names=["doc_id", "ids", "n_tokens", "decoded"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select(F.col("doc_id"), text_or_empty().alias("text")).mapInPandas(
+    return documents.select(F.col("doc_id"), text_or_empty().alias("text")).mapInArrow(
         encode, f"doc_id {kind}, ids binary, n_tokens long, decoded string")
 
 

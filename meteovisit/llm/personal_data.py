@@ -59,7 +59,7 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
         at = text.find("@", done)
     if not re.search("[0-9]", text):
         return spans
-    spans += [(1, m.start(), m.end()) for m in ADDRESS.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [(1, m.start(), m.end()) for m in ADDRESS.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if 13 <= m.end() - m.start() <= 40:
             digits = re.sub("[ -]", "", m[0])

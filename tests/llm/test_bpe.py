@@ -28,6 +28,12 @@ def test_documents_encode_like_the_library_and_decode_to_themselves(spark, libra
     assert bpe.encode_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_ids_stay_exact_beside_null(spark):
+    large = 2**53 + 1
+    rows = bpe.encode_documents(documents(spark, PROSE[:2], ids=[large, None]).coalesce(1)).collect()
+    assert {r.doc_id for r in rows} == {large, None}
+
+
 def test_merging_takes_the_leftmost_lowest_rank():
     pick = random.Random(3)
     ranks = {(a, b): i for i, (a, b) in enumerate(pick.sample([(a, b) for a in range(12) for b in range(12)], 60))}

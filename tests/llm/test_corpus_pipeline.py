@@ -40,6 +40,14 @@ def test_every_stage_takes_an_empty_table(spark):
     assert [stage(spark, docs, "").count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
 
 
+def test_the_chain_runs_on_a_folder_without_extra_columns(spark, scratch_dir):
+    passage = " ".join(PROSE)
+    texts = [f"Entry {i}: {' '.join(PROSE[i % 4].split()[i % 7:])} Signed {i * 37}." for i in range(20)] + [f"top {passage}", f"low {passage} end", None]
+    documents(spark, texts).select("doc_id", "text", "lang", "source").write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert rows and {r.doc_id for r in rows} <= set(range(22)) and all(len(r.ids) == 4 * r.n_tokens for r in rows)
+
+
 def test_documents_stay_whatever_their_labels_say(spark):
     texts = [*PROSE, "12 34", None]
     for labels in ([None] * 6, ["und"] * 6, ["und", "en"] * 3):

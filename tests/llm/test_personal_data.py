@@ -65,3 +65,8 @@ def test_clean_odd_and_missing_rows(spark):
     rows = personal_data.personal_spans(documents(spark, PROSE + ODD_TEXTS), weights).collect()
     assert len(rows) == len(PROSE + ODD_TEXTS) and not any(r.certain or r.added for r in rows)
     assert personal_data.personal_spans(documents(spark, PROSE).limit(0), weights).count() == 0
+
+
+def test_numbers_of_any_length_are_read():
+    text = "0" * 5000 + ".0.0.1 and " + "9" * 5000 + ".1.1.1"
+    assert (1, 0, 5006) in personal_data.certain_spans(text)
