@@ -1,110 +1,81 @@
 """Removing passages that repeat across documents: every passage stays where it first occurs.
 
-Every word starts a suffix of its text.  Prefix doubling gives each suffix a
-rank for its first 1, 2, 4, ... words, made of two ranks of half the length,
-until suffixes with equal ranks share ``least_words`` words: these are the
-intervals of the corpus's suffix array with so long a common prefix.  A
-member other than the first in corpus order is a later copy.  Ranks are
-hashes, so each text gets them by itself and only their grouping is shared
-work; the intervals need no order among them.
-
-Few suffixes have to meet.  Each one belongs to the least short prefix, its
-anchor, among those inside its ``least_words`` words, and neighbours with the
-same anchor form a block.  Suffixes can be equal only if their anchors are,
-and equal blocks hold equal suffixes, so single suffixes are compared only
-where an anchor stands in blocks that differ.
+Every word starts a suffix of its text.  Suffixes that share their first
+``least_words`` words form an interval of the corpus's suffix array; its
+first member in corpus order is the original, the others are copies.  As in
+prefix doubling, short prefixes are compared first, and only suffixes that
+share one go on to the full length.  Intervals need no order among them:
+grouping by hash takes the place of sorting.
+
+Few suffixes have to meet.  Each belongs to the first word at or behind its
+start that the word's own hash chooses; the short prefix that starts there is
+its anchor.  Neighbours with the same anchor form a block.  Suffixes can be
+equal only if their anchors are, and equal blocks hold equal suffixes, so
+single suffixes are compared only where an anchor stands in blocks that differ.
 """
 
 from __future__ import annotations
 
-import re
-import sys
-from collections.abc import Callable, Iterator
 from decimal import Decimal
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-from xxhash import xxh64_intdigest
 
-from meteovisit.llm.common import row_key, stored, text_or_empty, with_row_key
+from meteovisit.llm.common import GAP_CHARACTERS, bind, row_key, split_words, stored, text_or_empty, with_row_key
 
 DOCUMENT = ["id_key", "text_key"]
 # Splits before every line that holds a word, so blank lines stay with the line above them.
-LINE_START = re.compile(r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])")
-# A word with the white space before it.
-SPACED_WORD = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
-LOW_HALF = np.uint64(2**32 - 1)
-
-
-def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """One rank for each two ranks that follow each other."""
-    both = left[: len(right)] * np.uint64(0x9E3779B97F4A7C15) + right[: len(left)]
-    both ^= both >> np.uint64(32)
-    both *= np.uint64(0xD6E8FEB86659FD93)
-    return both ^ (both >> np.uint64(29))
-
-
-def suffix_ranks(words: np.ndarray, length: int) -> np.ndarray:
-    """Ranks of the suffixes that hold ``length`` words, equal where these words are equal."""
-    ranks, step, result, done = words, 1, None, 0
-    while True:
-        if length & step:
-            result = ranks if result is None else _pair(result, ranks[done:])
-            done += step
-        if done == length:
-            return result
-        ranks = _pair(ranks, ranks[step:])
-        step *= 2
-
-
-def _word_hashes(text: str) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, text.encode().split()), np.uint64)
-
-
-def blocks(text: str, least_words: int) -> tuple[np.ndarray, ...]:
-    """First and last suffix of every block, its anchor's rank and a rank of all its words."""
-    words = _word_hashes(text)
-    if len(words) < least_words:
-        return (np.zeros(0, np.uint64),) * 4
+LINE_START = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
+# Splits after every word, so white space stays with the word behind it.
+WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+# One word in so many starts an anchor.
+ANCHOR_SPACING = 10
+# Stands for a removed word until its line is known to keep others; a mark that the text holds itself is set apart.
+MARK = "﷐"
+REMOVED, OWN = f"{MARK}-", f"{MARK}+"
+NO_PLACES = "cast(array() as array<int>)"
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(split_words(text), lambda word: F.xxhash64(word))
+
+
+def _prefix(words: Column, start: Column, length: Column | int) -> Column:
+    return F.xxhash64(F.slice(words, start + 1, length))
+
+
+def blocks(text: Column, least_words: int) -> Column:
+    """Blocks of suffixes with ``least_words`` words or more: first and last start, the anchor's hash, a hash of all words.
+
+    A suffix without a chosen word in reach is a block and an anchor of its own.
+    """
     length = max(1, least_words // 4)
-    anchors = suffix_ranks(words, length)
-    # the upper half of a rank, then the place counted from behind: the last of equal anchors is the least
-    least, width, reach = (anchors & ~LOW_HALF) | (LOW_HALF - np.arange(len(anchors), dtype=np.uint64)), 1, least_words - length + 1
-    while width < reach:
-        step = min(width, reach - width)
-        least = np.minimum(least[:-step], least[step:])
-        width += step
-    edges = np.flatnonzero(least[1:] != least[:-1])
-    first, last = np.append(0, edges + 1), np.append(edges, len(least) - 1)
-    full = suffix_ranks(words, least_words)
-    # a block is shorter than two full prefixes, so its first and last one hold all its words
-    inside = _pair(_pair(full[first], full[last]), (last - first).astype(np.uint64))
-    return first, last, anchors[(LOW_HALF - (least[first] & LOW_HALF)).astype(np.int64)], inside
-
-
-def _rows_of_texts(
-    documents: DataFrame, inputs: list[str], find: Callable[..., tuple[np.ndarray, ...]], columns: list[StructField],
-) -> DataFrame:
-    """``doc_id``, the document's key and a row for each of the values that ``find`` makes of the ``inputs``."""
-    keys = ["doc_id", *DOCUMENT]
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [find(*values) for values in zip(*(batch.column(i).to_pandas() for i in range(len(keys), batch.num_columns)))]
-            if found:
-                rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-                values = [np.concatenate(parts) for parts in zip(*found)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(i).take(rows) for i in range(len(keys))]
-                    + [pa.array(v.astype(np.int32) if isinstance(c.dataType, IntegerType) else v.view(np.int64))
-                       for v, c in zip(values, columns)], names=keys + [c.name for c in columns])
-
-    return documents.select(*keys, *inputs).mapInArrow(expand, StructType([documents.schema[k] for k in keys] + columns))
+    reach = least_words - length
+
+    def found(words: Column) -> Column:
+        final = F.size(words) - least_words
+        picked = F.array_compact(F.transform(words, lambda word, i: F.when(
+            (F.pmod(word, F.lit(ANCHOR_SPACING)) == 0) & (i <= final + reach), i)))
+
+        def between(edges: Column) -> Column:
+            def near(edge: Column, i: Column) -> Column:
+                first = F.greatest(F.coalesce(F.get(edges, F.when(i > 0, i - 1)) + 1, F.lit(0)), edge - reach)
+                last = F.least(edge, final)
+                return F.when(first <= last, F.struct(
+                    first.alias("start"), last.alias("last"), _prefix(words, edge, length).alias("anchor"),
+                    _prefix(words, first, last - first + least_words).alias("block")))
+
+            def far(edge: Column, i: Column) -> Column:
+                first, last = F.coalesce(F.get(edges, F.when(i > 0, i - 1)) + 1, F.lit(0)), edge - reach - 1
+                return F.when(first <= last, F.transform(F.sequence(first, last), lambda start: bind(
+                    _prefix(words, start, least_words),
+                    lambda whole: F.struct(start.alias("start"), start.alias("last"), whole.alias("anchor"), whole.alias("block")))))
+
+            return F.concat(F.array_compact(F.transform(edges, near)), F.flatten(F.array_compact(F.transform(edges, far))))
+
+        return F.when(final >= 0, bind(F.concat(picked, F.array(final + reach + 1)), between))
+
+    return bind(_word_hashes(text), found)
 
 
 def later_copies(documents: DataFrame) -> DataFrame:
@@ -125,11 +96,11 @@ def _corpus_order() -> Column:
 def repeated_runs(documents: DataFrame, copies: DataFrame, least_words: int = 50) -> DataFrame:
     """Later copies in documents outside ``copies``: their keys and ``runs`` of words, structs (first, behind)."""
     texts = documents.select("doc_id", *row_key(), text_or_empty().alias("text"))
-    # the length is a cheap first test: so many words take at least two characters each
-    long_texts = texts.where(F.length("text") >= 2 * least_words - 1).join(copies, DOCUMENT, "left_anti")
-    place, start, last = _corpus_order(), StructField("start", IntegerType()), StructField("last", IntegerType())
-    found = stored(_rows_of_texts(long_texts, ["text"], lambda text: blocks(text, least_words), [
-        start, last, StructField("anchor", LongType()), StructField("block", LongType())]))
+    keys, place = ["doc_id", *DOCUMENT], _corpus_order()
+    found = stored(
+        # the length is a cheap first test: so many words take at least two characters each
+        texts.where(F.length("text") >= 2 * least_words - 1).join(copies, DOCUMENT, "left_anti")
+        .select(*keys, F.explode(blocks(F.col("text"), least_words)).alias("b")).select(*keys, "b.*"))
     anchors = (
         found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high"),
                                     (F.min("block") != F.max("block")).alias("differs"))
@@ -138,43 +109,46 @@ def repeated_runs(documents: DataFrame, copies: DataFrame, least_words: int = 50
     originals = shared.groupBy("block").agg(F.min(place).alias("original"))
     judged = stored(
         shared.join(originals, "block").withColumn("later", place != F.col("original"))
-        .where("later or differs").select("doc_id", *DOCUMENT, "start", "last", "later"), replaces=[shared])
-
-    open_blocks = judged.where("not later").groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "last")).alias("open"))
-
-    def single(text: str, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        chosen = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
-        return chosen, suffix_ranks(_word_hashes(text), least_words)[chosen]
-
-    suffixes = stored(_rows_of_texts(
-        texts.join(open_blocks, DOCUMENT), ["text", "open.start", "open.last"], single, [start, StructField("rank", LongType())]))
-    intervals = suffixes.groupBy("rank").agg(F.min(place).alias("original"), F.max(place).alias("final")).where("original != final")
-    later = suffixes.join(intervals.drop("final"), "rank").where(place != F.col("original")).withColumn("last", F.col("start"))
+        .where("later or differs").select(*keys, "start", "last", "later"), replaces=[shared])
+
+    open_blocks = judged.where("not later").groupBy(*DOCUMENT).agg(F.collect_set(F.sequence("start", "last")).alias("open"))
+    single = bind(_word_hashes(F.col("text")), lambda words: F.transform(F.flatten("open"), lambda start: F.struct(
+        start.alias("start"), _prefix(words, start, least_words).alias("prefix"))))
+    suffixes = stored(texts.join(open_blocks, DOCUMENT).select(*keys, F.explode(single).alias("s")).select(*keys, "s.*"))
+    intervals = suffixes.groupBy("prefix").agg(F.min(place).alias("original"), F.max(place).alias("final")).where("original != final")
+    later = suffixes.join(intervals.drop("final"), "prefix").where(place != F.col("original")).withColumn("last", F.col("start"))
     run = F.struct(F.col("start").alias("first"), (F.col("last") + least_words).alias("behind"))
     return stored(
         judged.where("later").select(*DOCUMENT, run.alias("run")).unionByName(later.select(*DOCUMENT, run.alias("run")))
-        .groupBy(*DOCUMENT).agg(F.collect_set("run").alias("runs")), replaces=[judged, suffixes])
-
-
-def cut_runs(text: str, first: np.ndarray, behind: np.ndarray) -> tuple[str, list[int], int]:
-    """The text without the words in the runs, the numbers of the lines that went, and how many words went."""
-    lines = LINE_START.split(text)
-    counts = [len(line.encode().split()) for line in lines]
-    change = np.zeros(sum(counts) + 1, np.int64)
-    np.add.at(change, first, 1)
-    np.add.at(change, behind, -1)
-    gone = change.cumsum()[:-1] > 0
-    kept, removed, at = [], [], 0
-    for number, (line, count) in enumerate(zip(lines, counts)):
-        words, at = gone[at : at + count], at + count
-        if count and words.all():
-            removed.append(number)
-        elif words.any():
-            ends = [0, *(m.end() for m in SPACED_WORD.finditer(line))]
-            kept.append("".join(line[a:b] for a, b, out in zip(ends, ends[1:], words) if not out) + line[ends[-1] :])
-        else:
-            kept.append(line)
-    return "\n".join(kept), removed, int(gone.sum())
+        .groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("run")).alias("runs")), replaces=[judged, suffixes])
+
+
+def _joined(runs: Column) -> Column:
+    """Sorted runs as the stretches of words they cover together; a run that starts later also ends later."""
+    heads = F.filter(runs, lambda run, i: (i == 0) | (run["first"] > F.get(runs, F.when(i > 0, i - 1))["behind"]))
+    tails = F.filter(runs, lambda run, i: (i == F.size(runs) - 1) | (F.get(runs, i + 1)["first"] > run["behind"]))
+    return F.zip_with(heads, tails, lambda head, tail: F.struct(head["first"].alias("first"), tail["behind"].alias("behind")))
+
+
+def _marked(text: Column, stretches: Column) -> Column:
+    """The text with a mark in place of every word in ``stretches``."""
+    def replaced(pieces: Column) -> Column:
+        def up_to(stretch: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(stretches, F.when(i > 0, i - 1))["behind"], F.lit(0))
+            gone = F.array_join(F.slice(pieces, stretch["first"] + 1, stretch["behind"] - stretch["first"]), "")
+            return F.concat(F.slice(pieces, done + 1, stretch["first"] - done),
+                            F.array(F.regexp_replace(gone, r"[^\x20\x09-\x0D]+", REMOVED)))
+
+        rest = F.slice(pieces, F.element_at(stretches, -1)["behind"] + 1, F.size(pieces))
+        return F.array_join(F.concat(F.flatten(F.transform(stretches, up_to)), rest), "")
+
+    return bind(F.split(F.replace(text, F.lit(MARK), F.lit(OWN)), WORD_END), replaced)
+
+
+def _without_marks(line: Column) -> Column:
+    """The line without removed words and the white space before them, null if no other word is left."""
+    rest = F.regexp_replace(line, rf"[\x20\x09-\x0D]*{REMOVED}", "")
+    return F.when(~line.contains(REMOVED) | (F.length(F.btrim(rest, F.lit(GAP_CHARACTERS))) > 0), F.replace(rest, F.lit(OWN), F.lit(MARK)))
 
 
 def remove_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFrame:
@@ -191,31 +165,28 @@ def remove_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFra
     """
     copies = stored(later_copies(documents))
     runs = repeated_runs(documents, copies, least_words)
-    removed = runs.unionByName(copies, allowMissingColumns=True).withColumn("affected", F.lit(True))
-
-    def cut(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            results = []
-            for text, first, behind in zip(*part):
-                if text is not None and first is None:  # a whole copy
-                    words = len(text.encode().split())
-                    first, behind = ([0], [words]) if words >= least_words else ([], [])
-                results.append((None, [], 0) if text is None else cut_runs(text, np.array(first, int), np.array(behind, int)))
-            yield pd.DataFrame(results, columns=["text", "removed_lines", "removed_words"])
-
+    removed = stored(
+        runs.select(*DOCUMENT, _joined(F.col("runs")).alias("stretches"), F.lit(False).alias("whole"))
+        .unionByName(copies.withColumn("whole", F.lit(True)), allowMissingColumns=True), replaces=[runs, copies])
     own = [c for c in documents.columns if c not in ("n_lines", "removed_lines", "removed_words")]
-    text = F.col("document.text").cast("string")
-    # only texts that lose words travel to Python
-    result = F.pandas_udf(cut, "text string, removed_lines array<int>, removed_words long")(
-        F.when(F.col("affected"), text), F.col("runs.first"), F.col("runs.behind"))
+    full = F.col("document.text").cast("string")
+    n_words = F.when(F.col("whole"), F.size(split_words(full)))
+    # of a whole copy only blank lines ahead of its first word stay
+    ahead = F.get(F.split(full, LINE_START, 2), F.lit(0))
+    ahead = F.when(F.length(F.btrim(ahead, F.lit(GAP_CHARACTERS))) == 0, ahead)
+    places = F.array_compact(F.transform("cut", lambda line, i: F.when(line.isNull(), i)))
+    n_lines = F.regexp_count(F.coalesce(full, F.lit("")), F.lit(r"[^\x20\x09-\x0D][^\n]*"))
+    words_cut = F.aggregate("stretches", F.lit(0).cast("long"), lambda n, s: n + s["behind"] - s["first"])
+    gone = F.col("n_words") >= least_words
+    text = (F.when(gone, F.coalesce(ahead, F.lit(""))).when(F.col("cut").isNotNull(), F.array_join("cut", "\n"))
+            .otherwise(F.col("document.text")))
     return (
-        with_row_key(documents).join(removed, DOCUMENT, "left").withColumn("cut", result)
-        .select(*[F.when(F.col("cut.removed_words") > 0, F.col("cut.text")).otherwise(F.col("document.text")).alias(c) if c == "text"
-                  else F.col("document")[c].alias(c) for c in own],
-                F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D][^\n]*")).cast("long").alias("n_lines"),
-                "cut.removed_lines", "cut.removed_words")
+        with_row_key(documents).join(removed, DOCUMENT, "left")
+        .withColumns({"n_words": n_words, "n_lines": n_lines, "cut": F.when(F.col("stretches").isNotNull(), F.transform(
+            F.split(_marked(full, F.col("stretches")), LINE_START), _without_marks))})
+        .select(*[text.alias("text") if c == "text" else F.col("document")[c].alias(c) for c in own],
+                F.col("n_lines").cast("long").alias("n_lines"),
+                F.when(gone, F.transform(F.sequence(F.lit(1), "n_lines"), lambda n: n - F.when(ahead.isNull(), 1).otherwise(0)))
+                .otherwise(F.coalesce(places, F.expr(NO_PLACES))).alias("removed_lines"),
+                F.when(gone, F.col("n_words").cast("long")).otherwise(F.coalesce(words_cut, F.lit(0))).alias("removed_words"))
     )
-
-
-# Workers get this module's functions with the job and need not find the package themselves.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
