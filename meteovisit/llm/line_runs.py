@@ -8,7 +8,7 @@ share one go on to the full length.  Intervals need no order among them:
 grouping by hash takes the place of sorting.
 
 Few suffixes have to meet.  Each belongs to the first word at or behind its
-start that the word's own hash chooses; the short prefix that starts there is
+start that the word's own hash chooses, the rarer choice first; the short prefix that starts there is
 its anchor.  Neighbours with the same anchor form a block.  Suffixes can be
 equal only if their anchors are, and equal blocks hold equal suffixes, so
 single suffixes are compared only where an anchor stands in blocks that differ.
@@ -28,8 +28,8 @@ DOCUMENT = ["id_key", "text_key"]
 LINE_START = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
 # Splits after every word, so white space stays with the word behind it.
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
-# One word in so many starts an anchor.
-ANCHOR_SPACING = 10
+# One word in so many starts an anchor; where none of these is in reach, one in the next number does.
+ANCHOR_SPACINGS = (22, 7)
 # Stands for a removed word until its line is known to keep others; a mark that the text holds itself is set apart.
 MARK = "﷐"
 REMOVED, OWN = f"{MARK}-", f"{MARK}+"
@@ -49,33 +49,39 @@ def blocks(text: Column, least_words: int) -> Column:
 
     A suffix without a chosen word in reach is a block and an anchor of its own.
     """
-    length = max(1, least_words // 4)
+    length = max(1, least_words // 6)
     reach = least_words - length
 
-    def found(words: Column) -> Column:
-        final = F.size(words) - least_words
-        picked = F.array_compact(F.transform(words, lambda word, i: F.when(
-            (F.pmod(word, F.lit(ANCHOR_SPACING)) == 0) & (i <= final + reach), i)))
+    def alone(words: Column, start: Column) -> Column:
+        return bind(_prefix(words, start, least_words), lambda whole: F.struct(
+            start.alias("start"), start.alias("last"), whole.alias("anchor"), whole.alias("block")))
+
+    def cover(words: Column, begin: Column, final: Column, spacings: tuple[int, ...]) -> Column:
+        """Blocks of the suffixes from ``begin`` to ``final``."""
+        if not spacings:
+            return F.transform(F.sequence(begin, final), lambda start: alone(words, start))
+        inside = F.slice(words, begin + 1, final - begin + reach + 1)
+        picked = F.array_compact(F.transform(inside, lambda word, i: F.when(F.pmod(word, F.lit(spacings[0])) == 0, begin + i)))
 
         def between(edges: Column) -> Column:
+            behind_previous = lambda i: F.coalesce(F.get(edges, F.when(i > 0, i - 1)) + 1, begin)
+
             def near(edge: Column, i: Column) -> Column:
-                first = F.greatest(F.coalesce(F.get(edges, F.when(i > 0, i - 1)) + 1, F.lit(0)), edge - reach)
-                last = F.least(edge, final)
+                first, last = F.greatest(behind_previous(i), edge - reach), F.least(edge, final)
                 return F.when(first <= last, F.struct(
                     first.alias("start"), last.alias("last"), _prefix(words, edge, length).alias("anchor"),
                     _prefix(words, first, last - first + least_words).alias("block")))
 
             def far(edge: Column, i: Column) -> Column:
-                first, last = F.coalesce(F.get(edges, F.when(i > 0, i - 1)) + 1, F.lit(0)), edge - reach - 1
-                return F.when(first <= last, F.transform(F.sequence(first, last), lambda start: bind(
-                    _prefix(words, start, least_words),
-                    lambda whole: F.struct(start.alias("start"), start.alias("last"), whole.alias("anchor"), whole.alias("block")))))
+                first, last = behind_previous(i), edge - reach - 1
+                return F.when(first <= last, cover(words, first, last, spacings[1:]))
 
             return F.concat(F.array_compact(F.transform(edges, near)), F.flatten(F.array_compact(F.transform(edges, far))))
 
-        return F.when(final >= 0, bind(F.concat(picked, F.array(final + reach + 1)), between))
+        return bind(F.concat(picked, F.array(final + reach + 1)), between)
 
-    return bind(_word_hashes(text), found)
+    return bind(_word_hashes(text), lambda words: F.when(
+        F.size(words) >= least_words, cover(words, F.lit(0), F.size(words) - least_words, ANCHOR_SPACINGS)))
 
 
 def later_copies(documents: DataFrame) -> DataFrame:
@@ -99,16 +105,15 @@ def repeated_runs(documents: DataFrame, copies: DataFrame, least_words: int = 50
     keys, place = ["doc_id", *DOCUMENT], _corpus_order()
     found = stored(
         # the length is a cheap first test: so many words take at least two characters each
-        texts.where(F.length("text") >= 2 * least_words - 1).join(copies, DOCUMENT, "left_anti")
+        texts.where(F.length("text") >= 2 * least_words - 1)
         .select(*keys, F.explode(blocks(F.col("text"), least_words)).alias("b")).select(*keys, "b.*"))
     anchors = (
-        found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high"),
-                                    (F.min("block") != F.max("block")).alias("differs"))
-        .where("low != high").select("anchor", "differs"))
+        found.groupBy("anchor").agg(F.count("*").alias("places"), (F.min("block") != F.max("block")).alias("differs"))
+        .where("places > 1").select("anchor", "differs"))
     shared = stored(found.join(anchors, "anchor").drop("anchor"), replaces=[found])
     originals = shared.groupBy("block").agg(F.min(place).alias("original"))
     judged = stored(
-        shared.join(originals, "block").withColumn("later", place != F.col("original"))
+        shared.join(originals, "block").withColumn("later", place != F.col("original")).join(copies, DOCUMENT, "left_anti")
         .where("later or differs").select(*keys, "start", "last", "later"), replaces=[shared])
 
     open_blocks = judged.where("not later").groupBy(*DOCUMENT).agg(F.collect_set(F.sequence("start", "last")).alias("open"))
