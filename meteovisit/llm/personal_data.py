@@ -32,6 +32,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TRIGGER = re.compile("[0-9@]")
 TOKEN = re.compile(r"[0-9]+|[^\W0-9_]+|.", re.DOTALL)
 LONGEST_SPAN = 16  # tokens
+PIECE = 2048  # tokens scored at once
 MARGIN = 40  # characters around a trigger
 TRAINING_DOCUMENTS = 400
 TRAINING_WINDOWS = 200
@@ -197,26 +198,43 @@ def learn(documents: DataFrame) -> np.ndarray:
     return fit([row.text for row in chosen.collect()])
 
 
-def best_segments(text: str, weights: np.ndarray) -> list[tuple[int, int, int]]:
-    """The most likely spans of a window as (kind, start, end)."""
-    edges, features = span_features(text)
-    n = len(features)
-    scores = features.astype(np.float32) @ weights.astype(np.float32)
-    kinds, scores = scores.argmax(axis=2), np.where(features[..., 0], scores.max(axis=2), -np.inf)
-    if not (scores > 0).any():
-        return []
-    best, taken = np.zeros(n + 1), np.zeros(n + 1, int)
-    back = np.arange(LONGEST_SPAN)
-    for t in range(1, n + 1):
-        k = back[: min(t, LONGEST_SPAN)]
-        options = best[t - 1 - k] + scores[t - 1 - k, k]
-        top = int(options.argmax())
-        best[t], taken[t] = (options[top], top + 1) if options[top] > best[t - 1] else (best[t - 1], 0)
+def best_segments(text: str, weights: np.ndarray, piece: int = PIECE) -> list[tuple[int, int, int]]:
+    """The most likely spans of a window as (kind, start, end).
+
+    Spans are scored for ``piece`` first tokens at a time; the next piece
+    takes over the scores of spans that may still reach into it, so results
+    don't depend on where pieces end.
+    """
+    edges = np.fromiter((m.start() for m in TOKEN.finditer(text)), np.int64)
+    n, edges, weights = len(edges), np.append(edges, len(text)), weights.astype(np.float32)
+    best, taken, chosen = np.zeros(n + 1), np.zeros(n + 1, np.int8), np.zeros(n + 1, np.int8)
+    scores, kinds, back = np.zeros((0, LONGEST_SPAN), np.float32), np.zeros((0, LONGEST_SPAN), np.int64), np.arange(LONGEST_SPAN)
+    for a in range(0, n, piece):
+        # features look at one token on either side of a span
+        before = min(a, 1)
+        features = span_features(text[edges[a - before] : edges[min(a + piece + LONGEST_SPAN, n)]])[1][before : before + piece]
+        by_kind = features.astype(np.float32) @ weights
+        scores = np.concatenate([scores[-LONGEST_SPAN:], np.where(features[..., 0], by_kind.max(axis=2), -np.inf)])
+        kinds = np.concatenate([kinds[-LONGEST_SPAN:], by_kind.argmax(axis=2)])
+        behind = a + len(features)
+        if not (scores > 0).any():
+            best[a + 1 : behind + 1] = best[a]
+            continue
+        for t in range(a + 1, behind + 1):
+            k = back[: min(t, LONGEST_SPAN)]
+            rows = t - 1 - k - (behind - len(scores))
+            options = best[t - 1 - k] + scores[rows, k]
+            top = int(options.argmax())
+            if options[top] > best[t - 1]:
+                best[t], taken[t], chosen[t] = options[top], top + 1, kinds[rows[top], top]
+            else:
+                best[t] = best[t - 1]
     spans, t = [], n
     while t > 0:
-        if taken[t]:
-            spans.append((int(kinds[t - taken[t], taken[t] - 1]), edges[t - taken[t]], edges[t]))
-        t -= max(1, taken[t])
+        first = t - int(taken[t])
+        if first < t:
+            spans.append((int(chosen[t]), int(edges[first]), int(edges[t])))
+        t = min(first, t - 1)
     return spans[::-1]
 
 

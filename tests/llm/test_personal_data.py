@@ -1,7 +1,9 @@
 """Personal data against Python's regular expressions, and the random field on made-up texts."""
 
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from meteovisit.llm import personal_data
@@ -70,3 +72,37 @@ def test_clean_odd_and_missing_rows(spark):
 def test_numbers_of_any_length_are_read():
     text = "0" * 5000 + ".0.0.1 and " + "9" * 5000 + ".1.1.1"
     assert (1, 0, 5006) in personal_data.certain_spans(text)
+
+
+def _every_segmentation(scores, n, first=0):
+    """The best total over all ways to cut the tokens from ``first`` into spans and gaps."""
+    if first == n:
+        return 0.0
+    rest = [_every_segmentation(scores, n, first + 1)]
+    return max(rest + [scores[first][k] + _every_segmentation(scores, n, first + k + 1) for k in range(min(personal_data.LONGEST_SPAN, n - first))])
+
+
+def test_chosen_spans_beat_every_other_segmentation():
+    pick = np.random.default_rng(3)
+    for text in ("a@b.cc 12-3", "+38 044 12", "1.2.3.4 x", "4,5;6 @"):
+        for _ in range(5):
+            weights = pick.normal(size=(personal_data.N_FEATURES, 4))
+            edges, features = personal_data.span_features(text)
+            scores = np.where(features[..., 0], (features.astype(np.float32) @ weights.astype(np.float32)).max(axis=2), -np.inf)
+            at = {edge: i for i, edge in enumerate(edges)}
+            spans = personal_data.best_segments(text, weights)
+            total = sum(scores[at[a], at[b] - at[a] - 1] for _, a, b in spans)
+            assert abs(total - _every_segmentation(scores, len(features))) < 1e-4
+
+
+def test_long_windows_are_scored_in_pieces():
+    pick = np.random.default_rng(4)
+    text = "".join(pick.choice(list("1234567890  .-@+(,;ab"), 3000))
+    for _ in range(4):
+        weights = pick.normal(size=(personal_data.N_FEATURES, 4))
+        whole = personal_data.best_segments(text, weights, piece=10_000)
+        assert whole and all(personal_data.best_segments(text, weights, piece) == whole for piece in (16, 37, 512))
+    tracemalloc.start()
+    personal_data.find_spans("1,2;" * 50_000, weights)
+    assert tracemalloc.get_traced_memory()[1] < 100 * 2**20
+    tracemalloc.stop()
