@@ -38,14 +38,16 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
         .withColumn("left_weight", F.sum("weight").over(everything) - F.sum("weight").over(by_limit) + weight)
         .withColumn("share", F.col("left_words") / F.col("left_weight"))
         .withColumn("full", limit <= weight * F.col("share"))
-        .withColumn("open_share", F.min(F.when(~F.col("full"), F.struct(limit / weight, "share"))).over(everything)["share"])
+        # the first source below its limit, in the order of the totals above
+        .withColumn("open_share", F.min(F.when(~F.col("full"), F.struct(
+            limit / weight, F.col("source").isNull(), "source", "share"))).over(everything)["share"])
         .select("source", "source_size",
                 F.when(F.col("full"), limit).otherwise(weight * F.col("open_share")).alias("target"))
     )
 
 
 def inclusion_chances(sizes: DataFrame) -> DataFrame:
-    """The chance of a further copy by document size, from ``stratum, size, documents, extra_words``.
+    """The chance of a further copy by document size, from ``stratum, size, documents, extra_words``; its mean is ``usual``.
 
     Chances are size times a rate, one at most, and make the expected words
     equal ``extra_words``.  Sizes reach one from the largest down, so one
@@ -61,7 +63,9 @@ def inclusion_chances(sizes: DataFrame) -> DataFrame:
         .withColumn("rate", F.col("left_words") / F.col("left_weight"))
         .withColumn("certain_size", F.col("rate") * F.col("size") >= 1)
         .withColumn("open_rate", F.max(F.when(~F.col("certain_size"), F.struct("size", "rate"))).over(source)["rate"])
-        .select("stratum", "size", F.when(F.col("certain_size"), 1.0).otherwise(F.greatest("open_rate", F.lit(0.0))).alias("chance"))
+        .withColumn("chance", F.when(F.col("certain_size"), 1.0).otherwise(F.greatest(F.col("open_rate") * F.col("size"), F.lit(0.0))))
+        .withColumn("usual", F.sum(F.col("documents") * F.col("chance")).over(source) / F.sum("documents").over(source))
+        .select("stratum", "size", "chance", "usual")
     )
 
 
@@ -88,10 +92,12 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed
     odds = lambda p: p / (1 - p)
     pareto = odds(F.col("random")) / odds(F.when((F.col("chance") > 0) & (F.col("chance") < 1), F.col("chance")))
     # Buckets follow the ranking: certain copies lie below all others, documents without a chance above.
+    # The usual odds spread the others over all buckets.
+    level = F.col("pareto") * odds(F.when(F.col("usual") < 1, F.col("usual")))
     ranked = stored(
         sized.join(chances, ["stratum", "size"], "left").fillna(0.0, ["chance"]).withColumn("pareto", pareto)
         .withColumn("bucket", F.when(F.col("chance") >= 1, -1).when(F.col("chance") <= 0, RANK_BUCKETS).otherwise(
-            F.floor(F.col("pareto") / (1 + F.col("pareto")) * RANK_BUCKETS)).cast("int")), replaces=[sized])
+            F.least(F.floor(level / (1 + level) * RANK_BUCKETS), F.lit(RANK_BUCKETS - 1))).cast("int")), replaces=[sized])
     by_bucket = Window.partitionBy("stratum").orderBy("bucket")
     before = ranked.groupBy("stratum", "bucket").agg(F.sum("size").alias("bucket_size")).select(
         "stratum", "bucket", (F.sum("bucket_size").over(by_bucket) - F.col("bucket_size")).alias("before"))

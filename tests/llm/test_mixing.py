@@ -58,7 +58,7 @@ def test_reruns_agree_and_empty_tables_work(spark):
 def test_long_documents_are_taken_by_their_own_chances(spark):
     sizes = [(5, 10, 20, 400)[i % 4 if i % 40 else 3] if i % 4 != 3 else 15 for i in range(6000)]
     texts = [" ".join(["word"] * (n - 1) + [str(i)]) for i, n in enumerate(sizes)]
-    rows = mixing.mix_sources(documents(spark, texts, sources=["ab"[i % 3 > 0] for i in range(6000)])).collect()
+    rows = mixing.mix_sources(documents(spark, texts, sources=["ab"[i % 7 > 2] for i in range(6000)])).collect()
     groups = defaultdict(list)
     for r in rows:
         groups[r.source, r["size"]].append((r.chance, r.copies))
@@ -66,10 +66,15 @@ def test_long_documents_are_taken_by_their_own_chances(spark):
         mine = [r for r in rows if r.source == source]
         certain = int(mine[0].target / mine[0].source_size)
         wanted = mine[0].target - certain * mine[0].source_size
-        assert sum(r.chance * r["size"] for r in mine) == pytest.approx(wanted)
+        assert wanted > 0 and sum(r.chance * r["size"] for r in mine) == pytest.approx(wanted)
         rates = {r.chance / r["size"] for r in mine if r.chance < 1}
         assert max(rates) == pytest.approx(min(rates)) and all(r.chance == 1 or r.chance <= max(rates) * r["size"] * 1.001 for r in mine)
         for (name, _), group in groups.items():
             if name == source:
                 chance, taken = group[0][0], sum(copies - certain for _, copies in group) / len(group)
                 assert abs(taken - chance) <= 4 * (chance * (1 - chance) / len(group)) ** 0.5 + 0.01
+
+
+def test_sources_that_match_their_weights_stay_as_they_are(spark):
+    rows = mixing.mix_sources(documents(spark, ["one two"] * 60, sources=["a" if i % 3 == 0 else "b" for i in range(60)])).collect()
+    assert {(r.source, r.target, r.copies) for r in rows} == {("a", 40, 1), ("b", 80, 1)}
