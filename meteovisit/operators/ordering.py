@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ def _sampled_cuts(df: DataFrame, column: str) -> list[str]:
     return sorted({row[0] for row in sample.collect()[SAMPLES_IN_GROUP - 1::SAMPLES_IN_GROUP] if row[0] is not None})
 
 
+def _starts(grouped: DataFrame, groups: int) -> list[int]:
+    """How many rows lie in front of each group; one number for each of at most ``MOST_GROUPS`` groups."""
+    if groups == 1:
+        return [0]
+    sizes = dict(grouped.groupBy("__group").count().collect())
+    return list(accumulate((sizes.get(group, 0) for group in range(groups - 1)), initial=0))
+
+
 def global_row_number(df: DataFrame, column: str, name: str = "row_number") -> DataFrame:
     """Add a 1-based position by the text in ``column`` (NULL first) across the whole DataFrame.
 
@@ -42,11 +51,11 @@ def global_row_number(df: DataFrame, column: str, name: str = "row_number") -> D
     rows, and each range starts where those before it end.  Both follow from
     the texts alone, so it does not matter how often, or over which
     partitions, Spark computes them.  Rows with equal texts are numbered in
-    any order.
+    any order.  The few starts are constants of the plan, so the rows are
+    read once and joined with nothing.
     """
-    grouped = df.withColumn("__group", count_below(_sampled_cuts(df, column), F.col(column), "string"))
-    by_group = Window.orderBy("__group")
-    offsets = grouped.groupBy("__group").agg(F.count(F.lit(1)).alias("__n")).select(
-        "__group", (F.sum("__n").over(by_group) - F.col("__n")).alias("__offset"))
+    cuts = _sampled_cuts(df, column)
+    grouped = df.withColumn("__group", count_below(cuts, F.col(column), "string") if cuts else F.lit(0))
+    starts = F.from_json(F.lit(json.dumps(_starts(grouped, len(cuts) + 1))), "array<bigint>")
     within = F.row_number().over(Window.partitionBy("__group").orderBy(column))
-    return grouped.join(offsets, "__group").withColumn(name, F.col("__offset") + within).drop("__group", "__offset")
+    return grouped.withColumn(name, F.get(starts, F.col("__group")) + within).drop("__group")
