@@ -148,3 +148,18 @@ def test_a_valid_body_is_one_json_object_and_nothing_else(spark):
         "body", failure_reason(F.lit(200), F.col("body")).alias("reason"), is_valid(F.lit(200), F.col("body")).alias("valid")).collect()
     assert {r.body: r.reason for r in rows} == bodies
     assert all(r.valid == (r.reason is None) for r in rows)
+
+
+def test_hours_read_as_typed_arrays_equal_values_cast_one_by_one(spark):
+    from pyspark.sql import functions as F
+
+    from meteovisit.functions import payloads as fp
+
+    # made-up bodies: values of the expected types, then of others
+    values = ["[-0.0,1,null,1E2]", "[]", "null", '["1.5",2]', "[true,2]", "[[1],2]", '{"a":1}', "3", '["",1]']
+    bodies = [f'{{"hourly":{{"time":["2021-01-01T00:00"],"temperature_2m":{v}}}}}' for v in values] + ['{"hourly":[1]}', "{}", "{} x", None]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = rows.select(fp.parse_hourly(F.col("body")).cast("string").alias("typed"),
+                      fp._cast_hourly(fp.parse_body(F.col("body"))).cast("string").alias("cast")).collect()
+    assert [r["typed"] for r in got] == [r["cast"] for r in got]
+    assert got[0]["typed"].startswith("{[2021-01-01T00:00], [0.0, 1.0, null, 100.0]")
