@@ -67,7 +67,12 @@ def load_weather(payloads: DataFrame, locations: DataFrame, target: DataFrame, w
     Bodies are parsed once, into staging.weather_responses; unusable
     responses go from there to audit.payload_quarantine and replace nothing.
     """
-    responses = wh.publish_table(pl.reduce_responses(payloads), "staging", "weather_responses").read(wh.spark)
+    return load_responses(pl.reduce_responses(payloads), locations, target, wh)
+
+
+def load_responses(reduced: DataFrame, locations: DataFrame, target: DataFrame, wh: Warehouse) -> Published:
+    """:func:`load_weather` for responses that are already reduced to their reason or their day's measures."""
+    responses = wh.publish_table(reduced, "staging", "weather_responses").read(wh.spark)
     wh.publish_table(pl.unusable_responses(responses), "audit", "payload_quarantine")
     daily = pl.latest_days(responses.where("reason IS NULL"))
     batch = daily.join(locations.select("location_id", "region"), "location_id").select("region", "dt", *pl.DAILY_MEASURES)
@@ -95,9 +100,12 @@ def backfill_weather(spark: SparkSession, source_dir: str, start: str = "2015-01
     t, wh = LandingTables(spark, source_dir), Warehouse(spark)
     source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
     store = AnswerStore(spark, f"{wh.root}/raw/archive_answers/{source}")
-    planned = pl.plan_missing_weather_requests(pl.plan_weather_requests(t.locations, start, end), t.weather_payloads)
+    # the old bodies are parsed here only: for the days that they settle and for the load at the end
+    responses = wh.publish_table(pl.reduce_responses(t.weather_payloads), "staging", "weather_responses").read(spark)
+    planned = pl.plan_weather_requests(t.locations, start, end).join(responses.where("reason IS NULL"), pl.DAY_KEY, "left_anti")
     planned = wh.publish_table(planned, "staging", "missing_requests").read(spark)
     missing = lambda: pl.plan_missing_weather_requests(planned, store.read())
     ask_until_valid(missing, store, archive or recorded_archive(t.archive_answers), months_at_once=months_at_once)
     wh.publish_table(missing(), "audit", "unanswered_requests")
-    return load_weather(t.weather_payloads.unionByName(store.read()), t.locations, t.weather_daily, wh).read(spark)
+    answers = pl.reduce_responses(store.read())
+    return load_responses(responses.unionByName(answers), t.locations, t.weather_daily, wh).read(spark)
