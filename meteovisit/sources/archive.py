@@ -1,7 +1,7 @@
 """Calling the hourly weather archive for planned requests and storing the raw responses.
 
 Requests are spread over ``tasks`` Spark tasks and each task paces its own
-calls, so the total request rate stays under ``requests_per_second``.  HTTP
+calls, so the total request rate keeps to ``requests_per_second``.  HTTP
 error statuses are recorded with their body for validation to quarantine;
 a network failure fails the task, and Spark retries it.  Because retries
 and repeated actions would call the archive again, the responses are
@@ -31,6 +31,27 @@ ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
 
 REQUEST_COLUMNS = ["location_id", "latitude", "longitude", "start_date", "end_date"]
 Fetcher = Callable[[dict], tuple[int, str | None]]
+# Seconds of delay that later calls may make up; after longer ones the pace starts anew, without a burst.
+MADE_UP = 0.1
+
+
+class Pace:
+    """Lets one call start every ``interval`` seconds.
+
+    Starts follow a timetable, so that the little that every sleep lasts too
+    long does not add up over many calls.
+    """
+
+    def __init__(self, interval: float, clock: Callable[[], float] = time.monotonic, sleep: Callable[[float], None] = time.sleep):
+        self.interval, self.clock, self.sleep = interval, clock, sleep
+        self.due = clock()
+
+    def wait(self) -> None:
+        """Return when the next call may start."""
+        ahead = self.due - self.clock()
+        if ahead > 0:
+            self.sleep(ahead)
+        self.due = max(self.due, self.clock() - MADE_UP) + self.interval
 
 
 def request_url(request: dict, base_url: str = ARCHIVE_URL) -> str:
@@ -80,19 +101,17 @@ def fetch_weather_payloads(
     )
 
     def run(batches):
+        pace = Pace(interval)
         for pdf in batches:
             rows = []
             for request in pdf.to_dict("records"):
-                started = time.monotonic()
+                pace.wait()
                 status, body = fetch(request)
                 fetched_at = dt.datetime.now(dt.timezone.utc)
                 rows.append(
                     (request["location_id"], request["latitude"], request["longitude"], request["start_date"],
                      request["end_date"], fetched_at, int(status), body)
                 )
-                wait = interval - (time.monotonic() - started)
-                if wait > 0:
-                    time.sleep(wait)
             yield pd.DataFrame(rows, columns=["location_id", "latitude", "longitude", "start_date", "end_date",
                                               "fetched_at", "http_status", "body"])
 
