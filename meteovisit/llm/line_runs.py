@@ -30,6 +30,8 @@ LINE_START = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
 WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 # One word in so many starts an anchor; where none of these is in reach, one in the next number does.
 ANCHOR_SPACINGS = (22, 7)
+# Bytes for each word: the hexadecimal digits of its hash.
+CODE = 16
 # Stands for a removed word until its line is known to keep others; a mark that the text holds itself is set apart.
 MARK = "﷐"
 REMOVED, OWN = f"{MARK}-", f"{MARK}+"
@@ -40,8 +42,14 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(split_words(text), lambda word: F.xxhash64(word))
 
 
-def _prefix(words: Column, start: Column, length: Column | int) -> Column:
-    return F.xxhash64(F.slice(words, start + 1, length))
+def _codes(hashes: Column) -> Column:
+    """Word hashes as one row of bytes, ``CODE`` for each, because any stretch of bytes is cut out and hashed at once."""
+    # with its highest bit set, a number has all its digits
+    return F.array_join(F.transform(hashes, lambda word: F.hex(word.bitwiseOR(F.lit(-2**63)))), "").cast("binary")
+
+
+def _prefix(codes: Column, start: Column, length: Column | int) -> Column:
+    return F.xxhash64(F.substring(codes, start * CODE + 1, F.lit(length) * CODE))
 
 
 def blocks(text: Column, least_words: int) -> Column:
@@ -52,36 +60,37 @@ def blocks(text: Column, least_words: int) -> Column:
     length = max(1, least_words // 6)
     reach = least_words - length
 
-    def alone(words: Column, start: Column) -> Column:
-        return bind(_prefix(words, start, least_words), lambda whole: F.struct(
-            start.alias("start"), start.alias("last"), whole.alias("anchor"), whole.alias("block")))
+    def of(words: Column, codes: Column) -> Column:
+        def alone(start: Column) -> Column:
+            return bind(_prefix(codes, start, least_words), lambda whole: F.struct(
+                start.alias("start"), start.alias("last"), whole.alias("anchor"), whole.alias("block")))
 
-    def cover(words: Column, begin: Column, final: Column, spacings: tuple[int, ...]) -> Column:
-        """Blocks of the suffixes from ``begin`` to ``final``."""
-        if not spacings:
-            return F.transform(F.sequence(begin, final), lambda start: alone(words, start))
-        inside = F.slice(words, begin + 1, final - begin + reach + 1)
-        picked = F.array_compact(F.transform(inside, lambda word, i: F.when(F.pmod(word, F.lit(spacings[0])) == 0, begin + i)))
+        def cover(begin: Column, final: Column, spacings: tuple[int, ...]) -> Column:
+            """Blocks of the suffixes from ``begin`` to ``final``."""
+            if not spacings:
+                return F.transform(F.sequence(begin, final), alone)
+            picked = F.filter(F.sequence(begin, final + reach), lambda i: F.pmod(F.get(words, i), F.lit(spacings[0])) == 0)
 
-        def between(edges: Column) -> Column:
-            behind_previous = lambda i: F.coalesce(F.get(edges, F.when(i > 0, i - 1)) + 1, begin)
+            def between(edges: Column) -> Column:
+                behind_previous = lambda i: F.coalesce(F.get(edges, F.when(i > 0, i - 1)) + 1, begin)
+                spans = F.transform(edges, lambda edge, i: F.struct(
+                    F.greatest(behind_previous(i), edge - reach).alias("start"), F.least(edge, final).alias("last"), edge.alias("edge")))
+                near = F.transform(F.filter(spans, lambda s: s["start"] <= s["last"]), lambda s: F.struct(
+                    s["start"], s["last"], _prefix(codes, s["edge"], length).alias("anchor"),
+                    _prefix(codes, s["start"], s["last"] - s["start"] + least_words).alias("block")))
 
-            def near(edge: Column, i: Column) -> Column:
-                first, last = F.greatest(behind_previous(i), edge - reach), F.least(edge, final)
-                return F.when(first <= last, F.struct(
-                    first.alias("start"), last.alias("last"), _prefix(words, edge, length).alias("anchor"),
-                    _prefix(words, first, last - first + least_words).alias("block")))
+                def far(edge: Column, i: Column) -> Column:
+                    first, last = behind_previous(i), edge - reach - 1
+                    return F.when(first <= last, cover(first, last, spacings[1:]))
 
-            def far(edge: Column, i: Column) -> Column:
-                first, last = behind_previous(i), edge - reach - 1
-                return F.when(first <= last, cover(words, first, last, spacings[1:]))
+                return F.concat(near, F.flatten(F.array_compact(F.transform(edges, far))))
 
-            return F.concat(F.array_compact(F.transform(edges, near)), F.flatten(F.array_compact(F.transform(edges, far))))
+            return bind(F.concat(picked, F.array(final + reach + 1)), between)
 
-        return bind(F.concat(picked, F.array(final + reach + 1)), between)
+        return cover(F.lit(0), F.size(words) - least_words, ANCHOR_SPACINGS)
 
     return bind(_word_hashes(text), lambda words: F.when(
-        F.size(words) >= least_words, cover(words, F.lit(0), F.size(words) - least_words, ANCHOR_SPACINGS)))
+        F.size(words) >= least_words, bind(_codes(words), lambda codes: of(words, codes))))
 
 
 def later_copies(documents: DataFrame) -> DataFrame:
@@ -117,8 +126,8 @@ def repeated_runs(documents: DataFrame, copies: DataFrame, least_words: int = 50
         .where("later or differs").select(*keys, "start", "last", "later"), replaces=[shared])
 
     open_blocks = judged.where("not later").groupBy(*DOCUMENT).agg(F.collect_set(F.sequence("start", "last")).alias("open"))
-    single = bind(_word_hashes(F.col("text")), lambda words: F.transform(F.flatten("open"), lambda start: F.struct(
-        start.alias("start"), _prefix(words, start, least_words).alias("prefix"))))
+    single = bind(_codes(_word_hashes(F.col("text"))), lambda codes: F.transform(F.flatten("open"), lambda start: F.struct(
+        start.alias("start"), _prefix(codes, start, least_words).alias("prefix"))))
     suffixes = stored(texts.join(open_blocks, DOCUMENT).select(*keys, F.explode(single).alias("s")).select(*keys, "s.*"))
     intervals = suffixes.groupBy("prefix").agg(F.min(place).alias("original"), F.max(place).alias("final")).where("original != final")
     later = suffixes.join(intervals.drop("final"), "prefix").where(place != F.col("original")).withColumn("last", F.col("start"))
@@ -150,10 +159,15 @@ def _marked(text: Column, stretches: Column) -> Column:
     return bind(F.split(F.replace(text, F.lit(MARK), F.lit(OWN)), WORD_END), replaced)
 
 
+def _has_word(text: Column) -> Column:
+    return F.ltrim(text, F.lit(GAP_CHARACTERS)) != ""
+
+
 def _without_marks(line: Column) -> Column:
     """The line without removed words and the white space before them, null if no other word is left."""
-    rest = F.regexp_replace(line, rf"[\x20\x09-\x0D]*{REMOVED}", "")
-    return F.when(~line.contains(REMOVED) | (F.length(F.btrim(rest, F.lit(GAP_CHARACTERS))) > 0), F.replace(rest, F.lit(OWN), F.lit(MARK)))
+    own_marks = lambda text: F.replace(text, F.lit(OWN), F.lit(MARK))
+    kept = bind(F.regexp_replace(line, rf"[\x20\x09-\x0D]*{REMOVED}", ""), lambda rest: F.when(_has_word(rest), own_marks(rest)))
+    return F.when(line.contains(REMOVED), kept).otherwise(own_marks(line))
 
 
 def remove_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFrame:
@@ -180,9 +194,10 @@ def remove_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFra
     ahead = F.get(F.split(full, LINE_START, 2), F.lit(0))
     ahead = F.when(F.length(F.btrim(ahead, F.lit(GAP_CHARACTERS))) == 0, ahead)
     places = F.array_compact(F.transform("cut", lambda line, i: F.when(line.isNull(), i)))
-    n_lines = F.regexp_count(F.coalesce(full, F.lit("")), F.lit(r"[^\x20\x09-\x0D][^\n]*"))
+    n_lines = F.size(F.filter(F.split(F.coalesce(full, F.lit("")), "\n"), _has_word))
     words_cut = F.aggregate("stretches", F.lit(0).cast("long"), lambda n, s: n + s["behind"] - s["first"])
     gone = F.col("n_words") >= least_words
+    shift = F.when(ahead.isNull(), 1).otherwise(0)
     text = (F.when(gone, F.coalesce(ahead, F.lit(""))).when(F.col("cut").isNotNull(), F.array_join("cut", "\n"))
             .otherwise(F.col("document.text")))
     return (
@@ -191,7 +206,7 @@ def remove_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFra
             F.split(_marked(full, F.col("stretches")), LINE_START), _without_marks))})
         .select(*[text.alias("text") if c == "text" else F.col("document")[c].alias(c) for c in own],
                 F.col("n_lines").cast("long").alias("n_lines"),
-                F.when(gone, F.transform(F.sequence(F.lit(1), "n_lines"), lambda n: n - F.when(ahead.isNull(), 1).otherwise(0)))
+                F.when(gone, F.sequence(F.lit(1) - shift, F.col("n_lines") - shift))
                 .otherwise(F.coalesce(places, F.expr(NO_PLACES))).alias("removed_lines"),
                 F.when(gone, F.col("n_words").cast("long")).otherwise(F.coalesce(words_cut, F.lit(0))).alias("removed_words"))
     )

@@ -61,3 +61,18 @@ def test_copies_share_a_fate_only_with_their_own_id(spark):
     rows = line_runs.remove_repeated_runs(documents(spark, [passage] * 4, ids=[3, 3, 8, None]), 50).collect()
     assert sorted((r.doc_id or 99, r.text) for r in rows) == [(3, passage), (3, passage), (8, ""), (99, "")]
     assert line_runs.remove_repeated_runs(documents(spark, [passage]).limit(0)).count() == 0
+
+
+def test_every_word_takes_equally_many_bytes(spark):
+    hashes = spark.createDataFrame([([0, 1, -1, 2**63 - 1, -2**63 + 1],), ([],)], "hashes array<bigint>")
+    codes = [bytes(r[0]) for r in hashes.select(line_runs._codes(hashes.hashes)).collect()]
+    assert [len(c) for c in codes] == [5 * line_runs.CODE, 0]
+
+
+def test_lines_of_whole_copies_are_counted_from_their_first_line(spark):
+    passage = "\n".join(PROSE)
+    rows = line_runs.remove_repeated_runs(documents(spark, [f"{gap}{passage}" for gap in ("", "", "\n \n")]), 50).collect()
+    found = {r.doc_id: (r.text, r.n_lines, r.removed_lines) for r in rows}
+    n = len(PROSE)
+    assert found[0] == (passage, n, []) and found[1] == ("", n, list(range(n)))
+    assert found[2][1] == n
